@@ -73,7 +73,7 @@ def feed_health_by_partition(tick_messages: DataFrame, oi_messages: DataFrame, s
         if label == "symbols":
             n = F.size(F.filter("entries", lambda e: e["instrument_token"].isNotNull()))
         else:
-            n = F.size("records")
+            n = F.size("entries")
         decoded.append(
             p.select("topic", "partition", F.col("reason").isNotNull().alias("rej"), F.when(F.col("reason").isNull(), n).otherwise(0).alias("n"))
         )

@@ -164,14 +164,16 @@ def _all(cols: list[Column]) -> Column:
     return out
 
 
-def _typed_record(rec: Column, layout: RecordLayout) -> Column:
-    """Struct of ``ok`` (every field valid) and the typed fields."""
-    oks, vals = [], []
-    for f in layout.fields:
-        ok, val = _convert_field(rec[f.name], f, layout)
-        oks.append(F.coalesce(ok, F.lit(False)))
-        vals.append(val.alias(f.name))
-    return F.struct(_all(oks).alias("ok"), *vals)
+def _record_ok(rec: Column, layout: RecordLayout) -> Column:
+    """True when every field of a raw record is valid (NULL record: false)."""
+    oks = [F.coalesce(_convert_field(rec[f.name], f, layout)[0], F.lit(False)) for f in layout.fields
+           if f.kind != TEXT]
+    return rec.isNotNull() & _all(oks)
+
+
+def _typed_columns(rec: Column, layout: RecordLayout) -> list[Column]:
+    """Typed fields of a raw record that is known to be valid."""
+    return [_convert_field(rec[f.name], f, layout)[1].alias(f.name) for f in layout.fields]
 
 
 def _dedupe_entries(m: Column) -> Column:
@@ -195,6 +197,16 @@ def _json_ok(text: Column) -> Column:
     return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
 
 
+def _with_reason(df: DataFrame, reason: Column) -> DataFrame:
+    """Attach ``reason`` behind a generator.  Spark would otherwise push a
+    later filter on ``reason`` below the projection, inlining (and so
+    repeating) the whole parse in the filter and in the projection."""
+    return df.select(
+        "topic", "partition", "offset", "ts",
+        F.inline(F.array(F.struct(reason.alias("reason"), F.col("entries").alias("entries")))),
+    )
+
+
 def _object_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
     """Parse messages whose payload is an object of records."""
     value = F.col("value")
@@ -213,22 +225,16 @@ def _object_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
     df = messages.select(
         "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value", parsed.alias("m")
     )
-    entries = _dedupe_entries(F.col("m"))
-    df = df.withColumn("entries", F.when(F.col("m").isNotNull(), entries)).drop("m")
-    typed = F.transform(F.col("entries"), lambda e: _typed_record(e["value"], layout))
+    df = df.select("topic", "partition", "offset", "ts", "value", _dedupe_entries(F.col("m")).alias("entries"))
     reason = (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(~F.is_valid_utf8(value), F.lit(INVALID_JSON))
         .when(F.col("entries").isNull() & ~F.coalesce(_json_ok(text), F.lit(False)), F.lit(INVALID_JSON))
         .when(F.col("entries").isNull(), F.lit(WRONG_SHAPE))
         .when(F.exists("entries", lambda e: e["value"].isNull()), F.lit(WRONG_SHAPE))
-        .when(~F.forall("records", lambda r: r["ok"]), F.lit(BAD_FIELD))
-    )
-    return (
-        df.withColumn("records", typed)
-        .withColumn("reason", reason)
-        .select("topic", "partition", "offset", "ts", "reason", "entries", "records")
+        .when(~F.forall("entries", lambda e: _record_ok(e["value"], layout)), F.lit(BAD_FIELD))
     )
+    return _with_reason(df, reason)
 
 
 def _array_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
@@ -245,25 +251,20 @@ def _array_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
     df = messages.select(
         "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value", parsed.alias("entries")
     )
-    typed = F.transform(F.col("entries"), lambda e: _typed_record(e, layout))
     reason = (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(~F.is_valid_utf8(value), F.lit(INVALID_JSON))
         .when(F.col("entries").isNull() & ~F.coalesce(_json_ok(text), F.lit(False)), F.lit(INVALID_JSON))
         .when(F.col("entries").isNull(), F.lit(WRONG_SHAPE))
         .when(F.exists("entries", lambda e: e.isNull()), F.lit(WRONG_SHAPE))
-        .when(~F.forall("records", lambda r: r["ok"]), F.lit(BAD_FIELD))
-    )
-    return (
-        df.withColumn("records", typed)
-        .withColumn("reason", reason)
-        .select("topic", "partition", "offset", "ts", "reason", "entries", "records")
+        .when(~F.forall("entries", lambda e: _record_ok(e, layout)), F.lit(BAD_FIELD))
     )
+    return _with_reason(df, reason)
 
 
 def parse_ticks(messages: DataFrame) -> DataFrame:
     """Message-level parse of the tick feed: coordinates, ``reason`` (NULL when
-    accepted), raw ``entries`` and typed ``records``."""
+    accepted) and the raw ``entries`` (key and record, in document order)."""
     return _object_messages(messages, TICK)
 
 
@@ -275,15 +276,16 @@ def parse_contracts(messages: DataFrame) -> DataFrame:
     return _array_messages(messages, CONTRACT)
 
 
-def _explode_records(parsed: DataFrame, columns: list[str]) -> DataFrame:
-    accepted = parsed.where(F.col("reason").isNull())
-    exploded = accepted.select(
-        "topic", "partition", "offset", "ts", F.posexplode("records").alias("pos", "r")
-    )
-    return exploded.select(
-        "topic", "partition", "offset", F.col("pos").cast("int").alias("pos"), "ts",
-        *[F.col("r")[c].alias(c) for c in columns],
+def _explode_records(parsed: DataFrame, layout: RecordLayout, columns: list[str], is_map: bool) -> DataFrame:
+    """One row per record of each accepted message, typed.  Conversion runs
+    after the explode, in generated code."""
+    accepted = F.when(F.col("reason").isNull(), F.col("entries"))
+    exploded = parsed.select("topic", "partition", "offset", "ts", F.posexplode(accepted).alias("pos", "e"))
+    rec = F.col("e")["value"] if is_map else F.col("e")
+    typed = exploded.select(
+        "topic", "partition", "offset", F.col("pos").cast("int").alias("pos"), "ts", *_typed_columns(rec, layout)
     )
+    return typed.select(*COORDINATES, *columns)
 
 
 def decode_ticks(messages: DataFrame) -> DataFrame:
@@ -291,19 +293,19 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
 
     Replayed copies of a message are not removed here: candle aggregates are
     insensitive to them, and ``distinct_records`` removes them where needed."""
-    return _explode_records(parse_ticks(messages), TICK_COLUMNS)
+    return _explode_records(parse_ticks(messages), TICK, TICK_COLUMNS, True)
 
 
 def decode_snapshots(messages: DataFrame) -> DataFrame:
     """One typed row per open-interest snapshot of each accepted message."""
-    return _explode_records(parse_snapshots(messages), SNAPSHOT_COLUMNS)
+    return _explode_records(parse_snapshots(messages), SNAPSHOT, SNAPSHOT_COLUMNS, True)
 
 
 def decode_contracts(messages: DataFrame) -> DataFrame:
     """One typed row per contract record with a token, of each accepted message.
 
     A token sent as a JSON number is kept as its integer decimal text."""
-    rows = _explode_records(parse_contracts(messages), CONTRACT_COLUMNS)
+    rows = _explode_records(parse_contracts(messages), CONTRACT, CONTRACT_COLUMNS, False)
     return rows.withColumn("instrument_token", C.integer_text(F.col("instrument_token"))).where(
         F.col("instrument_token").isNotNull()
     )
