@@ -9,7 +9,10 @@ the work lives in ``marketbars.plans`` and ``marketbars.operators``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketbars import config
 from marketbars.plans import candles as PC
@@ -17,8 +20,11 @@ from marketbars.plans import contracts as PK
 from marketbars.plans import feed_quality as PQ
 from marketbars.plans import open_interest as PO
 from marketbars.operators.latest import latest_ticks as _latest_ticks
+from marketbars.plans import tables as PT
+from marketbars.session import checkpoint_root, job_dir
 from marketbars.sources import decode as D
 from marketbars.sources import feeds as FS
+from marketbars.streaming import jobs as SJ
 
 BACKFILL_DAY = "2026-03-04"
 
@@ -204,3 +210,129 @@ def symbol_lookup_counts(spark: SparkSession, folder: str) -> DataFrame:
     candles = PC.price_candles(t, s, keep_match_flag=True)
     results = PO.oi_analysis(o, t, s, keep_match_flag=True)
     return PK.symbol_lookup_counts(s, candles, results)
+
+
+# Landing, publishing and maintained tables --------------------------------
+
+def _land(spark: SparkSession, folder: str, feed: str, name: str) -> DataFrame:
+    out = job_dir(spark, name, folder)
+    table, quarantine = os.path.join(out, "records"), os.path.join(out, "quarantine")
+    read = {"ticks": FS.ticks, "oi": FS.snapshots, "symbols": FS.contracts}[feed]
+    PT.land_feed(read(spark, folder), feed, table, quarantine)
+    return PT.read_landed(spark, table)
+
+
+def land_tick_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the tick feed as a typed table partitioned by local trade date,
+    with a quarantine of rejected messages; returns the landed records."""
+    return _land(spark, folder, "ticks", "land_tick_feed")
+
+
+def land_oi_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return _land(spark, folder, "oi", "land_oi_feed")
+
+
+def land_symbol_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return _land(spark, folder, "symbols", "land_symbol_feed")
+
+
+def publish_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every candle as a token-keyed JSON message; returns them."""
+    target = os.path.join(job_dir(spark, "publish_candles", folder), "messages")
+    PT.publish(PT.to_messages(price_candles(spark, folder), PC.CANDLE_COLUMNS), target)
+    return spark.read.parquet(target)
+
+
+def publish_oi_results(spark: SparkSession, folder: str) -> DataFrame:
+    target = os.path.join(job_dir(spark, "publish_oi_results", folder), "messages")
+    PT.publish(PT.to_messages(oi_analysis(spark, folder), PO.OI_COLUMNS), target)
+    return spark.read.parquet(target)
+
+
+def candles_day_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Recompute one local day of candles and replace that day in the candle
+    table; returns the day as stored."""
+    t, _, s = _feeds(spark, folder)
+    table = os.path.join(job_dir(spark, "candles_day_backfill", folder), "candles")
+    PT.backfill_day(PT.candles_for_day(t, s, BACKFILL_DAY), table, BACKFILL_DAY)
+    return spark.read.parquet(table).where(F.col("day") == BACKFILL_DAY).drop("day")
+
+
+def oi_day_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    t, o, s = _feeds(spark, folder)
+    table = os.path.join(job_dir(spark, "oi_day_backfill", folder), "oi_results")
+    PT.backfill_day(PT.oi_for_day(o, t, s, BACKFILL_DAY), table, BACKFILL_DAY)
+    return spark.read.parquet(table).where(F.col("day") == BACKFILL_DAY).drop("day")
+
+
+def symbol_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the contract feed to the maintained contracts table one local
+    publication day at a time, in order; returns the table."""
+    checkpoint_root(spark)
+    table = os.path.join(job_dir(spark, "symbol_table_upsert", folder), "contracts")
+    msgs = FS.contracts(spark, folder)
+    days = sorted(r[0] for r in msgs.select(F.to_date(F.from_utc_timestamp("timestamp", config.DEFAULT_ZONE)).alias("d")).distinct().collect())
+    for d in days:
+        batch = msgs.where(F.to_date(F.from_utc_timestamp("timestamp", config.DEFAULT_ZONE)) == F.lit(d))
+        PT.upsert_contracts(spark, table, batch)
+    return PT.read_contracts_table(spark, table)
+
+
+# Streams (run until the stored feeds are drained) ---------------------------
+
+def _src(folder: str, feed: str) -> str:
+    return FS.feed_path(folder, feed)
+
+
+def land_tick_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return SJ.landed_stream_table(spark, _src(folder, config.TICK_FEED), "ticks", job_dir(spark, "land_tick_feed_stream", folder))
+
+
+def land_oi_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return SJ.landed_stream_table(spark, _src(folder, config.OI_FEED), "oi", job_dir(spark, "land_oi_feed_stream", folder))
+
+
+def latest_ticks_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return SJ.latest_ticks_stream(spark, _src(folder, config.TICK_FEED), job_dir(spark, "latest_ticks_stream", folder))
+
+
+def symbol_log_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return SJ.symbol_log_stream(spark, _src(folder, config.SYMBOL_FEED), job_dir(spark, "symbol_log_stream", folder))
+
+
+def price_candles_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return SJ.price_candles_stream(
+        spark, _src(folder, config.TICK_FEED), _src(folder, config.SYMBOL_FEED), job_dir(spark, "price_candles_stream", folder)
+    )
+
+
+def oi_analysis_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return SJ.oi_analysis_stream(
+        spark, _src(folder, config.OI_FEED), _src(folder, config.TICK_FEED), _src(folder, config.SYMBOL_FEED),
+        job_dir(spark, "oi_analysis_stream", folder),
+    )
+
+
+def oi_overlay_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots priced from the latest tick held in streaming state."""
+    work = job_dir(spark, "oi_overlay_stream", folder)
+    SJ.oi_analysis_stream(spark, _src(folder, config.OI_FEED), _src(folder, config.TICK_FEED), _src(folder, config.SYMBOL_FEED), work)
+    return spark.read.schema(SJ.PRICED_SCHEMA).parquet(os.path.join(work, "priced")).select(
+        "partition", "offset", "pos", "ts", "token", "oi", "price", "volume", "matched"
+    )
+
+
+def price_candles_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the streaming candle job, stop, and start it again from the same
+    checkpoint: the second run resumes and adds no window twice."""
+    work = job_dir(spark, "price_candles_stream_restart", folder)
+    args = (spark, _src(folder, config.TICK_FEED), _src(folder, config.SYMBOL_FEED), work)
+    SJ.price_candles_stream(*args)
+    return SJ.price_candles_stream(*args)
+
+
+def oi_analysis_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
+    work = job_dir(spark, "oi_analysis_stream_restart", folder)
+    args = (spark, _src(folder, config.OI_FEED), _src(folder, config.TICK_FEED), _src(folder, config.SYMBOL_FEED), work)
+    SJ.oi_analysis_stream(*args)
+    return SJ.oi_analysis_stream(*args)

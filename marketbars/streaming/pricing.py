@@ -1,0 +1,55 @@
+"""Per-token pricing step of the streaming open-interest job.
+
+It runs in Python workers, once per token and micro-batch, on that token's
+rows of the batch only.  The module is shipped to the workers by value, so
+executors need no installed copy of the package.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+
+def price_from_state(key, batches, state):
+    """Per token and micro-batch: ticks and snapshots sorted by (timestamp,
+    ticks first, record order); each snapshot takes the last tick before it
+    in that order, or the tick held in state from earlier batches; the last
+    tick becomes the new state.  Runs on one token's rows of one batch."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    carry = state.get if state.exists else None
+    rows = rows.sort_values(["ts", "kind", "ord"], kind="mergesort").reset_index(drop=True)
+    is_tick = rows["kind"] == 0
+    tick_price = rows["price"].where(is_tick).ffill()
+    tick_volume = rows["volume"].where(is_tick).ffill()
+    seen = is_tick.cumsum() > 0
+    if carry is not None:
+        tick_price = tick_price.where(seen, carry[1])
+        tick_volume = tick_volume.where(seen, carry[2])
+        seen = pd.Series(True, index=rows.index)
+    if is_tick.any():
+        last = rows[is_tick].iloc[-1]
+        state.update((last["ord"], float(last["price"]), int(last["volume"])))
+    snaps = rows[~is_tick]
+    matched = seen[~is_tick]
+    out = pd.DataFrame(
+        {
+            "token": snaps["token"].astype("int32"),
+            "ts": snaps["ts"],
+            "ord": snaps["ord"],
+            "partition": snaps["partition"].astype("int32"),
+            "offset": snaps["offset"].astype("int64"),
+            "pos": snaps["pos"].astype("int32"),
+            "oi": snaps["oi"].astype("int32"),
+            "price": tick_price[~is_tick].where(matched, snaps["price"]).astype("float64"),
+            "volume": tick_volume[~is_tick].where(matched, snaps["volume"]).astype("int32"),
+            "matched": matched.astype(bool),
+        }
+    )
+    yield out
+
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
