@@ -128,13 +128,13 @@ def multi_width_bars(points: DataFrame, widths, zone: str, spec: BarSpec) -> Dat
     widths = validate_widths(widths, zone)
     base_width = reduce(gcd, widths)
     base = base_bars(points, base_width, zone, spec)
-    wider = [w for w in widths if w != base_width]
-    parts = []
-    if base_width in widths:
-        parts.append(base)
-    if wider:
-        parts.append(roll_up(base, wider, zone, spec))
-    return reduce(DataFrame.unionByName, parts)
+    if widths == (base_width,):
+        return base
+    # Every width, the base one included, comes out of the one roll-up: the
+    # base bars then have a single consumer, so the records are read and
+    # decoded once (a union of the base bars with their own roll-up would
+    # plan the whole input twice).
+    return roll_up(base, widths, zone, spec)
 
 
 def drop_order(bars: DataFrame) -> DataFrame:
