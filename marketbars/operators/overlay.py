@@ -64,32 +64,22 @@ def overlay_latest_tick(
         .orderBy("ts", "kind", "ord")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    priced = (
-        t.unionByName(s)
-        .withColumn("within", F.last("tick", ignorenulls=True).over(within_w))
-        .where(F.col("kind") == _SNAP)
-        .select("token", "bucket", "ts", "ord", "snap", "within")
+    rows = t.unionByName(s).withColumn("within", F.last("tick", ignorenulls=True).over(within_w))
+
+    # Seeds come from the same sorted rows, so the inputs are read and
+    # shuffled once: per bucket its last tick and whether it holds snapshots,
+    # then the last tick of the latest earlier bucket, carried forward.
+    summary = rows.groupBy("token", "bucket").agg(
+        F.max_by("tick", F.when(F.col("kind") == _TICK, F.col("ord"))).alias("last_tick"),
+        F.max("kind").alias("has_snap"),
     )
-
-    # Seeds: last tick of the latest earlier bucket, per bucket holding snapshots.
-    summaries = (
-        ticks.select("token", _bucket(F.col("ts"), bucket_seconds).alias("bucket"), "ord", "price", "volume")
-        .groupBy("token", "bucket")
-        .agg(F.max("ord").alias("ord"), F.max_by("price", "ord").alias("price"), F.max_by("volume", "ord").alias("volume"))
-        .select("token", "bucket", F.lit(1).alias("kind"), tick_rec.alias("tick"))
-    )
-    wanted = (
-        snapshots.select("token", _bucket(F.col("ts"), bucket_seconds).alias("bucket"))
-        .distinct()
-        .select("token", "bucket", F.lit(0).alias("kind"), F.lit(None).cast(summaries.schema["tick"].dataType).alias("tick"))
-    )
-    seed_w = Window.partitionBy("token").orderBy("bucket", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seed_w = Window.partitionBy("token").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
-        wanted.unionByName(summaries)
-        .withColumn("seed", F.last("tick", ignorenulls=True).over(seed_w))
-        .where(F.col("kind") == 0)
+        summary.withColumn("seed", F.last("last_tick", ignorenulls=True).over(seed_w))
+        .where(F.col("has_snap") == _SNAP)
         .select("token", "bucket", "seed")
     )
+    priced = rows.where(F.col("kind") == _SNAP).select("token", "bucket", "ts", "ord", "snap", "within")
 
     joined = priced.join(seeds, ["token", "bucket"], "left")
     chosen = F.coalesce(F.col("within"), F.col("seed"))
