@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from marketbars.session import checkpoint_root
 
@@ -53,6 +54,7 @@ def annotate(
     new = {f.name.lower() for f in fields}
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in new]
     schema = T.StructType([df.schema[c] for c in kept] + fields)
+    types = [to_arrow_type(f.dataType) for f in fields]
     source = df.select(*[quoted(c) for c in kept], quoted(text).cast("binary").alias("text for annotation"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
@@ -60,7 +62,7 @@ def annotate(
             if not batch.num_rows:
                 continue
             *same, texts = batch.columns
-            made = [pa.array(v) for v in fn(texts.to_pylist())]
+            made = [pa.array(v, type=t) for v, t in zip(fn(texts.to_pylist()), types)]
             yield pa.RecordBatch.from_arrays(same + made, names=schema.names)
 
     return source.mapInArrow(run, schema)

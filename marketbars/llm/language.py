@@ -93,14 +93,15 @@ def train(profiles: np.ndarray, langs: list[str], steps: int = 300, rate: float
     target = code[y]
     # Languages weigh alike however many samples each has.
     share = (1 / np.bincount(y))[y, None] / len(names)
-    w, b = np.zeros((BINS, code.shape[1])), np.zeros(code.shape[1])
+    share, target = share.astype(np.float32), target.astype(np.float32)
+    w, b = np.zeros((BINS, code.shape[1]), np.float32), np.zeros(code.shape[1], np.float32)
     for _ in range(steps):
         pull = share * target / (1 + np.exp(np.clip(target * (profiles @ w + b), -30, 30)))
-        w += rate * (profiles.T @ pull - 1e-5 * w)
-        b += 0.1 * rate * pull.sum(axis=0)
+        w += np.float32(rate) * (profiles.T @ pull - np.float32(1e-5) * w)
+        b += np.float32(0.1 * rate) * pull.sum(axis=0)
     right = (np.sign(profiles @ w + b) == target).mean(axis=0)
     trust = np.maximum(right - 0.5, 0.01)
-    return LanguageModel(names, code, w.astype(np.float32), b, trust / trust.sum())
+    return LanguageModel(names, code, w, b, trust / trust.sum())
 
 
 def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = 400) -> LanguageModel | None:
