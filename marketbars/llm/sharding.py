@@ -35,14 +35,20 @@ def positive_hash(col: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(col), 1)
 
 
-def located(rows: DataFrame, probes: list[DataFrame]) -> DataFrame:
-    """Puts each row into its interval by following the probes level by level."""
-    rows = rows.withColumn("_node", F.lit(0).cast("long"))
-    for level in probes:
-        at = F.when(F.col("_by_key"), F.col("_key")).otherwise(F.col("_text"))
-        rows = rows.join(F.broadcast(level), "_node", "left").withColumn(
-            "_node", F.coalesce(F.col("_base") + F.floor((at - F.col("_low")) / F.col("_step")), F.col("_node"))
-        ).drop("_base", "_by_key", "_low", "_step")
+def located(rows: DataFrame, probes: list[list[tuple]]) -> DataFrame:
+    """Puts each row into its interval by following the probes level by level.
+
+    A probe says of an interval: number of its first part, whether to part it
+    by key hash, from which value on, and in what steps."""
+    part = lambda base, by_key, low, step: base + F.floor((F.when(by_key, F.col("_key")).otherwise(F.col("_text")) - low) / step)
+    if not probes:
+        return rows.withColumn("_node", F.lit(0).cast("long"))
+    ((_, *first),) = probes[0]  # all rows begin in one interval
+    rows = rows.withColumn("_node", part(*map(F.lit, first)))
+    for level in probes[1:]:
+        known = rows.sparkSession.createDataFrame(level, "_node long, _base long, _by_key boolean, _low long, _step long")
+        split = part(*map(F.col, ("_base", "_by_key", "_low", "_step")))
+        rows = rows.join(F.broadcast(known), "_node", "left").withColumn("_node", F.coalesce(split, F.col("_node"))).drop("_base", "_by_key", "_low", "_step")
     return rows
 
 
@@ -61,7 +67,7 @@ def unsettled(found: list[Interval], shards: int, tolerance: float, most: int) -
     return out
 
 
-def probe(spark: SparkSession, rows: DataFrame, shards: int, tolerance: float, task_bytes: int) -> tuple[list[DataFrame], list[Interval]]:
+def probe(rows: DataFrame, shards: int, tolerance: float, task_bytes: int) -> tuple[list[list[tuple]], list[Interval]]:
     """Refines boundaries until all are settled.
 
     Each pass is one aggregation that returns a row per interval; at most about
@@ -79,7 +85,7 @@ def probe(spark: SparkSession, rows: DataFrame, shards: int, tolerance: float, t
             parts = min(4096, max(32, 2 * i.bytes // max(1, most)))
             level.append((i.node, free, by_key, low, (high - low) // parts + 1))
             free += parts + 1
-        levels.append(spark.createDataFrame(level, "_node long, _base long, _by_key boolean, _low long, _step long"))
+        levels.append(level)
         new = read(located(rows, levels).where(F.col("_node") >= level[0][1]))
         bases, under = {base: node for node, base, *_ in level}, {}
         starts = sorted(bases)
@@ -104,7 +110,7 @@ def shard(docs: DataFrame, shards: int = 16, text: str = "text", key: str = "doc
     keep = [c for c in docs.columns if c.lower() not in ("size", "shard", "slot")]
     size = (F.coalesce(F.octet_length(quoted(text)), F.lit(0)) + 1).cast("long")
     keyed = docs.select(*[quoted(c) for c in keep], size.alias("_size"), positive_hash(quoted(text)).alias("_text"), positive_hash(quoted(key)).alias("_key"))
-    levels, found = probe(docs.sparkSession, cut(keyed.select("_size", "_text", "_key")), shards, tolerance, task_bytes)
+    levels, found = probe(cut(keyed.select("_size", "_text", "_key")), shards, tolerance, task_bytes)
     total, below, homes, filled = sum(i.bytes for i in found), 0, [], [0] * shards
     for i in found:
         home = min(shards - 1, int((below + i.bytes / 2) * shards / total))
