@@ -80,9 +80,32 @@ def to_bool(raw: Column | str) -> Column:
     return F.coalesce(_as_col(raw) == F.lit("true"), F.lit(False))
 
 
+# Private characters that mark_types() puts before a value.
+TEXT_MARK, NUMBER_MARK = "\ue000", "\ue001"
+
+
+def mark_types(payload: Column, numbers: str | None = None) -> Column:
+    """Makes the JSON type of a value visible once it is read as text.
+
+    A JSON string that begins like an object or array gets ``TEXT_MARK`` in
+    front; with ``numbers``, a number in the field of that name becomes text
+    after ``NUMBER_MARK``.  An unescaped quote after a colon, comma or bracket
+    always opens a string, so nothing else can match."""
+    marked = F.regexp_replace(payload, r'([:,\[]\s*")(\s*[{\[])', f"$1{TEXT_MARK}$2")
+    if numbers:
+        marked = F.regexp_replace(marked, rf'("{numbers}"\s*:\s*)(-?[0-9][0-9.eE+-]*)', f'$1"{NUMBER_MARK}$2"')
+    return marked
+
+
+def sent_text(raw: Column | str) -> Column:
+    """Text as it was sent, without the mark."""
+    r = _as_col(raw)
+    return F.when(r.startswith(TEXT_MARK), F.substring(r, 2, 2147483647)).otherwise(r)
+
+
 def is_object_text(raw: Column | str) -> Column:
-    """Raw text of a nested JSON object (Spark re-serialises objects with no
-    leading whitespace)."""
+    """Whether a value read as text was a JSON object (Spark writes objects
+    again with no leading white space, and strings like them are marked)."""
     return _as_col(raw).startswith("{")
 
 
@@ -91,9 +114,9 @@ def is_array_text(raw: Column | str) -> Column:
 
 
 def integer_text(raw: Column | str) -> Column:
-    """Token text as sent; a JSON number written with a fraction or exponent is
-    given as its integer decimal text."""
+    """Token text exactly as sent; a marked JSON number gives its whole part."""
     r = _as_col(raw)
-    return F.when(r.rlike(r"^-?[0-9]+$") | ~is_number_text(r), r).otherwise(
-        F.coalesce(r.try_cast("decimal(38,0)").cast("string"), r)
-    )
+    number = F.substring(r, 2, 2147483647)
+    whole = F.substring_index(number.try_cast("decimal(38,6)").cast("string"), ".", 1)
+    whole = F.when(number.rlike("^-?[0-9]+$"), number).otherwise(F.when(whole == "-0", "0").otherwise(whole))
+    return F.when(r.startswith(NUMBER_MARK), whole).otherwise(sent_text(r))

@@ -9,7 +9,7 @@ would push the aggregate onto the sort-based path, so the four coordinates are
 packed into a single ``decimal(38,0)``, which Spark keeps in a fixed-width
 hash-aggregation buffer:
 
-    micros since epoch (16 digits) | partition (4) | offset (14) | position (4)
+    micros since epoch (16 digits) | partition (4) | offset (12) | position (6)
 
 The packing is exact and order-preserving while every coordinate fits its
 digits.  A coordinate outside its range fails the job loudly instead of
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 ORDER_TYPE = "decimal(38,0)"
 
-_TS_DIGITS, _PART_DIGITS, _OFFSET_DIGITS, _POS_DIGITS = 16, 4, 14, 4
+_TS_DIGITS, _PART_DIGITS, _OFFSET_DIGITS, _POS_DIGITS = 16, 4, 12, 6
 
 
 def record_order(ts: str = "ts", partition: str = "partition", offset: str = "offset", pos: str = "pos") -> Column:
@@ -40,7 +40,7 @@ def record_order(ts: str = "ts", partition: str = "partition", offset: str = "of
         & off.between(0, 10**_OFFSET_DIGITS - 1)
         & p.between(0, 10**_POS_DIGITS - 1)
     )
-    # offset * 10^4 + pos stays below 10^18, inside a long.
+    # offset * 10^6 + pos stays below 10^18, inside a long.
     low = (off * F.lit(10**_POS_DIGITS) + p).cast("decimal(18,0)")
     packed = (
         micros.cast("decimal(16,0)") * F.lit(Decimal(10 ** (_PART_DIGITS + _OFFSET_DIGITS + _POS_DIGITS)))

@@ -54,7 +54,14 @@ class RecordLayout:
 
     @property
     def raw_schema(self) -> T.StructType:
-        return T.StructType([T.StructField(f.name, S) for f in self.fields])
+        members = lambda f: T.StructType([T.StructField(m, S) for m in f.members])
+        return T.StructType([T.StructField(f.name, members(f) if f.kind == OBJECT else S) for f in self.fields])
+
+    @property
+    def mistyped_object(self) -> str | None:
+        """Pattern of a payload that gives a nested object's field as anything else."""
+        names = "|".join(f.name for f in self.fields if f.kind == OBJECT)
+        return rf'"({names})"\s*:\s*[^\s{{n]' if names else None
 
     def typed_type(self, f: Field) -> T.DataType:
         if f.kind == INT:
@@ -131,10 +138,7 @@ COORDINATES = ["topic", "partition", "offset", "pos", "ts"]
 NULL_VALUE, INVALID_JSON, WRONG_SHAPE, BAD_FIELD = "null_value", "invalid_json", "wrong_shape", "bad_field"
 
 _JSON_LEADING_BRACKET = r"^[ \t\r\n]*\["
-
-
-def _member_struct(f: Field) -> T.StructType:
-    return T.StructType([T.StructField(m, S) for m in f.members])
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _convert_field(raw: Column, f: Field, layout: RecordLayout) -> tuple[Column, Column]:
@@ -146,14 +150,13 @@ def _convert_field(raw: Column, f: Field, layout: RecordLayout) -> tuple[Column,
     if f.kind == BOOL:
         return C.bool_ok(raw), C.to_bool(raw)
     if f.kind == TEXT:
-        return F.lit(True), raw
+        return F.lit(True), C.sent_text(raw)
     if f.kind == TEXT_LIST:
         ok = raw.isNull() | C.is_array_text(raw)
-        return ok, F.when(C.is_array_text(raw), F.from_json(raw, T.ArrayType(S)))
+        return ok, F.when(C.is_array_text(raw), F.transform(F.from_json(raw, T.ArrayType(S)), C.sent_text))
     # Nested object of numbers: absent members are 0.
-    obj = F.from_json(raw, _member_struct(f))
-    ok = raw.isNull() | (C.is_object_text(raw) & _all([C.double_ok(obj[m]) for m in f.members]))
-    typed = F.when(C.is_object_text(raw), F.struct(*[C.to_double(obj[m]).alias(m) for m in f.members]))
+    ok = raw.isNull() | _all([C.double_ok(raw[m]) for m in f.members])
+    typed = F.when(raw.isNotNull(), F.struct(*[C.to_double(raw[m]).alias(m) for m in f.members]))
     return ok, typed.cast(layout.typed_type(f))
 
 
@@ -192,9 +195,14 @@ def _dedupe_entries(m: Column) -> Column:
     return F.when(F.size(keys) == F.size(distinct), entries).otherwise(resolved)
 
 
-def _json_ok(text: Column) -> Column:
-    """True when ``text`` is one well-formed JSON value."""
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+def _not_json(text: Column, entries: Column) -> Column:
+    """True unless ``text`` is exactly one well-formed JSON value.
+
+    The length shows text after the value; quotes and numbers that the strict
+    parser refused are told from a wrong shape by parsing once more."""
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    alone = F.coalesce(F.json_array_length(listed) == 1, F.lit(False))
+    return ~alone | (entries.isNull() & F.from_json(listed, T.ArrayType(S), _STRICT).isNull())
 
 
 def _with_reason(df: DataFrame, reason: Column) -> DataFrame:
@@ -210,14 +218,14 @@ def _with_reason(df: DataFrame, reason: Column) -> DataFrame:
 def _object_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
     """Parse messages whose payload is an object of records."""
     value = F.col("value")
-    text = value.cast("string")
+    text = C.mark_types(value.cast("string"))
     raw = layout.raw_schema
-    fast = F.from_json(text, T.MapType(S, raw))
+    fast = F.from_json(text, T.MapType(S, raw), _STRICT)
     # Second parse only for rows whose fast parse failed: entries as raw text,
     # each entry parsed alone; a non-object entry becomes NULL.
     slow = F.transform_values(
-        F.from_json(text, T.MapType(S, S)),
-        lambda k, v: F.when(C.is_object_text(v), F.from_json(v, raw)),
+        F.from_json(text, T.MapType(S, S), _STRICT),
+        lambda k, v: F.when(C.is_object_text(v), F.from_json(v, raw, _STRICT)),
     )
     is_object = F.json_object_keys(text).isNotNull()
     parsed = F.coalesce(fast, F.when(is_object, slow))
@@ -229,9 +237,10 @@ def _object_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
     reason = (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(~F.is_valid_utf8(value), F.lit(INVALID_JSON))
-        .when(F.col("entries").isNull() & ~F.coalesce(_json_ok(text), F.lit(False)), F.lit(INVALID_JSON))
+        .when(_not_json(text, F.col("entries")), F.lit(INVALID_JSON))
         .when(F.col("entries").isNull(), F.lit(WRONG_SHAPE))
         .when(F.exists("entries", lambda e: e["value"].isNull()), F.lit(WRONG_SHAPE))
+        .when(text.rlike(layout.mistyped_object), F.lit(BAD_FIELD))
         .when(~F.forall("entries", lambda e: _record_ok(e["value"], layout)), F.lit(BAD_FIELD))
     )
     return _with_reason(df, reason)
@@ -240,12 +249,12 @@ def _object_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
 def _array_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
     """Parse messages whose payload is an array of records."""
     value = F.col("value")
-    text = value.cast("string")
+    text = C.mark_types(value.cast("string"), numbers="instrument_token")
     raw = layout.raw_schema
     is_array = text.rlike(_JSON_LEADING_BRACKET)
-    fast = F.from_json(text, T.ArrayType(raw))
+    fast = F.from_json(text, T.ArrayType(raw), _STRICT)
     slow = F.transform(
-        F.from_json(text, T.ArrayType(S)), lambda v: F.when(C.is_object_text(v), F.from_json(v, raw))
+        F.from_json(text, T.ArrayType(S), _STRICT), lambda v: F.when(C.is_object_text(v), F.from_json(v, raw, _STRICT))
     )
     parsed = F.when(is_array, F.coalesce(fast, slow))
     df = messages.select(
@@ -254,7 +263,7 @@ def _array_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
     reason = (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(~F.is_valid_utf8(value), F.lit(INVALID_JSON))
-        .when(F.col("entries").isNull() & ~F.coalesce(_json_ok(text), F.lit(False)), F.lit(INVALID_JSON))
+        .when(_not_json(text, F.col("entries")), F.lit(INVALID_JSON))
         .when(F.col("entries").isNull(), F.lit(WRONG_SHAPE))
         .when(F.exists("entries", lambda e: e.isNull()), F.lit(WRONG_SHAPE))
         .when(~F.forall("entries", lambda e: _record_ok(e, layout)), F.lit(BAD_FIELD))

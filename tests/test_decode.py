@@ -107,3 +107,35 @@ def test_contract_decoding(spark):
 def test_expiry_codes(spark, text, code):
     df = spark.createDataFrame([(text,)], "e string")
     assert df.select(expiry_code(df.e).alias("c")).collect()[0].c == code
+
+
+def test_strict_json_and_types(spark):
+    """Payloads that look right at first sight (made up for the test)."""
+    rows = [
+        (0, 1, 0, "{'x':{'instrument_token':1}}"),
+        (0, 2, 0, '{"x":{"instrument_token":1}} trailing'),
+        (0, 3, 0, '{"x":{"instrument_token":1}},{"y":{"instrument_token":2}}'),
+        (0, 4, 0, '{"x":{"instrument_token":1,"last_price":NaN}}'),
+        (0, 5, 0, '{"x":"{\\"instrument_token\\":7}"}'),
+        (0, 6, 0, '{"x":{"instrument_token":1,"ohlc":"{}"}}'),
+        (0, 7, 0, '{"x":{"instrument_token":1,"mode":"{full}","ohlc":null}}'),
+    ]
+    feed = envelope(spark, rows)
+    assert _reasons(D.parse_ticks(feed)) == {
+        1: "invalid_json", 2: "invalid_json", 3: "invalid_json", 4: "invalid_json", 5: "wrong_shape", 6: "bad_field", 7: None,
+    }
+    assert [(r.mode, r.ohlc) for r in D.decode_ticks(feed).collect()] == [("{full}", None)]
+
+
+def test_contract_token_text_is_kept(spark):
+    sent = ['"101.0"', '"+102"', '"1e3"', "104.7", "1e3", "105", '"0106"', "-0.5"]
+    feed = envelope(spark, [(0, i, 0, f'[{{"instrument_token": {t}}}]') for i, t in enumerate(sent)])
+    got = [r.instrument_token for r in D.decode_contracts(feed).orderBy("offset").collect()]
+    assert got == ["101.0", "+102", "1e3", "104", "1000", "105", "0106", "0"]
+
+
+def test_long_contract_list(spark):
+    from marketbars.operators.latest import latest_contracts
+
+    feed = envelope(spark, [(0, 1, 0, [{"instrument_token": i} for i in range(10_050)])])
+    assert latest_contracts(D.decode_contracts(feed)).count() == 10_050
