@@ -10,6 +10,7 @@ the work lives in ``marketbars.plans`` and ``marketbars.operators``.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,14 +105,31 @@ def zero_low_candles(spark: SparkSession, folder: str) -> DataFrame:
     return PC.zero_low_candles(FS.ticks(spark, folder))
 
 
-def price_candles(spark: SparkSession, folder: str) -> DataFrame:
+def _delivered(spark: SparkSession, folder: str, name: str, results: DataFrame, columns: list[str], *parsed: DataFrame) -> DataFrame:
+    """Stores a main job's results, publishes them as token-keyed JSON
+    messages, quarantines the messages that could not be decoded, and returns
+    the stored rows."""
+    out = job_dir(spark, name, folder)
+    results.write.mode("overwrite").parquet(os.path.join(out, "rows"))
+    rows = spark.read.parquet(os.path.join(out, "rows"))
+    PT.publish(PT.to_messages(rows, columns), os.path.join(out, "messages"))
+    rejects = reduce(DataFrame.unionByName, [D.rejected(p) for p in parsed]).dropDuplicates(FS.MESSAGE_ID)
+    rejects.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    return rows
+
+
+def _candles(spark: SparkSession, folder: str, name: str, compat: bool) -> DataFrame:
     t, _, s = _feeds(spark, folder)
-    return PC.price_candles(t, s)
+    return _delivered(spark, folder, name, PC.price_candles(t, s, compat=compat), PC.CANDLE_COLUMNS, D.parse_ticks(t), D.parse_contracts(s))
+
+
+def price_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched candles at all widths, stored and published."""
+    return _candles(spark, folder, "price_candles", False)
 
 
 def price_candles_compat(spark: SparkSession, folder: str) -> DataFrame:
-    t, _, s = _feeds(spark, folder)
-    return PC.price_candles(t, s, compat=True)
+    return _candles(spark, folder, "price_candles_compat", True)
 
 
 def candles_any_width(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,26 +168,37 @@ def position_sentiments(spark: SparkSession, folder: str) -> DataFrame:
     return PO.position_sentiments(o, t)
 
 
-def oi_analysis(spark: SparkSession, folder: str) -> DataFrame:
+def _oi_results(spark: SparkSession, folder: str, compat: bool = False) -> DataFrame:
     t, o, s = _feeds(spark, folder)
-    return PO.oi_analysis(o, t, s)
+    return PO.oi_analysis(o, t, s, compat=compat)
 
 
-def oi_analysis_compat(spark: SparkSession, folder: str) -> DataFrame:
+def _oi_delivered(spark: SparkSession, folder: str, name: str, compat: bool) -> DataFrame:
     t, o, s = _feeds(spark, folder)
-    return PO.oi_analysis(o, t, s, compat=True)
+    return _delivered(
+        spark, folder, name, _oi_results(spark, folder, compat), PO.OI_COLUMNS, D.parse_ticks(t), D.parse_snapshots(o), D.parse_contracts(s)
+    )
+
+
+def oi_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Classified open-interest changes at all widths, stored and published."""
+    return _oi_delivered(spark, folder, "oi_analysis", False)
+
+
+def oi_analysis_compat(spark: SparkSession, folder: str) -> DataFrame:
+    return _oi_delivered(spark, folder, "oi_analysis_compat", True)
 
 
 def oi_latest_board(spark: SparkSession, folder: str) -> DataFrame:
-    return PO.oi_latest_board(oi_analysis(spark, folder))
+    return PO.oi_latest_board(_oi_results(spark, folder))
 
 
 def oi_change_by_underlying(spark: SparkSession, folder: str) -> DataFrame:
-    return PO.oi_change_by_underlying(oi_analysis(spark, folder))
+    return PO.oi_change_by_underlying(_oi_results(spark, folder))
 
 
 def oi_label_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return PO.oi_label_counts(oi_analysis(spark, folder))
+    return PO.oi_label_counts(_oi_results(spark, folder))
 
 
 def candle_oi_price_gap(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,13 +268,14 @@ def land_symbol_feed(spark: SparkSession, folder: str) -> DataFrame:
 def publish_candles(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every candle as a token-keyed JSON message; returns them."""
     target = os.path.join(job_dir(spark, "publish_candles", folder), "messages")
-    PT.publish(PT.to_messages(price_candles(spark, folder), PC.CANDLE_COLUMNS), target)
+    t, _, s = _feeds(spark, folder)
+    PT.publish(PT.to_messages(PC.price_candles(t, s), PC.CANDLE_COLUMNS), target)
     return spark.read.parquet(target)
 
 
 def publish_oi_results(spark: SparkSession, folder: str) -> DataFrame:
     target = os.path.join(job_dir(spark, "publish_oi_results", folder), "messages")
-    PT.publish(PT.to_messages(oi_analysis(spark, folder), PO.OI_COLUMNS), target)
+    PT.publish(PT.to_messages(_oi_results(spark, folder), PO.OI_COLUMNS), target)
     return spark.read.parquet(target)
 
 

@@ -2,8 +2,8 @@
 token-keyed JSON messages, day backfills and the maintained contracts table.
 
 Every write is idempotent: a rerun over the same input leaves the same table.
-Date-partitioned tables are overwritten per partition (dynamic partition
-overwrite), so a rerun or backfill replaces only the days it computes.
+Landing only adds messages it has not landed; a backfill replaces the one day
+it computes (dynamic partition overwrite).
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import datetime as dt
 import os
 from zoneinfo import ZoneInfo
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,8 @@ from marketbars.functions.ordering import record_order
 from marketbars.plans import candles as PC
 from marketbars.plans import open_interest as PO
 from marketbars.sources import decode as D
-from marketbars.sources.feeds import distinct_messages
+from marketbars.session import checkpoint_root
+from marketbars.sources.feeds import MESSAGE_ID, distinct_messages
 
 _FEEDS = {
     "ticks": (D.parse_ticks, D.decode_ticks),
@@ -41,24 +41,37 @@ def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
     )
 
 
+def not_landed(messages: DataFrame, *tables: str) -> DataFrame:
+    """Messages of which no landed table holds a record yet.
+
+    Only the trade dates that the messages span are looked through."""
+    spark = messages.sparkSession
+    first, last = messages.agg(F.min("trade_date"), F.max("trade_date")).first()
+    for table in tables:
+        if first is not None and path_exists(spark, table):
+            landed = spark.read.schema("topic string, partition int, offset long, trade_date string").parquet(table).where(F.col("trade_date").between(first, last)).select(*MESSAGE_ID).distinct()
+            messages = messages.join(landed, MESSAGE_ID, "left_anti")
+    return messages
+
+
 def land_feed(
     messages: DataFrame, feed: str, table: str, quarantine: str, zone: str = config.DEFAULT_ZONE
 ) -> None:
     """Decode a raw feed once into a typed table partitioned by local trade
     date, and its rejected messages (with reason) into a quarantine table.
 
-    The distinct messages are kept for both writes, so the shuffle that
-    removes replayed copies runs once.  Rewriting a day replaces it, so reruns
-    leave the same rows; the contract log lands the same way."""
+    Only messages not landed before are added and nothing is ever removed, so
+    a rerun, a replayed part of a day or a further batch of the same day leave
+    every record in place once.  The new messages are written to the
+    checkpoint folder, where both writes read them."""
     parse, decode = _FEEDS[feed]
-    msgs = distinct_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        records = decode(msgs).withColumn("trade_date", local_date_text(F.col("ts"), zone))
-        _overwrite_partitions(records, table, "trade_date")
-        rejected = D.rejected(parse(msgs)).withColumn("trade_date", local_date_text(F.col("ts"), zone))
-        _overwrite_partitions(rejected, quarantine, "trade_date")
-    finally:
-        msgs.unpersist()
+    day = local_date_text(F.col("timestamp"), zone)
+    checkpoint_root(messages.sparkSession)
+    fresh = not_landed(distinct_messages(messages).withColumn("trade_date", day), table, quarantine).drop("trade_date").checkpoint()
+    rejects = D.rejected(parse(fresh)).withColumn("trade_date", local_date_text(F.col("ts"), zone))
+    rejects.write.mode("append").partitionBy("trade_date").parquet(quarantine)
+    records = decode(fresh).withColumn("trade_date", local_date_text(F.col("ts"), zone))
+    records.write.mode("append").partitionBy("trade_date").parquet(table)
 
 
 def read_landed(spark: SparkSession, table: str) -> DataFrame:
@@ -130,24 +143,35 @@ def upsert_contracts(spark: SparkSession, table: str, contract_messages: DataFra
     """Merge a batch of contract messages into the contracts table keyed by
     token text: new tokens are inserted, a newer record replaces the current
     one, nothing is deleted.  Re-applying a batch changes nothing, since the
-    record order key decides which record is current."""
+    record order key decides which record is current.
+
+    Each merge writes a new version of the table beside the others; readers
+    take the newest complete one, so a crash leaves the last version in use."""
     recs = D.decode_contracts(contract_messages).select(*CONTRACT_TABLE_COLUMNS, record_order().alias("ord"))
-    merged = recs
-    if _exists(spark, table):
-        merged = spark.read.parquet(table).select(*CONTRACT_TABLE_COLUMNS, "ord").unionByName(recs)
-    latest = merged.groupBy("instrument_token").agg(
-        F.max_by(F.struct(*CONTRACT_FIELDS, "ts", "ord"), "ord").alias("r")
-    ).select("instrument_token", *[F.col("r")[c].alias(c) for c in (*CONTRACT_FIELDS, "ts", "ord")])
-    # The new table is computed from the old one: cut the lineage into the
-    # checkpoint folder before overwriting the source.
-    latest.checkpoint(eager=True).write.mode("overwrite").parquet(table)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
+    merged, version = recs, newest_version(spark, table)
+    if version is not None:
+        merged = spark.read.parquet(f"{table}/version-{version}").select(*CONTRACT_TABLE_COLUMNS, "ord").unionByName(recs)
+    latest = merged.groupBy("instrument_token").agg(*[F.max_by(c, "ord").alias(c) for c in (*CONTRACT_FIELDS, "ts")], F.max("ord").alias("ord"))
+    latest.write.mode("overwrite").parquet(f"{table}/version-{(version or 0) + 1}")
+
+
+def newest_version(spark: SparkSession, table: str) -> int | None:
+    """Number of the last version written to its end, None without any."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/version-*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return max((int(f.getPath().getParent().getName().removeprefix("version-")) for f in found), default=None)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def read_contracts_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*CONTRACT_TABLE_COLUMNS)
+    return spark.read.parquet(f"{table}/version-{newest_version(spark, table)}").select(*CONTRACT_TABLE_COLUMNS)

@@ -35,6 +35,7 @@ from marketbars.functions.ordering import record_order
 from marketbars.functions.windows import local_text, validate_widths, _zone_offsets_minutes
 from marketbars.operators.enrich import with_contracts
 from marketbars.operators.latest import latest_contracts
+from marketbars.plans.tables import make_folder, path_exists, publish, to_messages
 from marketbars.sources import decode as D
 from marketbars.sources.feeds import ENVELOPE_SCHEMA, MESSAGE_ID
 from marketbars.streaming.pricing import price_from_state
@@ -55,6 +56,8 @@ def stream_path(path: str) -> str:
 
 
 def _read_table_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    make_folder(spark, path)  # its writer may only just have started
+    schema = T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])
     return spark.readStream.schema(schema).option("basePath", path).parquet(os.path.join(path, "batch_id=*"))
 
 
@@ -68,9 +71,24 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(os.path.join(path, "batch_id=*")).drop("batch_id")
 
 
+def read_source(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    """A feed to follow: a folder of Parquet files, or any streaming DataFrame
+    with the envelope columns, such as one from ``read_kafka``."""
+    return spark.readStream.schema(ENVELOPE_SCHEMA).parquet(stream_path(source)) if isinstance(source, str) else source
+
+
+def _started(writer, available_now: bool, every: str = "2 seconds"):
+    """Starts a query.  One that drains its source is waited for, so that the
+    next step finds all of it; one that runs on is returned at once."""
+    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)).start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
 def land_feed_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     feed: str,
     table: str,
     quarantine: str,
@@ -82,7 +100,7 @@ def land_feed_stream(
     across restarts (the de-duplication state lives in the checkpoint)."""
     parse, _ = _PARSERS[feed]
     decode = _PARSERS[feed][1]
-    messages = spark.readStream.schema(ENVELOPE_SCHEMA).parquet(stream_path(source)).dropDuplicates(MESSAGE_ID)
+    messages = read_source(spark, source).dropDuplicates(MESSAGE_ID)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -90,9 +108,7 @@ def land_feed_stream(
         _write_batch(D.rejected(parse(batch)), quarantine, batch_id)
         batch.unpersist()
 
-    w = messages.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    return _started(messages.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint), available_now)
 
 
 _DECODED_SCHEMAS: dict[str, T.StructType] = {}
@@ -149,15 +165,32 @@ def _paths(work: str) -> dict[str, str]:
         for name in (
             "ticks", "ticks_quarantine", "ticks_ck", "oi", "oi_quarantine", "oi_ck", "symbols", "symbols_quarantine",
             "symbols_ck", "priced", "priced_ck", "candles", "candles_ck", "oi_results", "oi_results_ck", "latest_ticks",
-            "latest_ticks_ck",
+            "latest_ticks_ck", "candle_messages", "oi_messages",
         )
     }
 
 
 def _current_contracts(spark: SparkSession, log: str) -> DataFrame:
+    if not path_exists(spark, log):  # no contract has arrived yet
+        return latest_contracts(spark.createDataFrame([], decoded_schema(spark, "symbols")))
     return latest_contracts(read_batches(spark, log))
 
 
+def _land_all(spark: SparkSession, p: dict[str, str], available_now: bool, **sources: str | DataFrame) -> list:
+    """Lands the contracts that are there, so that the lookup is current before
+    any window closes, and then every feed, to its end or for good."""
+    first = {"symbols": sources["symbols"]} if "symbols" in sources and not available_now else {}
+    for feed, source in first.items():
+        land_feed_stream(spark, source, feed, p[feed], p[f"{feed}_quarantine"], p[f"{feed}_ck"], True)
+    return [land_feed_stream(spark, source, feed, p[feed], p[f"{feed}_quarantine"], p[f"{feed}_ck"], available_now) for feed, source in sources.items()]
+
+
+def _publish_batch(rows: DataFrame, columns: list[str], target: str, batch_id: int, sink_format: str, options: dict | None) -> None:
+    """Token-keyed JSON messages of a batch of results: to a folder of its own,
+    replaced on retry, or to a topic with ``sink_format='kafka'``."""
+    publish(to_messages(rows, columns), f"{target}/batch_id={batch_id}", sink_format, options)
+
+
 def price_candles_stream(
     spark: SparkSession,
     tick_source: str,
@@ -168,14 +201,16 @@ def price_candles_stream(
     compat: bool = False,
     grace_seconds: int = config.GRACE_SECONDS,
     available_now: bool = True,
-) -> DataFrame:
-    """Run the candle job as a stream until the sources are drained (or
-    forever with ``available_now=False``); returns the emitted candles."""
+    sink_format: str = "parquet",
+    sink_options: dict | None = None,
+) -> DataFrame | list:
+    """Run the candle job as a stream: until the sources are drained, which
+    returns the emitted candles, or for good with ``available_now=False``,
+    which returns the running queries.  Each batch of candles is also
+    published as token-keyed JSON messages."""
     widths = validate_widths(widths, zone)
     p = _paths(work)
-    # Contracts first, so the lookup is current before any window closes.
-    land_feed_stream(spark, symbol_source, "symbols", p["symbols"], p["symbols_quarantine"], p["symbols_ck"], available_now).awaitTermination()
-    land_feed_stream(spark, tick_source, "ticks", p["ticks"], p["ticks_quarantine"], p["ticks_ck"], available_now).awaitTermination()
+    queries = _land_all(spark, p, available_now, symbols=symbol_source, ticks=tick_source)
 
     ticks = _read_table_stream(spark, p["ticks"], decoded_schema(spark, "ticks"))
     points = ticks.select(
@@ -198,11 +233,11 @@ def price_candles_stream(
         from marketbars.plans.candles import CANDLE_COLUMNS
 
         _write_batch(enriched.select(*CANDLE_COLUMNS), p["candles"], batch_id)
+        _publish_batch(spark.read.parquet(f"{p['candles']}/batch_id={batch_id}"), CANDLE_COLUMNS, p["candle_messages"], batch_id, sink_format, sink_options)
 
     w = bars.writeStream.outputMode("append").foreachBatch(emit).option("checkpointLocation", p["candles_ck"])
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    w.start().awaitTermination()
-    return read_batches(spark, p["candles"])
+    queries.append(_started(w, available_now))
+    return read_batches(spark, p["candles"]) if available_now else queries
 
 
 PRICED_SCHEMA = T.StructType(
@@ -248,8 +283,7 @@ def priced_snapshot_stream(spark: SparkSession, p: dict[str, str], available_now
         priced.writeStream.format("parquet").option("path", p["priced"]).option("checkpointLocation", p["priced_ck"])
         .outputMode("append")
     )
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    return _started(w, available_now)
 
 
 def oi_analysis_stream(
@@ -263,14 +297,16 @@ def oi_analysis_stream(
     compat: bool = False,
     grace_seconds: int = config.GRACE_SECONDS,
     available_now: bool = True,
-) -> DataFrame:
-    """Run the open-interest job as a stream; returns the emitted results."""
+    sink_format: str = "parquet",
+    sink_options: dict | None = None,
+) -> DataFrame | list:
+    """Run the open-interest job as a stream; returns and publishes results as
+    :func:`price_candles_stream` does."""
     widths = validate_widths(widths, zone)
     p = _paths(work)
-    land_feed_stream(spark, symbol_source, "symbols", p["symbols"], p["symbols_quarantine"], p["symbols_ck"], available_now).awaitTermination()
-    land_feed_stream(spark, tick_source, "ticks", p["ticks"], p["ticks_quarantine"], p["ticks_ck"], available_now).awaitTermination()
-    land_feed_stream(spark, oi_source, "oi", p["oi"], p["oi_quarantine"], p["oi_ck"], available_now).awaitTermination()
-    priced_snapshot_stream(spark, p, available_now).awaitTermination()
+    queries = _land_all(spark, p, available_now, symbols=symbol_source, ticks=tick_source, oi=oi_source)
+    make_folder(spark, p["priced"])
+    queries.append(priced_snapshot_stream(spark, p, available_now))
 
     priced = spark.readStream.schema(PRICED_SCHEMA).parquet(p["priced"])
     bars = _window_stream(priced, widths, zone, _oi_aggs(), grace_seconds)
@@ -296,18 +332,18 @@ def oi_analysis_stream(
         )
         enriched = with_contracts(rows, _current_contracts(spark, p["symbols"]), compat=compat)
         _write_batch(enriched.select(*OI_COLUMNS), p["oi_results"], batch_id)
+        _publish_batch(spark.read.parquet(f"{p['oi_results']}/batch_id={batch_id}"), OI_COLUMNS, p["oi_messages"], batch_id, sink_format, sink_options)
 
     w = bars.writeStream.outputMode("append").foreachBatch(emit).option("checkpointLocation", p["oi_results_ck"])
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    w.start().awaitTermination()
-    return read_batches(spark, p["oi_results"])
+    queries.append(_started(w, available_now))
+    return read_batches(spark, p["oi_results"]) if available_now else queries
 
 
 def latest_ticks_stream(spark: SparkSession, tick_source: str, work: str, available_now: bool = True) -> DataFrame:
     """Keep the latest tick per token as a keyed table, rewritten from the
     keyed aggregation state after every micro-batch (no token is removed)."""
     p = _paths(work)
-    land_feed_stream(spark, tick_source, "ticks", p["ticks"], p["ticks_quarantine"], p["ticks_ck"], available_now).awaitTermination()
+    queries = _land_all(spark, p, available_now, ticks=tick_source)
     ticks = _read_table_stream(spark, p["ticks"], decoded_schema(spark, "ticks"))
     latest = ticks.select(
         F.col("instrument_token").alias("token"), "ts", record_order().alias("ord"), "last_price", "volume_traded"
@@ -320,8 +356,9 @@ def latest_ticks_stream(spark: SparkSession, tick_source: str, work: str, availa
         _write_batch(batch, p["latest_ticks"], batch_id)
 
     w = latest.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", p["latest_ticks_ck"])
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    w.start().awaitTermination()
+    queries.append(_started(w, available_now))
+    if not available_now:
+        return queries
     versions = spark.read.option("basePath", p["latest_ticks"]).parquet(os.path.join(p["latest_ticks"], "batch_id=*"))
     newest = versions.agg(F.max("batch_id")).collect()[0][0]
     return versions.where(F.col("batch_id") == newest).drop("batch_id")
@@ -331,7 +368,7 @@ def symbol_log_stream(spark: SparkSession, symbol_source: str, work: str, availa
     """Append decoded contracts to the log as they arrive; the lookup is the
     latest record per token over the log, as every emitting job rereads it."""
     p = _paths(work)
-    land_feed_stream(spark, symbol_source, "symbols", p["symbols"], p["symbols_quarantine"], p["symbols_ck"], available_now).awaitTermination()
+    land_feed_stream(spark, symbol_source, "symbols", p["symbols"], p["symbols_quarantine"], p["symbols_ck"], available_now)
     return _current_contracts(spark, p["symbols"]).select(
         "instrument_token", "exchange", "exchange_token", "expiry", "instrument_type", "name", "segment", "strike", "ts"
     )
@@ -340,5 +377,5 @@ def symbol_log_stream(spark: SparkSession, symbol_source: str, work: str, availa
 def landed_stream_table(spark: SparkSession, source: str, feed: str, work: str) -> DataFrame:
     """Land one feed by stream until drained; returns the landed records."""
     p = _paths(work)
-    land_feed_stream(spark, source, feed, p[feed], p[f"{feed}_quarantine"], p[f"{feed}_ck"]).awaitTermination()
+    land_feed_stream(spark, source, feed, p[feed], p[f"{feed}_quarantine"], p[f"{feed}_ck"])
     return read_batches(spark, p[feed])

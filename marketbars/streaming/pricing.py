@@ -15,17 +15,23 @@ from pyspark import cloudpickle
 
 def price_from_state(key, batches, state):
     """Per token and micro-batch: ticks and snapshots sorted by (timestamp,
-    ticks first, record order); each snapshot takes the last tick before it
-    in that order, or the tick held in state from earlier batches; the last
-    tick becomes the new state.  Runs on one token's rows of one batch."""
+    ticks first, record order), the tick held in state among them; each snapshot
+    takes the last tick before it in that order, and the last tick becomes the
+    new state.  Runs on one token's rows of one batch."""
     rows = pd.concat(list(batches), ignore_index=True)
     carry = state.get if state.exists else None
+    if carry is not None:
+        # The tick held in state takes part at its own place in time, so that
+        # a late, older tick cannot replace it.
+        held = {"ts": pd.to_datetime(int(carry[0]) // 10**22, unit="us"), "kind": 0, "ord": carry[0], "price": carry[1], "volume": carry[2]}
+        rows = pd.concat([pd.DataFrame([{**rows.iloc[0].to_dict(), **held}]), rows], ignore_index=True)
     rows = rows.sort_values(["ts", "kind", "ord"], kind="mergesort").reset_index(drop=True)
     is_tick = rows["kind"] == 0
     tick_price = rows["price"].where(is_tick).ffill()
     tick_volume = rows["volume"].where(is_tick).ffill()
     seen = is_tick.cumsum() > 0
     if carry is not None:
+        # A snapshot older than every tick known here takes the held one.
         tick_price = tick_price.where(seen, carry[1])
         tick_volume = tick_volume.where(seen, carry[2])
         seen = pd.Series(True, index=rows.index)
