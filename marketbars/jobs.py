@@ -20,6 +20,7 @@ from marketbars.plans import candles as PC
 from marketbars.plans import contracts as PK
 from marketbars.plans import feed_quality as PQ
 from marketbars.plans import open_interest as PO
+from marketbars.plans import options as PP
 from marketbars.operators.latest import latest_ticks as _latest_ticks
 from marketbars.plans import tables as PT
 from marketbars.session import checkpoint_root, job_dir
@@ -132,6 +133,10 @@ def price_candles_compat(spark: SparkSession, folder: str) -> DataFrame:
     return _candles(spark, folder, "price_candles_compat", True)
 
 
+def volume_candles(spark: SparkSession, folder: str) -> DataFrame:
+    return PC.volume_candles(FS.ticks(spark, folder))
+
+
 def candles_any_width(spark: SparkSession, folder: str) -> DataFrame:
     t, _, s = _feeds(spark, folder)
     return PC.candles_any_width(t, s, (2, 4, 10, 12, 20))
@@ -201,6 +206,15 @@ def oi_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     return PO.oi_label_counts(_oi_results(spark, folder))
 
 
+def option_chain(spark: SparkSession, folder: str) -> DataFrame:
+    t, o, s = _feeds(spark, folder)
+    return PP.option_chain(o, t, s)
+
+
+def expiry_max_pain(spark: SparkSession, folder: str) -> DataFrame:
+    return PP.expiry_max_pain(option_chain(spark, folder))
+
+
 def candle_oi_price_gap(spark: SparkSession, folder: str) -> DataFrame:
     t, o, s = _feeds(spark, folder)
     candles = PC.price_candles(t, s, widths=(60,))
@@ -230,6 +244,10 @@ def symbol_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return PK.symbol_revisions(FS.contracts(spark, folder))
 
 
+def contract_history(spark: SparkSession, folder: str) -> DataFrame:
+    return PK.contract_history(FS.contracts(spark, folder))
+
+
 def unmatched_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return PK.unmatched_tokens(*_feeds(spark, folder))
 

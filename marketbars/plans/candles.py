@@ -3,11 +3,13 @@ and local-hour-aligned window, optionally enriched with contract details."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars import config
-from marketbars.functions.windows import local_text, validate_widths
+from marketbars.functions import coerce as C
+from marketbars.functions.ordering import record_order
+from marketbars.functions.windows import MICROS_PER_MINUTE, local_text, micros_to_ts, validate_widths, window_start_micros
 from marketbars.operators import bars as B
 from marketbars.operators.enrich import with_contracts
 from marketbars.operators.latest import latest_contracts, tick_points
@@ -167,3 +169,37 @@ def zero_low_candles(tick_messages: DataFrame, zone: str = config.DEFAULT_ZONE)
     return agg.where(F.col("zero_price_ticks") > 0).select(
         "token", local_text(micros_to_ts(F.col("start_us")), zone).alias("window_start"), "zero_price_ticks", "ticks"
     )
+
+
+def volume_candles(tick_messages: DataFrame, widths=config.CANDLE_WIDTHS, zone: str = config.DEFAULT_ZONE) -> DataFrame:
+    """Quantity traded and volume-weighted average price per token and window.
+
+    Ticks carry the day's running total; what it rose by since the token's
+    previous reading was traded at the reading's price, and a fall means that
+    counting began anew.  Differences are taken within a token's minute; the
+    first reading of a minute is compared with the last of the minute before,
+    on one row per minute, so no token's ticks gather in one task.  Replayed
+    copies add nothing, since the total does not rise between them."""
+    widths = validate_widths(widths, zone)
+    sent = D.parse_ticks(tick_messages).select("ts", "partition", "offset", F.posexplode(F.when(F.col("reason").isNull(), F.col("entries"))).alias("pos", "e"))
+    readings = sent.where(F.col("e.value.volume_traded").isNotNull() & F.col("e.value.last_price").isNotNull()).select(
+        C.to_int(F.col("e.value.instrument_token")).alias("token"), window_start_micros(F.col("ts"), 1, zone).alias("minute"), record_order().alias("ord"),
+        C.to_int(F.col("e.value.volume_traded")).cast("long").alias("total"), C.to_double(F.col("e.value.last_price")).alias("price"),
+    )
+    risen = lambda now, before: F.when(before.isNull(), 0).when(now < before, now).otherwise(now - before)
+    within = F.lag("total").over(Window.partitionBy("token", "minute").orderBy("ord"))
+    minutes = readings.withColumn("quantity", risen(F.col("total"), within)).groupBy("token", "minute").agg(
+        F.sum("quantity").alias("volume"), F.sum(F.col("quantity") * F.col("price")).alias("value"),
+        F.min_by("total", "ord").alias("first"), F.min_by("price", "ord").alias("first_price"), F.max_by("total", "ord").alias("last"),
+    )
+    opening = risen(F.col("first"), F.lag("last").over(Window.partitionBy("token").orderBy("minute")))
+    whole = minutes.withColumn("opening", opening).select(
+        "token", "minute", (F.col("volume") + F.col("opening")).alias("volume"), (F.col("value") + F.col("opening") * F.col("first_price")).alias("value")
+    )
+    starts = [F.struct(F.lit(w).alias("minutes"), window_start_micros(micros_to_ts(F.col("minute")), w, zone).alias("start")) for w in widths]
+    bars = whole.select("token", "volume", "value", F.inline(F.array(*starts))).groupBy("minutes", "token", "start").agg(F.sum("volume").alias("volume"), F.sum("value").alias("value"))
+    end = F.col("start") + F.col("minutes").cast("long") * MICROS_PER_MINUTE
+    return bars.select(
+        "minutes", "token", micros_to_ts(F.col("start")).alias("window_start"), micros_to_ts(end).alias("window_end"), "volume",
+        F.when(F.col("volume") != 0, F.col("value") / F.col("volume")).alias("vwap"),
+    )

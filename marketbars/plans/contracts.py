@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketbars.functions.ordering import record_order
 from marketbars.functions.symbols import expiry_code, trading_symbol, trading_symbol_compat
 from marketbars.operators.latest import CONTRACT_FIELDS, latest_contracts
 from marketbars.sources import decode as D
@@ -110,3 +111,17 @@ def symbol_lookup_counts(symbol_messages: DataFrame, candles: DataFrame, oi_resu
         )
     )
     return totals.select(per_job.alias("r")).select("r.job", "r.symbol_records", "r.results", "r.unmatched")
+
+
+def contract_history(symbol_messages: DataFrame) -> DataFrame:
+    """Every version of each contract's details with its period of validity.
+
+    A version lasts while consecutive records agree in all details (null equal
+    to null).  Replayed copies follow their original and change nothing."""
+    recs = D.decode_contracts(symbol_messages).select("instrument_token", "ts", record_order().alias("ord"), F.struct(*CONTRACT_FIELDS).alias("details"))
+    in_order = Window.partitionBy("instrument_token").orderBy("ord")
+    changed = (F.row_number().over(in_order) == 1) | ~F.col("details").eqNullSafe(F.lag("details").over(in_order))
+    versions = recs.withColumn("changed", changed).where("changed")
+    return versions.select(
+        "instrument_token", F.row_number().over(in_order).alias("version"), F.col("ts").alias("valid_from"), F.lead("ts").over(in_order).alias("valid_to"), "details.*"
+    )
