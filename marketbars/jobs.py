@@ -10,6 +10,8 @@ the work lives in ``marketbars.plans`` and ``marketbars.operators``.
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -216,10 +218,8 @@ def expiry_max_pain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def candle_oi_price_gap(spark: SparkSession, folder: str) -> DataFrame:
-    t, o, s = _feeds(spark, folder)
-    candles = PC.price_candles(t, s, widths=(60,))
-    results = PO.oi_analysis(o, t, s, widths=(60,))
-    return PO.candle_oi_price_gap(candles, results, 60)
+    t, o, _ = _feeds(spark, folder)
+    return PO.candle_oi_price_gap(o, t, 60)
 
 
 # Contracts -----------------------------------------------------------------
@@ -321,7 +321,8 @@ def symbol_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     msgs = FS.contracts(spark, folder)
     days = sorted(r[0] for r in msgs.select(F.to_date(F.from_utc_timestamp("timestamp", config.DEFAULT_ZONE)).alias("d")).distinct().collect())
     for d in days:
-        batch = msgs.where(F.to_date(F.from_utc_timestamp("timestamp", config.DEFAULT_ZONE)) == F.lit(d))
+        start, end = PT.day_bounds(d.isoformat(), config.DEFAULT_ZONE)
+        batch = msgs.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
         PT.upsert_contracts(spark, table, batch)
     return PT.read_contracts_table(spark, table)
 
@@ -364,23 +365,34 @@ def oi_analysis_stream(spark: SparkSession, folder: str) -> DataFrame:
 def oi_overlay_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots priced from the latest tick held in streaming state."""
     work = job_dir(spark, "oi_overlay_stream", folder)
-    SJ.oi_analysis_stream(spark, _src(folder, config.OI_FEED), _src(folder, config.TICK_FEED), _src(folder, config.SYMBOL_FEED), work)
-    return spark.read.schema(SJ.PRICED_SCHEMA).parquet(os.path.join(work, "priced")).select(
-        "partition", "offset", "pos", "ts", "token", "oi", "price", "volume", "matched"
-    )
+    priced = SJ.priced_snapshots_stream(spark, _src(folder, config.OI_FEED), _src(folder, config.TICK_FEED), work)
+    return priced.select("partition", "offset", "pos", "ts", "token", "oi", "price", "volume", "matched")
+
+
+def _in_two_runs(spark: SparkSession, folder: str, name: str, feeds: tuple[str, ...], run: Callable[..., DataFrame]) -> DataFrame:
+    """Runs a streaming job over the first half of the feeds' time, stops it
+    with windows open, delivers the rest and starts it again from its
+    checkpoint.  Each call works in a folder of its own."""
+    work = os.path.join(job_dir(spark, name, folder), uuid.uuid4().hex)
+    read = {feed: FS.read_feed(spark, _src(folder, feed)) for feed in feeds}
+    first, last = read[config.TICK_FEED].agg(F.min("timestamp"), F.max("timestamp")).first()
+    half = F.lit(first + (last - first) / 2)
+    # Contracts are all there from the start, as results take the details known
+    # when their window closes.
+    early = {feed: F.lit(True) if feed == config.SYMBOL_FEED else F.col("timestamp") < half for feed in feeds}
+    for now in (early, {feed: ~e for feed, e in early.items()}):
+        for feed, messages in read.items():
+            messages.where(now[feed]).write.mode("append").parquet(os.path.join(work, "feeds", feed))
+        result = run(spark, *[os.path.join(work, "feeds", feed) for feed in feeds], os.path.join(work, "job"))
+    return result
 
 
 def price_candles_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the streaming candle job, stop, and start it again from the same
-    checkpoint: the second run resumes and adds no window twice."""
-    work = job_dir(spark, "price_candles_stream_restart", folder)
-    args = (spark, _src(folder, config.TICK_FEED), _src(folder, config.SYMBOL_FEED), work)
-    SJ.price_candles_stream(*args)
-    return SJ.price_candles_stream(*args)
+    """The streaming candle job, stopped with windows open and resumed."""
+    return _in_two_runs(spark, folder, "price_candles_stream_restart", (config.TICK_FEED, config.SYMBOL_FEED), SJ.price_candles_stream)
 
 
 def oi_analysis_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
-    work = job_dir(spark, "oi_analysis_stream_restart", folder)
-    args = (spark, _src(folder, config.OI_FEED), _src(folder, config.TICK_FEED), _src(folder, config.SYMBOL_FEED), work)
-    SJ.oi_analysis_stream(*args)
-    return SJ.oi_analysis_stream(*args)
+    """The streaming open-interest job, stopped with windows open and resumed."""
+    feeds = (config.OI_FEED, config.TICK_FEED, config.SYMBOL_FEED)
+    return _in_two_runs(spark, folder, "oi_analysis_stream_restart", feeds, SJ.oi_analysis_stream)

@@ -78,10 +78,11 @@ def _rollup_aggs(spec: BarSpec) -> list[Column]:
     ]
 
 
-def _finish(bars: DataFrame, spec: BarSpec) -> DataFrame:
+def _finish(bars: DataFrame, spec: BarSpec, *more: str) -> DataFrame:
     start = F.col("start_us")
     end = start + F.col("minutes").cast("long") * F.lit(MICROS_PER_MINUTE)
     return bars.select(
+        *more,
         F.col("minutes").cast("int").alias("minutes"),
         "token",
         micros_to_ts(start).alias("window_start"),
@@ -105,21 +106,26 @@ def roll_up(bars: DataFrame, widths, zone: str, spec: BarSpec) -> DataFrame:
 
     Every target width must be a multiple of the bars' width; the zone must be
     the one the bars were aligned with."""
-    widths = validate_widths(widths, zone)
+    return roll_up_zones(bars, [(zone, w) for w in validate_widths(widths, zone)], spec).drop("zone")
+
+
+def roll_up_zones(bars: DataFrame, zone_widths, spec: BarSpec) -> DataFrame:
+    """Wider bars for several pairs of zone and width at once, told apart by
+    ``zone``.  The bars' own windows must nest in all of them."""
     start = F.col("window_start")
     per_width = F.explode(
         F.array(
             *[
-                F.struct(F.lit(w).alias("minutes"), window_start_micros(start, w, zone).alias("start_us"))
-                for w in widths
+                F.struct(F.lit(z).alias("zone"), F.lit(w).alias("minutes"), window_start_micros(start, w, z).alias("start_us"))
+                for z, w in zone_widths
             ]
         )
     )
     expanded = bars.select("token", per_width.alias("w"), *spec.outputs, "first_ord", "last_ord").select(
-        "token", "w.minutes", "w.start_us", *spec.outputs, "first_ord", "last_ord"
+        "token", "w.zone", "w.minutes", "w.start_us", *spec.outputs, "first_ord", "last_ord"
     )
-    rolled = expanded.groupBy("minutes", "token", "start_us").agg(*_rollup_aggs(spec))
-    return _finish(rolled, spec)
+    rolled = expanded.groupBy("zone", "minutes", "token", "start_us").agg(*_rollup_aggs(spec))
+    return _finish(rolled, spec, "zone")
 
 
 def multi_width_bars(points: DataFrame, widths, zone: str, spec: BarSpec) -> DataFrame:

@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketbars.session import checkpoint_root
+
 DEFAULT_BUCKET_SECONDS = 60
 
 _TICK, _SNAP = 0, 1
@@ -65,9 +67,12 @@ def overlay_latest_tick(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     rows = t.unionByName(s).withColumn("within", F.last("tick", ignorenulls=True).over(within_w))
+    # Both steps below read these rows.  Written once to the checkpoint folder,
+    # they cost one decoding of the feeds and survive a lost executor.
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint()
 
-    # Seeds come from the same sorted rows, so the inputs are read and
-    # shuffled once: per bucket its last tick and whether it holds snapshots,
+    # Per bucket its last tick and whether it holds snapshots,
     # then the last tick of the latest earlier bucket, carried forward.
     summary = rows.groupBy("token", "bucket").agg(
         F.max_by("tick", F.when(F.col("kind") == _TICK, F.col("ord"))).alias("last_tick"),

@@ -3,13 +3,15 @@ and local-hour-aligned window, optionally enriched with contract details."""
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars import config
 from marketbars.functions import coerce as C
 from marketbars.functions.ordering import record_order
-from marketbars.functions.windows import MICROS_PER_MINUTE, local_text, micros_to_ts, validate_widths, window_start_micros
+from marketbars.functions.windows import MICROS_PER_MINUTE, _zone_offsets_minutes, local_text, micros_to_ts, validate_widths, window_start_micros
 from marketbars.operators import bars as B
 from marketbars.operators.enrich import with_contracts
 from marketbars.operators.latest import latest_contracts, tick_points
@@ -104,41 +106,24 @@ LOCAL_ZONE_WIDTHS = (("Asia/Kolkata", 60), ("Asia/Kathmandu", 10), ("Asia/Kathma
 
 def candles_local_zone(tick_messages: DataFrame, zone_widths=LOCAL_ZONE_WIDTHS) -> DataFrame:
     """Candles aligned to the local hour of other zones, labelled in that zone's
-    wall-clock time.  Ticks are decoded once and shared by every zone."""
-    for z, w in zone_widths:
-        validate_widths([w], z)
-    points = tick_points(D.decode_ticks(tick_messages))
-    zones: dict[str, list[int]] = {}
-    for z, w in zone_widths:
-        zones.setdefault(z, []).append(w)
-    parts = []
-    for z, ws in zones.items():
-        b = B.multi_width_bars(points, ws, z, B.CANDLE)
-        parts.append(
-            b.select(
-                F.lit(z).alias("zone"), "minutes", "token",
-                local_text(F.col("window_start"), z).alias("window_start"),
-                local_text(F.col("window_end"), z).alias("window_end"),
-                "open", "high", "low", "close",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    wall-clock time.  Ticks are folded once into bars that nest in the windows of
+    every zone."""
+    offsets = [o for z, w in zone_widths for o in (*_zone_offsets_minutes(z), *validate_widths([w], z))]
+    shared = B.base_bars(tick_points(D.decode_ticks(tick_messages)), gcd(60, *offsets), "UTC", B.CANDLE)
+    bars = B.roll_up_zones(shared, zone_widths, B.CANDLE)
+    local = lambda c: F.coalesce(*[F.when(F.col("zone") == z, local_text(F.col(c), z)) for z in dict(zone_widths)]).alias(c)
+    return bars.select("zone", "minutes", "token", local("window_start"), local("window_end"), "open", "high", "low", "close")
 
 
 def latest_candle_per_token(tick_messages: DataFrame, widths=config.CANDLE_WIDTHS, zone: str = config.DEFAULT_ZONE) -> DataFrame:
     """Most recent candle of every token at each width (a current-market board)."""
     b = candle_bars(tick_messages, widths, zone)
     latest = b.groupBy("minutes", "token").agg(
-        F.max_by(F.struct("window_start", "open", "high", "low", "close"), "window_start").alias("c")
+        F.max("window_start").alias("start"), *[F.max_by(c, "window_start").alias(c) for c in ("open", "high", "low", "close")]
     )
     return latest.select(
-        "minutes", "token",
-        local_text(F.col("c.window_start"), zone).alias("window_start"),
-        "c.open", "c.high", "c.low", "c.close",
-        (F.col("c.close") - F.col("c.open")).alias("price_change"),
+        "minutes", "token", local_text(F.col("start"), zone).alias("window_start"),
+        "open", "high", "low", "close", (F.col("close") - F.col("open")).alias("price_change"),
     )
 
 

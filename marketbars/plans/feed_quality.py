@@ -115,9 +115,12 @@ def defaulted_values(tick_messages: DataFrame, oi_messages: DataFrame, symbol_me
     parts = []
     for label, f in feeds.items():
         parse, layout = _FEEDS[label]
-        d = D.defaulted_fields(parse(f), layout).dropDuplicates(["topic", "partition", "offset", "pos", "field"])
-        parts.append(d.select(F.lit(label).alias("feed"), "field"))
-    return _union(parts).groupBy("feed", "field").agg(F.count(F.lit(1)).alias("records"))
+        # Counted within each message, then over messages with copies dropped.
+        per_message = D.defaulted_fields(parse(f), layout).dropDuplicates(MESSAGE_ID)
+        totals = per_message.agg(*[F.sum(n.name).alias(n.name) for n in layout.scalar_fields])
+        pairs = F.array(*[F.struct(F.lit(n.name).alias("field"), F.col(n.name).alias("records")) for n in layout.scalar_fields])
+        parts.append(totals.select(F.lit(label).alias("feed"), F.inline(pairs)).where("records > 0"))
+    return _union(parts)
 
 
 def token_partition_spread(tick_messages: DataFrame, oi_messages: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from marketbars.operators import bars as B
 from marketbars.operators.enrich import with_contracts
 from marketbars.operators.latest import latest_contracts, tick_points
 from marketbars.operators.overlay import DEFAULT_BUCKET_SECONDS, overlay_latest_tick
+from marketbars.plans.candles import candle_bars
 from marketbars.sources import decode as D
 
 OI_COLUMNS = [
@@ -136,9 +137,9 @@ def oi_analysis(
 def oi_latest_board(results: DataFrame) -> DataFrame:
     """Latest window of every token at each width, from ``oi_analysis`` rows."""
     latest = results.groupBy("windowInterval", "token").agg(
-        F.max_by(F.struct("windowStart", "oiInterpretation", "oiChange", "priceChange", "symbol"), "windowStart").alias("r")
+        F.max("windowStart").alias("start"), *[F.max_by(c, "windowStart").alias(c) for c in ("oiInterpretation", "oiChange", "priceChange", "symbol")]
     )
-    return latest.select("windowInterval", "token", "r.windowStart", "r.oiInterpretation", "r.oiChange", "r.priceChange", "r.symbol")
+    return latest.withColumnRenamed("start", "windowStart")
 
 
 def oi_change_by_underlying(results: DataFrame) -> DataFrame:
@@ -152,17 +153,12 @@ def oi_label_counts(results: DataFrame) -> DataFrame:
     return results.groupBy("windowInterval", "oiInterpretation").agg(F.count(F.lit(1)).alias("windows"))
 
 
-def candle_oi_price_gap(candles: DataFrame, results: DataFrame, minutes: int = 60) -> DataFrame:
+def candle_oi_price_gap(oi_messages: DataFrame, tick_messages: DataFrame, minutes: int = 60, zone: str = config.DEFAULT_ZONE) -> DataFrame:
     """For one width, windows having both a candle and an open-interest result:
     the candle's price change, the one the open-interest job saw, and the gap."""
-    c = candles.where(F.col("windowInterval") == str(minutes)).select(
-        "token", "window_start", F.col("price_change").alias("candle_change")
-    )
-    o = results.where(F.col("windowInterval") == str(minutes)).select(
-        "token", F.col("windowStart").alias("window_start"), F.col("priceChange").alias("oi_price_change")
-    )
-    j = c.join(o, ["token", "window_start"])
-    return j.select(
-        "token", "window_start", "candle_change", "oi_price_change",
+    c = candle_bars(tick_messages, (minutes,), zone).select("token", "window_start", (F.col("close") - F.col("open")).alias("candle_change"))
+    o = _changes(first_last_bars(oi_messages, tick_messages, (minutes,), zone)).select("token", "window_start", F.col("price_change").alias("oi_price_change"))
+    return c.join(o, ["token", "window_start"]).select(
+        "token", local_text(F.col("window_start"), zone).alias("window_start"), "candle_change", "oi_price_change",
         (F.col("oi_price_change") - F.col("candle_change")).alias("gap"),
     )

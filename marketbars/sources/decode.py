@@ -331,19 +331,10 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def defaulted_fields(parsed: DataFrame, layout: RecordLayout) -> DataFrame:
-    """One row per accepted record and top-level number/boolean field that was
-    absent or null (and so became 0 or false): ``topic, partition, offset,
-    pos, field``."""
-    names = [f.name for f in layout.scalar_fields]
-    accepted = parsed.where(F.col("reason").isNull())
-    if layout is CONTRACT:
-        recs = accepted.select("topic", "partition", "offset", F.posexplode("entries").alias("pos", "e"))
-        recs = recs.where(F.col("e")["instrument_token"].isNotNull())
-    else:
-        recs = accepted.select(
-            "topic", "partition", "offset", F.posexplode("entries").alias("pos", "kv")
-        ).select("topic", "partition", "offset", "pos", F.col("kv")["value"].alias("e"))
-    missing = F.filter(
-        F.array(*[F.when(F.col("e")[n].isNull(), F.lit(n)) for n in names]), lambda x: x.isNotNull()
-    )
-    return recs.select("topic", "partition", "offset", "pos", F.explode(missing).alias("field"))
+    """Per accepted message, and per top-level number or boolean field, the
+    number of records in which it was absent or null (and so became 0 or
+    false).  Contract records without a token do not count."""
+    record = (lambda e: e) if layout is CONTRACT else (lambda e: e["value"])
+    counts = lambda e: record(e)["instrument_token"].isNotNull() if layout is CONTRACT else F.lit(True)
+    missing = lambda name: F.size(F.filter("entries", lambda e: counts(e) & record(e)[name].isNull())).cast("long")
+    return parsed.where(F.col("reason").isNull()).select("topic", "partition", "offset", *[missing(f.name).alias(f.name) for f in layout.scalar_fields])

@@ -286,6 +286,14 @@ def priced_snapshot_stream(spark: SparkSession, p: dict[str, str], available_now
     return _started(w, available_now)
 
 
+def priced_snapshots_stream(spark: SparkSession, oi_source: str | DataFrame, tick_source: str | DataFrame, work: str) -> DataFrame:
+    """Snapshots priced from streaming state until the sources are drained."""
+    p = _paths(work)
+    _land_all(spark, p, True, ticks=tick_source, oi=oi_source)
+    priced_snapshot_stream(spark, p)
+    return spark.read.schema(PRICED_SCHEMA).parquet(p["priced"])
+
+
 def oi_analysis_stream(
     spark: SparkSession,
     oi_source: str,
