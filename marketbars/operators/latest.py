@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from marketbars.functions.ordering import record_order
 
 
-def with_order(records: DataFrame) -> DataFrame:
-    """Add ``ord``, the packed record-order key, to decoded records."""
-    return records.withColumn("ord", record_order())
-
-
 def tick_points(ticks: DataFrame) -> DataFrame:
     """Decoded ticks reduced to what bars and lookups use."""
     return ticks.select(

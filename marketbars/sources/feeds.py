@@ -50,14 +50,6 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a feed folder as a stream of new files, with the envelope schema."""
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 def read_kafka(spark: SparkSession, brokers: str, topic: str, starting: str = "earliest", streaming: bool = True) -> DataFrame:
     """Read a feed straight from a Kafka topic.  Needs the Kafka connector on
     the classpath; the envelope columns match the stored tables."""
@@ -100,7 +92,3 @@ def replay_dedup(*feeds: DataFrame) -> DataFrame:
         f = f.select(*ENVELOPE_SCHEMA.fieldNames())
         out = f if out is None else out.unionByName(f)
     return distinct_messages(out)
-
-
-def with_message_ts(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("ts", F.col("timestamp"))
