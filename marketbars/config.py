@@ -18,6 +18,14 @@ TICK_FEED = "tick_messages"
 OI_FEED = "oi_messages"
 SYMBOL_FEED = "symbol_messages"
 
+# Topics that carry the feeds, as a stream of all of them names them.
+TICK_TOPIC = "md.ticks.live"
+OI_TOPIC = "md.options.greeks"
+SYMBOL_TOPIC = "md.contracts.master"
+
+# Log of the batches in which a consumer took the feeds.
+DELIVERY_LOG = "deliveries"
+
 # Value that a job publishes as ``windowType``.
 WINDOW_TYPE = "minutes"
 

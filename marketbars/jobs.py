@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from marketbars import config
 from marketbars.plans import candles as PC
 from marketbars.plans import contracts as PK
+from marketbars.plans import deliveries as PD
 from marketbars.plans import feed_quality as PQ
 from marketbars.plans import open_interest as PO
 from marketbars.plans import options as PP
@@ -29,6 +30,7 @@ from marketbars.session import checkpoint_root, job_dir
 from marketbars.sources import decode as D
 from marketbars.sources import feeds as FS
 from marketbars.streaming import jobs as SJ
+from marketbars.streaming import live as SL
 
 BACKFILL_DAY = "2026-03-04"
 
@@ -396,3 +398,51 @@ def oi_analysis_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
     """The streaming open-interest job, stopped with windows open and resumed."""
     feeds = (config.OI_FEED, config.TICK_FEED, config.SYMBOL_FEED)
     return _in_two_runs(spark, folder, "oi_analysis_stream_restart", feeds, SJ.oi_analysis_stream)
+
+
+# Services that follow the log of deliveries --------------------------------
+
+def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(_src(folder, config.DELIVERY_LOG))
+
+
+def _served(spark: SparkSession, folder: str, name: str, service: Callable[..., object], table: str = "results") -> DataFrame:
+    """Runs a service over all logged deliveries; returns what it wrote."""
+    t, o, _ = _feeds(spark, folder)
+    work = job_dir(spark, name, folder)
+    service(FS.delivered_stream(spark, SJ.stream_path(_src(folder, config.DELIVERY_LOG)), t, o), work, available_now=True)
+    return SL.read_results(spark, work, table)
+
+
+def live_price_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Candles as a running service publishes them, late messages and all."""
+    return _served(spark, folder, "live_price_candles", SL.live_candles)
+
+
+def live_oi_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Open-interest results as a running service publishes them."""
+    return _served(spark, folder, "live_oi_analysis", SL.live_open_interest)
+
+
+def oi_overlay_stream_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots priced on delivery, beside their price from the whole feed."""
+    priced = _served(spark, folder, "oi_overlay_stream_batches", SL.live_prices, "priced")
+    key, values = ["partition", "offset", "pos"], ["ts", "token", "oi", "price", "volume", "matched"]
+    first = priced.groupBy(*key).agg(F.min("batch").alias("batch"), *[F.min_by(c, "batch").alias(c) for c in values])
+    return first.join(oi_overlay(spark, folder).select(*key, F.col("price").alias("overlay_price")), key)
+
+
+def candle_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Candles that late ticks left wrong or missing in the live results,
+    published in their corrected form."""
+    t, _, s = _feeds(spark, folder)
+    out = job_dir(spark, "candle_corrections", folder)
+    PD.candle_corrections(t, s, _deliveries(spark, folder)).write.mode("overwrite").parquet(os.path.join(out, "rows"))
+    rows = spark.read.parquet(os.path.join(out, "rows"))
+    PT.publish(PT.to_messages(rows, PC.CANDLE_COLUMNS), os.path.join(out, "messages"))
+    return rows.select("token", "windowInterval", "window_start", "status", "open", "high", "low", "close", "missed_ticks")
+
+
+def grace_dropped_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticks that came too late for a window of the live candle job."""
+    return PD.dropped_ticks(FS.ticks(spark, folder), _deliveries(spark, folder))

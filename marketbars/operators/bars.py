@@ -32,16 +32,17 @@ from marketbars.functions.windows import (
 @dataclass(frozen=True)
 class BarSpec:
     """Columns a bar keeps: values of its first and last record (in record
-    order), and minima and maxima.  Output names map to input columns."""
+    order), minima, maxima and sums.  Output names map to input columns."""
 
     first: dict[str, str] = field(default_factory=dict)
     last: dict[str, str] = field(default_factory=dict)
     low: dict[str, str] = field(default_factory=dict)
     high: dict[str, str] = field(default_factory=dict)
+    total: dict[str, str] = field(default_factory=dict)
 
     @property
     def outputs(self) -> list[str]:
-        return [*self.first, *self.last, *self.low, *self.high]
+        return [*self.first, *self.last, *self.low, *self.high, *self.total]
 
 
 # Price candle: open and close by record order, high and low by value.
@@ -63,10 +64,11 @@ def _base_aggs(spec: BarSpec) -> list[Column]:
         *[F.max_by(F.col(src), o).alias(out) for out, src in spec.last.items()],
         *[F.min(F.col(src)).alias(out) for out, src in spec.low.items()],
         *[F.max(F.col(src)).alias(out) for out, src in spec.high.items()],
+        *[F.sum(F.col(src)).alias(out) for out, src in spec.total.items()],
     ]
 
 
-def _rollup_aggs(spec: BarSpec) -> list[Column]:
+def roll_up_aggs(spec: BarSpec) -> list[Column]:
     fo, lo = F.col("first_ord"), F.col("last_ord")
     return [
         F.min(fo).alias("first_ord"),
@@ -75,10 +77,12 @@ def _rollup_aggs(spec: BarSpec) -> list[Column]:
         *[F.max_by(F.col(out), lo).alias(out) for out in spec.last],
         *[F.min(F.col(out)).alias(out) for out in spec.low],
         *[F.max(F.col(out)).alias(out) for out in spec.high],
+        *[F.sum(F.col(out)).alias(out) for out in spec.total],
     ]
 
 
-def _finish(bars: DataFrame, spec: BarSpec, *more: str) -> DataFrame:
+def finish(bars: DataFrame, spec: BarSpec, *more: str) -> DataFrame:
+    """Aggregated bars with their windows' bounds as instants."""
     start = F.col("start_us")
     end = start + F.col("minutes").cast("long") * F.lit(MICROS_PER_MINUTE)
     return bars.select(
@@ -93,12 +97,13 @@ def _finish(bars: DataFrame, spec: BarSpec, *more: str) -> DataFrame:
     )
 
 
-def base_bars(points: DataFrame, minutes: int, zone: str, spec: BarSpec) -> DataFrame:
-    """Bars of one width straight from records ``token, ts, ord, <values>``."""
+def base_bars(points: DataFrame, minutes: int, zone: str, spec: BarSpec, *apart: str) -> DataFrame:
+    """Bars of one width straight from records ``token, ts, ord, <values>``,
+    kept apart by the values of further columns if any are named."""
     validate_widths([minutes], zone)
     keyed = points.withColumn("start_us", window_start_micros(F.col("ts"), minutes, zone))
-    bars = keyed.groupBy("token", "start_us").agg(*_base_aggs(spec)).withColumn("minutes", F.lit(minutes))
-    return _finish(bars, spec)
+    bars = keyed.groupBy("token", "start_us", *apart).agg(*_base_aggs(spec)).withColumn("minutes", F.lit(minutes))
+    return finish(bars, spec, *apart)
 
 
 def roll_up(bars: DataFrame, widths, zone: str, spec: BarSpec) -> DataFrame:
@@ -124,8 +129,8 @@ def roll_up_zones(bars: DataFrame, zone_widths, spec: BarSpec) -> DataFrame:
     expanded = bars.select("token", per_width.alias("w"), *spec.outputs, "first_ord", "last_ord").select(
         "token", "w.zone", "w.minutes", "w.start_us", *spec.outputs, "first_ord", "last_ord"
     )
-    rolled = expanded.groupBy("zone", "minutes", "token", "start_us").agg(*_rollup_aggs(spec))
-    return _finish(rolled, spec, "zone")
+    rolled = expanded.groupBy("zone", "minutes", "token", "start_us").agg(*roll_up_aggs(spec))
+    return finish(rolled, spec, "zone")
 
 
 def multi_width_bars(points: DataFrame, widths, zone: str, spec: BarSpec) -> DataFrame:

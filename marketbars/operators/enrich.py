@@ -22,7 +22,11 @@ def with_contracts(results: DataFrame, current: DataFrame, compat: bool = False,
     """Left join of results (with an int ``token``) to current contracts by
     token text.  Adds ``exchange, expiry, instrumentType, name, strike,
     symbol``: copied from a matched contract (its nulls stay null), or '' and
-    strike 0 when no contract matches.  ``_matched`` tells which."""
+    strike 0 when no contract matches.  ``_matched`` tells which.
+
+    Contracts may come in versions, each holding from batch ``since`` until
+    before batch ``until``; a result then takes the one of its own ``batch``."""
+    versions = [F.col(c).alias(f"_{c}") for c in ("since", "until") if c in current.columns]
     c = current.select(
         F.col("instrument_token").alias("_ctoken"),
         F.col("exchange").alias("_exchange"),
@@ -30,9 +34,13 @@ def with_contracts(results: DataFrame, current: DataFrame, compat: bool = False,
         F.col("instrument_type").alias("_itype"),
         F.col("name").alias("_name"),
         F.col("strike").alias("_strike"),
+        *versions,
     )
     c = sized_broadcast(c, broadcast_max_rows)
-    joined = results.join(c, F.col("token").cast("string") == F.col("_ctoken"), "left")
+    same = F.col("token").cast("string") == F.col("_ctoken")
+    if versions:
+        same &= (F.col("batch") >= F.col("_since")) & (F.col("_until").isNull() | (F.col("batch") < F.col("_until")))
+    joined = results.join(c, same, "left")
     matched = F.col("_ctoken").isNotNull()
     sym = (trading_symbol_compat if compat else trading_symbol)(
         F.col("_exchange"), F.col("_name"), F.col("_expiry"), F.col("_strike"), F.col("_itype")

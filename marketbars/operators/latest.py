@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from marketbars.functions.ordering import record_order
 
 
-def tick_points(ticks: DataFrame) -> DataFrame:
-    """Decoded ticks reduced to what bars and lookups use."""
+def tick_points(ticks: DataFrame, *more: str) -> DataFrame:
+    """Decoded ticks reduced to what bars and lookups use, and ``more``."""
     return ticks.select(
         F.col("instrument_token").alias("token"),
         "ts",
         record_order().alias("ord"),
         F.col("last_price").alias("price"),
         F.col("volume_traded").alias("volume"),
+        *more,
     )
 
 

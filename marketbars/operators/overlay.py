@@ -47,7 +47,7 @@ def overlay_latest_tick(
     ``snapshots``: ``token, ts, ord, price, volume`` plus any other columns,
     which pass through.  ``ticks``: ``token, ts, ord, price, volume``.
     Returns the snapshot rows with ``price`` and ``volume`` replaced where a
-    tick was found, and ``matched`` telling which."""
+    tick was found, ``matched`` telling which and ``tick_ord`` the tick."""
     snap_cols = [c for c in snapshots.columns if c not in ("token", "ts", "ord")]
     tick_rec = F.struct(F.col("ord").alias("ord"), F.col("price").alias("price"), F.col("volume").alias("volume"))
 
@@ -97,6 +97,7 @@ def overlay_latest_tick(
         F.when(F.col("chosen").isNotNull(), F.col("chosen.price")).otherwise(F.col("price")).alias("price"),
         F.when(F.col("chosen").isNotNull(), F.col("chosen.volume")).otherwise(F.col("volume")).alias("volume"),
         F.col("chosen").isNotNull().alias("matched"),
+        F.col("chosen.ord").alias("tick_ord"),
     )
 
 

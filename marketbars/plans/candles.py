@@ -48,21 +48,22 @@ def rolled_up_candles(tick_messages: DataFrame, widths=(3, 5, 15, 30, 60), zone:
     return rolled.select("minutes", "token", "window_start", "window_end", "open", "high", "low", "close")
 
 
-def _labelled(b: DataFrame, zone: str, interval) -> DataFrame:
+def labelled_candles(b: DataFrame, zone: str, interval, *more: str) -> DataFrame:
+    """Bars with local wall-clock labels, as the candle jobs return them."""
     return b.select(
         local_text(F.col("window_start"), zone).alias("window_start"),
         local_text(F.col("window_end"), zone).alias("window_end"),
         interval.alias("windowInterval"),
         F.lit(config.WINDOW_TYPE).alias("windowType"),
         (F.col("close") - F.col("open")).alias("price_change"),
-        "token", "open", "close", "high", "low",
+        "token", "open", "close", "high", "low", *more,
     )
 
 
 def hourly_candles(tick_messages: DataFrame, zone: str = config.DEFAULT_ZONE) -> DataFrame:
     """Hourly candles straight from the raw tick feed, without contract details."""
     b = candle_bars(tick_messages, (60,), zone)
-    out = _labelled(b, zone, F.lit("60"))
+    out = labelled_candles(b, zone, F.lit("60"))
     return out.select(
         "window_start", "window_end", "windowInterval", "windowType", "token", "open", "close", "high", "low",
         "price_change",
@@ -84,7 +85,7 @@ def price_candles(
     1000 * N, and null contract parts appear as 'null' in the symbol."""
     b = candle_bars(tick_messages, widths, zone)
     interval = (F.col("minutes") * 1000) if compat else F.col("minutes")
-    labelled = _labelled(b, zone, interval.cast("string"))
+    labelled = labelled_candles(b, zone, interval.cast("string"))
     if compat:
         swap = {"high": "low", "low": "high"}
         labelled = labelled.select(*[F.col(swap.get(c, c)).alias(c) for c in labelled.columns])

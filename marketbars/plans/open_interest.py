@@ -25,11 +25,11 @@ OI_COLUMNS = [
 ]
 
 
-def snapshot_points(snapshots: DataFrame) -> DataFrame:
-    """Decoded snapshots reduced to what pricing and windows use."""
+def snapshot_points(snapshots: DataFrame, *more: str) -> DataFrame:
+    """Decoded snapshots reduced to what pricing and windows use, and ``more``."""
     return snapshots.select(
         "token", "ts", record_order().alias("ord"), "partition", "offset", "pos", "oi",
-        F.col("last_price").alias("price"), "volume",
+        F.col("last_price").alias("price"), "volume", *more,
     )
 
 
@@ -95,24 +95,13 @@ def position_sentiments(oi_messages: DataFrame, tick_messages: DataFrame, widths
     )
 
 
-def oi_analysis(
-    oi_messages: DataFrame,
-    tick_messages: DataFrame,
-    symbol_messages: DataFrame,
-    widths=config.OI_WIDTHS,
-    zone: str = config.DEFAULT_ZONE,
-    compat: bool = False,
-    keep_match_flag: bool = False,
-) -> DataFrame:
-    """Classified, enriched open-interest changes at every width in one output.
-
-    ``compat=True`` reproduces the original service's labels (zero changes as
-    falls, short labels exchanged), its ``windowInterval`` of -1000 * N, and
-    'null' for null contract parts in the symbol."""
-    b = _changes(first_last_bars(oi_messages, tick_messages, widths, zone))
+def classified(bars: DataFrame, zone: str, compat: bool = False, *more: str) -> DataFrame:
+    """First-and-last bars with their changes, labels and sentiment, as the
+    open-interest jobs return them, before contract details."""
+    b = _changes(bars)
     label = (signals.position_label_compat if compat else signals.position_label)(F.col("price_change"), F.col("oi_change"))
     interval = (F.col("minutes") * -1000) if compat else F.col("minutes")
-    results = b.select(
+    return b.select(
         local_text(F.col("window_start"), zone).alias("windowStart"),
         local_text(F.col("window_end"), zone).alias("windowEnd"),
         interval.cast("string").alias("windowInterval"),
@@ -127,7 +116,25 @@ def oi_analysis(
         label.alias("oiInterpretation"),
         signals.sentiment(F.col("price_change"), F.col("oi_change")).alias("oiSentiment"),
         "volume",
+        *more,
     )
+
+
+def oi_analysis(
+    oi_messages: DataFrame,
+    tick_messages: DataFrame,
+    symbol_messages: DataFrame,
+    widths=config.OI_WIDTHS,
+    zone: str = config.DEFAULT_ZONE,
+    compat: bool = False,
+    keep_match_flag: bool = False,
+) -> DataFrame:
+    """Classified, enriched open-interest changes at every width in one output.
+
+    ``compat=True`` reproduces the original service's labels (zero changes as
+    falls, short labels exchanged), its ``windowInterval`` of -1000 * N, and
+    'null' for null contract parts in the symbol."""
+    results = classified(first_last_bars(oi_messages, tick_messages, widths, zone), zone, compat)
     current = latest_contracts(D.decode_contracts(symbol_messages))
     enriched = with_contracts(results, current, compat=compat)
     cols = OI_COLUMNS + (["_matched"] if keep_match_flag else [])

@@ -205,12 +205,17 @@ def _not_json(text: Column, entries: Column) -> Column:
     return ~alone | (entries.isNull() & F.from_json(listed, T.ArrayType(S), _STRICT).isNull())
 
 
+def _carried(df: DataFrame) -> list[str]:
+    """The batch that delivered a message passes through to its records."""
+    return [c for c in df.columns if c == "batch"]
+
+
 def _with_reason(df: DataFrame, reason: Column) -> DataFrame:
     """Attach ``reason`` behind a generator.  Spark would otherwise push a
     later filter on ``reason`` below the projection, inlining (and so
     repeating) the whole parse in the filter and in the projection."""
     return df.select(
-        "topic", "partition", "offset", "ts",
+        "topic", "partition", "offset", "ts", *_carried(df),
         F.inline(F.array(F.struct(reason.alias("reason"), F.col("entries").alias("entries")))),
     )
 
@@ -231,9 +236,9 @@ def _object_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
     parsed = F.coalesce(fast, F.when(is_object, slow))
 
     df = messages.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value", parsed.alias("m")
+        "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value", *_carried(messages), parsed.alias("m")
     )
-    df = df.select("topic", "partition", "offset", "ts", "value", _dedupe_entries(F.col("m")).alias("entries"))
+    df = df.select("topic", "partition", "offset", "ts", "value", *_carried(df), _dedupe_entries(F.col("m")).alias("entries"))
     reason = (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(~F.is_valid_utf8(value), F.lit(INVALID_JSON))
@@ -258,7 +263,7 @@ def _array_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
     )
     parsed = F.when(is_array, F.coalesce(fast, slow))
     df = messages.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value", parsed.alias("entries")
+        "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value", *_carried(messages), parsed.alias("entries")
     )
     reason = (
         F.when(value.isNull(), F.lit(NULL_VALUE))
@@ -289,12 +294,12 @@ def _explode_records(parsed: DataFrame, layout: RecordLayout, columns: list[str]
     """One row per record of each accepted message, typed.  Conversion runs
     after the explode, in generated code."""
     accepted = F.when(F.col("reason").isNull(), F.col("entries"))
-    exploded = parsed.select("topic", "partition", "offset", "ts", F.posexplode(accepted).alias("pos", "e"))
+    exploded = parsed.select("topic", "partition", "offset", "ts", *_carried(parsed), F.posexplode(accepted).alias("pos", "e"))
     rec = F.col("e")["value"] if is_map else F.col("e")
     typed = exploded.select(
-        "topic", "partition", "offset", F.col("pos").cast("int").alias("pos"), "ts", *_typed_columns(rec, layout)
+        "topic", "partition", "offset", F.col("pos").cast("int").alias("pos"), "ts", *_carried(parsed), *_typed_columns(rec, layout)
     )
-    return typed.select(*COORDINATES, *columns)
+    return typed.select(*COORDINATES, *columns, *_carried(parsed))
 
 
 def decode_ticks(messages: DataFrame) -> DataFrame:

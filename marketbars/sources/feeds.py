@@ -92,3 +92,13 @@ def replay_dedup(*feeds: DataFrame) -> DataFrame:
         f = f.select(*ENVELOPE_SCHEMA.fieldNames())
         out = f if out is None else out.unionByName(f)
     return distinct_messages(out)
+
+
+def delivered_stream(spark: SparkSession, log: str, *feeds: DataFrame) -> DataFrame:
+    """Follows a consumer's log of deliveries: the messages it names, each with
+    the ``batch`` that brought it.  Payloads come from the stored feeds, except
+    those that the log holds itself."""
+    schema = T.StructType([f for f in ENVELOPE_SCHEMA if f.name != "key"] + [T.StructField("batch", T.LongType())])
+    stored = replay_dedup(*feeds).select(*MESSAGE_ID, F.col("value").alias("stored"))
+    named = spark.readStream.schema(schema).parquet(log).join(stored, MESSAGE_ID, "left")
+    return named.select(F.coalesce("value", "stored").alias("value"), *MESSAGE_ID, "timestamp", "batch")

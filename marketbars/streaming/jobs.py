@@ -30,11 +30,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marketbars import config
-from marketbars.functions import signals
 from marketbars.functions.ordering import record_order
 from marketbars.functions.windows import local_text, validate_widths, _zone_offsets_minutes
 from marketbars.operators.enrich import with_contracts
 from marketbars.operators.latest import latest_contracts
+from marketbars.plans.open_interest import OI_COLUMNS, classified
 from marketbars.plans.tables import make_folder, path_exists, publish, to_messages
 from marketbars.sources import decode as D
 from marketbars.sources.feeds import ENVELOPE_SCHEMA, MESSAGE_ID
@@ -320,24 +320,7 @@ def oi_analysis_stream(
     bars = _window_stream(priced, widths, zone, _oi_aggs(), grace_seconds)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        from marketbars.plans.open_interest import OI_COLUMNS
-
-        b = batch.withColumn("price_change", F.col("new_price") - F.col("old_price")).withColumn(
-            "oi_change", F.col("new_oi").cast("long") - F.col("old_oi").cast("long")
-        )
-        label = (signals.position_label_compat if compat else signals.position_label)(F.col("price_change"), F.col("oi_change"))
-        interval = (F.col("minutes") * -1000) if compat else F.col("minutes")
-        rows = b.select(
-            local_text(F.col("window_start"), zone).alias("windowStart"),
-            local_text(F.col("window_end"), zone).alias("windowEnd"),
-            interval.cast("string").alias("windowInterval"),
-            F.lit(config.WINDOW_TYPE).alias("windowType"),
-            F.col("oi_change").alias("oiChange"), "token",
-            F.col("old_oi").alias("oldOi"), F.col("old_price").alias("oldPrice"),
-            F.col("new_oi").alias("newOi"), F.col("new_price").alias("newPrice"),
-            F.col("price_change").alias("priceChange"), label.alias("oiInterpretation"),
-            signals.sentiment(F.col("price_change"), F.col("oi_change")).alias("oiSentiment"), "volume",
-        )
+        rows = classified(batch, zone, compat)
         enriched = with_contracts(rows, _current_contracts(spark, p["symbols"]), compat=compat)
         _write_batch(enriched.select(*OI_COLUMNS), p["oi_results"], batch_id)
         _publish_batch(spark.read.parquet(f"{p['oi_results']}/batch_id={batch_id}"), OI_COLUMNS, p["oi_messages"], batch_id, sink_format, sink_options)
