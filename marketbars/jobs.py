@@ -427,9 +427,8 @@ def live_oi_analysis(spark: SparkSession, folder: str) -> DataFrame:
 def oi_overlay_stream_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots priced on delivery, beside their price from the whole feed."""
     priced = _served(spark, folder, "oi_overlay_stream_batches", SL.live_prices, "priced")
-    key, values = ["partition", "offset", "pos"], ["ts", "token", "oi", "price", "volume", "matched"]
-    first = priced.groupBy(*key).agg(F.min("batch").alias("batch"), *[F.min_by(c, "batch").alias(c) for c in values])
-    return first.join(oi_overlay(spark, folder).select(*key, F.col("price").alias("overlay_price")), key)
+    key = ["partition", "offset", "pos"]
+    return SL.first_prices(priced).join(oi_overlay(spark, folder).select(*key, F.col("price").alias("overlay_price")), key)
 
 
 def candle_corrections(spark: SparkSession, folder: str) -> DataFrame:

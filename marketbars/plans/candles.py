@@ -49,7 +49,7 @@ def rolled_up_candles(tick_messages: DataFrame, widths=(3, 5, 15, 30, 60), zone:
 
 
 def labelled_candles(b: DataFrame, zone: str, interval, *more: str) -> DataFrame:
-    """Bars with local wall-clock labels, as the candle jobs return them."""
+    """Bars with local wall-clock labels."""
     return b.select(
         local_text(F.col("window_start"), zone).alias("window_start"),
         local_text(F.col("window_end"), zone).alias("window_end"),
@@ -60,6 +60,14 @@ def labelled_candles(b: DataFrame, zone: str, interval, *more: str) -> DataFrame
     )
 
 
+def candle_rows(b: DataFrame, zone: str, compat: bool = False, *more: str) -> DataFrame:
+    """Bars as the candle jobs return them, before contract details."""
+    interval = (F.col("minutes") * 1000) if compat else F.col("minutes")
+    labelled = labelled_candles(b, zone, interval.cast("string"), *more)
+    swap = {"high": "low", "low": "high"} if compat else {}
+    return labelled.select(*[F.col(swap.get(c, c)).alias(c) for c in labelled.columns])
+
+
 def hourly_candles(tick_messages: DataFrame, zone: str = config.DEFAULT_ZONE) -> DataFrame:
     """Hourly candles straight from the raw tick feed, without contract details."""
     b = candle_bars(tick_messages, (60,), zone)
@@ -84,11 +92,7 @@ def price_candles(
     holds the window minimum and low the maximum, ``windowInterval`` is
     1000 * N, and null contract parts appear as 'null' in the symbol."""
     b = candle_bars(tick_messages, widths, zone)
-    interval = (F.col("minutes") * 1000) if compat else F.col("minutes")
-    labelled = labelled_candles(b, zone, interval.cast("string"))
-    if compat:
-        swap = {"high": "low", "low": "high"}
-        labelled = labelled.select(*[F.col(swap.get(c, c)).alias(c) for c in labelled.columns])
+    labelled = candle_rows(b, zone, compat)
     current = latest_contracts(D.decode_contracts(symbol_messages))
     enriched = with_contracts(labelled, current, compat=compat)
     cols = CANDLE_COLUMNS + (["_matched"] if keep_match_flag else [])

@@ -29,7 +29,7 @@ from marketbars.operators import bars as B
 from marketbars.operators.enrich import with_contracts
 from marketbars.operators.latest import CONTRACT_FIELDS, latest_contracts, tick_points
 from marketbars.operators.overlay import overlay_latest_tick
-from marketbars.plans.candles import CANDLE_COLUMNS, labelled_candles
+from marketbars.plans.candles import CANDLE_COLUMNS, candle_rows
 from marketbars.session import checkpoint_root
 from marketbars.sources import decode as D
 from marketbars.sources.feeds import MESSAGE_ID, distinct_messages
@@ -118,7 +118,7 @@ def contract_records(messages: DataFrame) -> DataFrame:
 
 def latest_by_batch(ticks: DataFrame) -> DataFrame:
     """Last tick of each token in each batch."""
-    return ticks.groupBy("token", "batch").agg(F.max_by("price", "ord").alias("price"), F.max_by("volume", "ord").alias("volume"), F.max("ord").alias("ord"))
+    return ticks.groupBy("token", "batch").agg(F.max_by("price", "ord").alias("price"), F.max_by("volume", "ord").alias("volume"), F.max("ord").alias("ord"), F.max("ts").alias("ts"))
 
 
 def price_on_delivery(snapshots: DataFrame, ticks: DataFrame, held: DataFrame | None = None) -> DataFrame:
@@ -164,7 +164,7 @@ def candle_corrections(
         "status": F.when(F.col("live_ticks").isNull(), "missing").when(~same, "changed"),
         "missed_ticks": F.col("ticks") - F.coalesce("live_ticks", F.lit(0)),
     }).where("status is not null")
-    rows = labelled_candles(found, zone, F.col("minutes").cast("string"), "status", "missed_ticks")
+    rows = candle_rows(found, zone, False, "status", "missed_ticks")
     return with_contracts(rows, latest_contracts(D.decode_contracts(symbol_messages))).select(*CANDLE_COLUMNS, "status", "missed_ticks")
 
 

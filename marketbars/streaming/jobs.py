@@ -1,50 +1,28 @@
-"""Streaming forms of the jobs (Structured Streaming).
+"""The jobs as streams: landing, candles, open interest, latest ticks and the
+contract log.
 
-The streaming jobs are chained through landed tables, each with its own
-checkpoint, so that every step resumes on its own after a restart:
-
-    raw feed --land--> typed records (+ quarantine) --> windows --> results
-    contracts --land--> contract log; current lookup reread per micro-batch
-
-* Landing parses each message once; replayed copies of a message are dropped
-  by a streaming de-duplication on the message id, and every micro-batch is
-  written to its own folder with overwrite, so a retried batch replaces
-  rather than repeats its rows.
-* Windows are tumbling ``window()`` aggregates per width on the record
-  timestamp, with a five-second watermark: a window is emitted once, in
-  append mode, when its end plus the grace is at or before the latest
-  timestamp seen, and a record arriving after that is dropped.
-* Open-interest snapshots are priced from the latest tick per token held in
-  keyed state with no expiry (``applyInPandasWithState``); the watermark is
-  applied after pricing, on snapshot time only, so ticks never close an
-  open-interest window.
+Each takes its feeds as folders of Parquet files or as streaming DataFrames,
+and either drains them and returns the results, or runs on with
+``available_now=False`` and returns its queries.  The windowed jobs are the
+services of ``streaming.live`` with one feed per source.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from marketbars import config
-from marketbars.functions.ordering import record_order
-from marketbars.functions.windows import local_text, validate_widths, _zone_offsets_minutes
-from marketbars.operators.enrich import with_contracts
 from marketbars.operators.latest import latest_contracts
-from marketbars.plans.open_interest import OI_COLUMNS, classified
-from marketbars.plans.tables import make_folder, path_exists, publish, to_messages
+from marketbars.plans.candles import CANDLE_COLUMNS
+from marketbars.plans.open_interest import OI_COLUMNS
+from marketbars.plans.tables import CONTRACT_TABLE_COLUMNS, land_feed, make_folder
 from marketbars.sources import decode as D
-from marketbars.sources.feeds import ENVELOPE_SCHEMA, MESSAGE_ID
-from marketbars.streaming.pricing import price_from_state
-
-_PARSERS = {
-    "ticks": (D.parse_ticks, D.decode_ticks),
-    "oi": (D.parse_snapshots, D.decode_snapshots),
-    "symbols": (D.parse_contracts, D.decode_contracts),
-}
+from marketbars.sources.feeds import ENVELOPE_SCHEMA
+from marketbars.streaming import live
 
 
 def stream_path(path: str) -> str:
@@ -55,318 +33,73 @@ def stream_path(path: str) -> str:
     return path
 
 
-def _read_table_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    make_folder(spark, path)  # its writer may only just have started
-    schema = T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])
-    return spark.readStream.schema(schema).option("basePath", path).parquet(os.path.join(path, "batch_id=*"))
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    # One folder per micro-batch, overwritten on retry: idempotent.
-    df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
-
-
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """A table written one folder per micro-batch, without the batch column."""
-    return spark.read.option("basePath", path).parquet(os.path.join(path, "batch_id=*")).drop("batch_id")
-
-
 def read_source(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """A feed to follow: a folder of Parquet files, or any streaming DataFrame
     with the envelope columns, such as one from ``read_kafka``."""
     return spark.readStream.schema(ENVELOPE_SCHEMA).parquet(stream_path(source)) if isinstance(source, str) else source
 
 
-def _started(writer, available_now: bool, every: str = "2 seconds"):
-    """Starts a query.  One that drains its source is waited for, so that the
-    next step finds all of it; one that runs on is returned at once."""
-    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)).start()
-    if available_now:
-        query.awaitTermination()
-    return query
+def together(spark: SparkSession, **sources: str | DataFrame) -> DataFrame:
+    """Several feeds as one stream, told apart by ``feed``."""
+    return reduce(DataFrame.unionByName, [read_source(spark, s).withColumn("feed", F.lit(feed)) for feed, s in sources.items()])
 
 
 def land_feed_stream(
-    spark: SparkSession,
-    source: str | DataFrame,
-    feed: str,
-    table: str,
-    quarantine: str,
-    checkpoint: str,
-    available_now: bool = True,
+    spark: SparkSession, source: str | DataFrame, feed: str, table: str, quarantine: str, checkpoint: str, available_now: bool = True
 ):
-    """Land a raw feed continuously: typed records to ``table``, rejected
-    messages with their reason to ``quarantine``.  Each message is landed once
-    across restarts (the de-duplication state lives in the checkpoint)."""
-    parse, _ = _PARSERS[feed]
-    decode = _PARSERS[feed][1]
-    messages = read_source(spark, source).dropDuplicates(MESSAGE_ID)
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _write_batch(decode(batch), table, batch_id)
-        _write_batch(D.rejected(parse(batch)), quarantine, batch_id)
-        batch.unpersist()
-
-    return _started(messages.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint), available_now)
-
-
-_DECODED_SCHEMAS: dict[str, T.StructType] = {}
-
-
-def decoded_schema(spark: SparkSession, feed: str) -> T.StructType:
-    """Schema of a landed feed table (fixed; derived once from the decoder)."""
-    if feed not in _DECODED_SCHEMAS:
-        empty = spark.createDataFrame([], ENVELOPE_SCHEMA)
-        _DECODED_SCHEMAS[feed] = _PARSERS[feed][1](empty).schema
-    return _DECODED_SCHEMAS[feed]
-
-
-def _start_time(minutes: int, zone: str) -> str:
-    """``window()`` aligns to the UTC epoch; shifting by the zone's offset
-    (constant modulo the width, as validated) aligns it to the local hour."""
-    off = _zone_offsets_minutes(zone)[0]
-    return f"{(-off) % minutes} minutes"
-
-
-def _candle_aggs() -> dict:
-    o = F.col("ord")
-    return {
-        "open": F.min_by("price", o), "close": F.max_by("price", o), "high": F.max("price"), "low": F.min("price"),
-    }
-
-
-def _oi_aggs() -> dict:
-    o = F.col("ord")
-    return {
-        "old_oi": F.min_by("oi", o), "old_price": F.min_by("price", o), "new_oi": F.max_by("oi", o),
-        "new_price": F.max_by("price", o), "volume": F.max_by("volume", o),
-    }
-
-
-def _window_stream(points: DataFrame, widths, zone: str, aggs: dict, grace_seconds: int) -> DataFrame:
-    """One windowed aggregate per width over the watermarked records, as one
-    append-mode stream."""
-    points = points.withWatermark("ts", f"{grace_seconds} seconds")
-    out = None
-    for w in widths:
-        win = F.window("ts", f"{w} minutes", f"{w} minutes", _start_time(w, zone))
-        a = points.groupBy("token", win.alias("w")).agg(*[e.alias(n) for n, e in aggs.items()]).select(
-            F.lit(w).alias("minutes"), "token", F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"), *aggs,
-        )
-        out = a if out is None else out.unionByName(a)
-    return out
+    """Lands a raw feed continuously, as ``land_feed`` lands a stored one: only
+    messages that the tables lack are added, so copies and repeated
+    micro-batches change nothing, and no message ids are held in state."""
+    def take(arrived: DataFrame, _: int) -> None:
+        land_feed(arrived, feed, table, quarantine)
 
+    writer = read_source(spark, source).writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
+    return live.started(writer, available_now)
 
-def _paths(work: str) -> dict[str, str]:
-    return {
-        name: os.path.join(work, name)
-        for name in (
-            "ticks", "ticks_quarantine", "ticks_ck", "oi", "oi_quarantine", "oi_ck", "symbols", "symbols_quarantine",
-            "symbols_ck", "priced", "priced_ck", "candles", "candles_ck", "oi_results", "oi_results_ck", "latest_ticks",
-            "latest_ticks_ck", "candle_messages", "oi_messages",
-        )
-    }
 
+def landed_stream_table(spark: SparkSession, source: str | DataFrame, feed: str, work: str) -> DataFrame:
+    """Lands one feed by stream until drained; returns the landed records."""
+    table = os.path.join(work, feed)
+    land_feed_stream(spark, source, feed, table, f"{table}_quarantine", f"{table}_progress")
+    make_folder(spark, table)
+    decode = {"ticks": D.decode_ticks, "oi": D.decode_snapshots, "symbols": D.decode_contracts}[feed]
+    records = decode(spark.createDataFrame([], ENVELOPE_SCHEMA)).schema
+    return spark.read.schema(T.StructType([*records.fields, T.StructField("trade_date", T.StringType())])).parquet(table).drop("trade_date")
 
-def _current_contracts(spark: SparkSession, log: str) -> DataFrame:
-    if not path_exists(spark, log):  # no contract has arrived yet
-        return latest_contracts(spark.createDataFrame([], decoded_schema(spark, "symbols")))
-    return latest_contracts(read_batches(spark, log))
 
-
-def _land_all(spark: SparkSession, p: dict[str, str], available_now: bool, **sources: str | DataFrame) -> list:
-    """Lands the contracts that are there, so that the lookup is current before
-    any window closes, and then every feed, to its end or for good."""
-    first = {"symbols": sources["symbols"]} if "symbols" in sources and not available_now else {}
-    for feed, source in first.items():
-        land_feed_stream(spark, source, feed, p[feed], p[f"{feed}_quarantine"], p[f"{feed}_ck"], True)
-    return [land_feed_stream(spark, source, feed, p[feed], p[f"{feed}_quarantine"], p[f"{feed}_ck"], available_now) for feed, source in sources.items()]
-
-
-def _publish_batch(rows: DataFrame, columns: list[str], target: str, batch_id: int, sink_format: str, options: dict | None) -> None:
-    """Token-keyed JSON messages of a batch of results: to a folder of its own,
-    replaced on retry, or to a topic with ``sink_format='kafka'``."""
-    publish(to_messages(rows, columns), f"{target}/batch_id={batch_id}", sink_format, options)
+def symbol_log_stream(spark: SparkSession, symbol_source: str | DataFrame, work: str) -> DataFrame:
+    """Appends contracts to a log as they arrive; returns the current ones."""
+    return latest_contracts(landed_stream_table(spark, symbol_source, "symbols", work)).select(*CONTRACT_TABLE_COLUMNS)
 
 
 def price_candles_stream(
-    spark: SparkSession,
-    tick_source: str,
-    symbol_source: str,
-    work: str,
-    widths=config.CANDLE_WIDTHS,
-    zone: str = config.DEFAULT_ZONE,
-    compat: bool = False,
-    grace_seconds: int = config.GRACE_SECONDS,
-    available_now: bool = True,
-    sink_format: str = "parquet",
-    sink_options: dict | None = None,
+    spark: SparkSession, tick_source: str | DataFrame, symbol_source: str | DataFrame, work: str, available_now: bool = True, **options
 ) -> DataFrame | list:
-    """Run the candle job as a stream: until the sources are drained, which
-    returns the emitted candles, or for good with ``available_now=False``,
-    which returns the running queries.  Each batch of candles is also
-    published as token-keyed JSON messages."""
-    widths = validate_widths(widths, zone)
-    p = _paths(work)
-    queries = _land_all(spark, p, available_now, symbols=symbol_source, ticks=tick_source)
-
-    ticks = _read_table_stream(spark, p["ticks"], decoded_schema(spark, "ticks"))
-    points = ticks.select(
-        F.col("instrument_token").alias("token"), "ts", record_order().alias("ord"), F.col("last_price").alias("price")
-    )
-    bars = _window_stream(points, widths, zone, _candle_aggs(), grace_seconds)
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        interval = (F.col("minutes") * 1000) if compat else F.col("minutes")
-        high, low = ("low", "high") if compat else ("high", "low")
-        rows = batch.select(
-            local_text(F.col("window_start"), zone).alias("window_start"),
-            local_text(F.col("window_end"), zone).alias("window_end"),
-            interval.cast("string").alias("windowInterval"),
-            F.lit(config.WINDOW_TYPE).alias("windowType"),
-            (F.col("close") - F.col("open")).alias("price_change"),
-            "token", "open", "close", F.col(high).alias("high"), F.col(low).alias("low"),
-        )
-        enriched = with_contracts(rows, _current_contracts(spark, p["symbols"]), compat=compat)
-        from marketbars.plans.candles import CANDLE_COLUMNS
-
-        _write_batch(enriched.select(*CANDLE_COLUMNS), p["candles"], batch_id)
-        _publish_batch(spark.read.parquet(f"{p['candles']}/batch_id={batch_id}"), CANDLE_COLUMNS, p["candle_messages"], batch_id, sink_format, sink_options)
-
-    w = bars.writeStream.outputMode("append").foreachBatch(emit).option("checkpointLocation", p["candles_ck"])
-    queries.append(_started(w, available_now))
-    return read_batches(spark, p["candles"]) if available_now else queries
-
-
-PRICED_SCHEMA = T.StructType(
-    [
-        T.StructField("token", T.IntegerType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("ord", T.DecimalType(38, 0)),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("oi", T.IntegerType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("volume", T.IntegerType()),
-        T.StructField("matched", T.BooleanType()),
-    ]
-)
-
-TICK_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("ord", T.DecimalType(38, 0)),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("volume", T.IntegerType()),
-    ]
-)
-
-
-def priced_snapshot_stream(spark: SparkSession, p: dict[str, str], available_now: bool = True):
-    """Stream landed ticks and snapshots through the keyed latest-tick state
-    into the priced-snapshot table."""
-    t = _read_table_stream(spark, p["ticks"], decoded_schema(spark, "ticks")).select(
-        F.col("instrument_token").alias("token"), "ts", record_order().alias("ord"), F.lit(0).alias("kind"),
-        "partition", "offset", "pos", F.lit(0).alias("oi"), F.col("last_price").alias("price"),
-        F.col("volume_traded").alias("volume"),
-    )
-    s = _read_table_stream(spark, p["oi"], decoded_schema(spark, "oi")).select(
-        "token", "ts", record_order().alias("ord"), F.lit(1).alias("kind"), "partition", "offset", "pos", "oi",
-        F.col("last_price").alias("price"), "volume",
-    )
-    priced = t.unionByName(s).groupBy("token").applyInPandasWithState(
-        price_from_state, PRICED_SCHEMA, TICK_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    w = (
-        priced.writeStream.format("parquet").option("path", p["priced"]).option("checkpointLocation", p["priced_ck"])
-        .outputMode("append")
-    )
-    return _started(w, available_now)
-
-
-def priced_snapshots_stream(spark: SparkSession, oi_source: str | DataFrame, tick_source: str | DataFrame, work: str) -> DataFrame:
-    """Snapshots priced from streaming state until the sources are drained."""
-    p = _paths(work)
-    _land_all(spark, p, True, ticks=tick_source, oi=oi_source)
-    priced_snapshot_stream(spark, p)
-    return spark.read.schema(PRICED_SCHEMA).parquet(p["priced"])
+    """The candle job as a stream; ``options`` are those of ``live_candles``."""
+    query = live.live_candles(together(spark, symbols=symbol_source, ticks=tick_source), work, available_now=available_now, **options)
+    return live.read_results(spark, work).select(*CANDLE_COLUMNS) if available_now else [query]
 
 
 def oi_analysis_stream(
-    spark: SparkSession,
-    oi_source: str,
-    tick_source: str,
-    symbol_source: str,
-    work: str,
-    widths=config.OI_WIDTHS,
-    zone: str = config.DEFAULT_ZONE,
-    compat: bool = False,
-    grace_seconds: int = config.GRACE_SECONDS,
-    available_now: bool = True,
-    sink_format: str = "parquet",
-    sink_options: dict | None = None,
+    spark: SparkSession, oi_source: str | DataFrame, tick_source: str | DataFrame, symbol_source: str | DataFrame, work: str,
+    available_now: bool = True, **options,
 ) -> DataFrame | list:
-    """Run the open-interest job as a stream; returns and publishes results as
-    :func:`price_candles_stream` does."""
-    widths = validate_widths(widths, zone)
-    p = _paths(work)
-    queries = _land_all(spark, p, available_now, symbols=symbol_source, ticks=tick_source, oi=oi_source)
-    make_folder(spark, p["priced"])
-    queries.append(priced_snapshot_stream(spark, p, available_now))
-
-    priced = spark.readStream.schema(PRICED_SCHEMA).parquet(p["priced"])
-    bars = _window_stream(priced, widths, zone, _oi_aggs(), grace_seconds)
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        rows = classified(batch, zone, compat)
-        enriched = with_contracts(rows, _current_contracts(spark, p["symbols"]), compat=compat)
-        _write_batch(enriched.select(*OI_COLUMNS), p["oi_results"], batch_id)
-        _publish_batch(spark.read.parquet(f"{p['oi_results']}/batch_id={batch_id}"), OI_COLUMNS, p["oi_messages"], batch_id, sink_format, sink_options)
-
-    w = bars.writeStream.outputMode("append").foreachBatch(emit).option("checkpointLocation", p["oi_results_ck"])
-    queries.append(_started(w, available_now))
-    return read_batches(spark, p["oi_results"]) if available_now else queries
+    """The open-interest job as a stream; ``options`` as in ``live_open_interest``."""
+    feeds = together(spark, symbols=symbol_source, ticks=tick_source, oi=oi_source)
+    query = live.live_open_interest(feeds, work, available_now=available_now, **options)
+    return live.read_results(spark, work).select(*OI_COLUMNS) if available_now else [query]
 
 
-def latest_ticks_stream(spark: SparkSession, tick_source: str, work: str, available_now: bool = True) -> DataFrame:
-    """Keep the latest tick per token as a keyed table, rewritten from the
-    keyed aggregation state after every micro-batch (no token is removed)."""
-    p = _paths(work)
-    queries = _land_all(spark, p, available_now, ticks=tick_source)
-    ticks = _read_table_stream(spark, p["ticks"], decoded_schema(spark, "ticks"))
-    latest = ticks.select(
-        F.col("instrument_token").alias("token"), "ts", record_order().alias("ord"), "last_price", "volume_traded"
-    ).groupBy("token").agg(
-        F.max_by("ts", "ord").alias("ts"), F.max_by("last_price", "ord").alias("last_price"),
-        F.max_by("volume_traded", "ord").alias("volume_traded"),
-    )
+def priced_snapshots_stream(spark: SparkSession, oi_source: str | DataFrame, tick_source: str | DataFrame, work: str) -> DataFrame:
+    """Snapshots priced as they arrive, each as first delivered."""
+    live.live_prices(together(spark, ticks=tick_source, oi=oi_source), work, available_now=True)
+    return live.first_prices(live.read_results(spark, work, "priced"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, p["latest_ticks"], batch_id)
 
-    w = latest.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", p["latest_ticks_ck"])
-    queries.append(_started(w, available_now))
+def latest_ticks_stream(spark: SparkSession, tick_source: str | DataFrame, work: str, available_now: bool = True) -> DataFrame | list:
+    """Keeps the latest tick of every token as a table that each micro-batch
+    brings up to date."""
+    query = live.live_latest_ticks(together(spark, ticks=tick_source), work, available_now)
     if not available_now:
-        return queries
-    versions = spark.read.option("basePath", p["latest_ticks"]).parquet(os.path.join(p["latest_ticks"], "batch_id=*"))
-    newest = versions.agg(F.max("batch_id")).collect()[0][0]
-    return versions.where(F.col("batch_id") == newest).drop("batch_id")
-
-
-def symbol_log_stream(spark: SparkSession, symbol_source: str, work: str, available_now: bool = True) -> DataFrame:
-    """Append decoded contracts to the log as they arrive; the lookup is the
-    latest record per token over the log, as every emitting job rereads it."""
-    p = _paths(work)
-    land_feed_stream(spark, symbol_source, "symbols", p["symbols"], p["symbols_quarantine"], p["symbols_ck"], available_now)
-    return _current_contracts(spark, p["symbols"]).select(
-        "instrument_token", "exchange", "exchange_token", "expiry", "instrument_type", "name", "segment", "strike", "ts"
-    )
-
-
-def landed_stream_table(spark: SparkSession, source: str, feed: str, work: str) -> DataFrame:
-    """Land one feed by stream until drained; returns the landed records."""
-    p = _paths(work)
-    land_feed_stream(spark, source, feed, p[feed], p[f"{feed}_quarantine"], p[f"{feed}_ck"])
-    return read_batches(spark, p[feed])
+        return [query]
+    return live.read_newest(spark, work, "latest_ticks").select("token", "ts", F.col("price").alias("last_price"), F.col("volume").alias("volume_traded"))

@@ -1,7 +1,7 @@
 """Services that follow one stream of all feeds and publish each window once.
 
 The stream carries the messages of every feed, told apart by topic, as a broker
-subscription to several topics does.  A ``batch`` column numbers the batches
+subscription to several topics does, or by a column ``feed``.  A ``batch`` column numbers the batches
 they came in; without one each micro-batch counts as a batch.  A micro-batch may
 hold several whole batches, and results do not depend on how many.
 
@@ -26,13 +26,14 @@ from marketbars.operators import bars as B
 from marketbars.operators.enrich import with_contracts
 from marketbars.operators.latest import tick_points
 from marketbars.plans import deliveries as PD
-from marketbars.plans.candles import CANDLE_COLUMNS, labelled_candles
+from marketbars.plans.candles import CANDLE_COLUMNS, candle_rows
 from marketbars.plans.open_interest import OI_COLUMNS, classified, snapshot_points
 from marketbars.plans.tables import path_exists, publish, to_messages
 from marketbars.session import checkpoint_root
 from marketbars.sources import decode as D
 
-PARSERS = {config.TICK_TOPIC: D.parse_ticks, config.OI_TOPIC: D.parse_snapshots, config.SYMBOL_TOPIC: D.parse_contracts}
+PARSERS = {"ticks": D.parse_ticks, "oi": D.parse_snapshots, "symbols": D.parse_contracts}
+TOPICS = {config.TICK_TOPIC: "ticks", config.OI_TOPIC: "oi", config.SYMBOL_TOPIC: "symbols"}
 
 
 class Versions:
@@ -56,8 +57,8 @@ class Versions:
         return fresh if last is None else fresh.unionByName(last)
 
 
-def of(messages: DataFrame, topic: str) -> DataFrame:
-    return messages.where(F.col("topic") == topic)
+def of(messages: DataFrame, feed: str) -> DataFrame:
+    return messages.where(F.col("feed") == feed)
 
 
 def close_windows(tables: Versions, points: DataFrame, widths, zone: str, spec: B.BarSpec, grace_seconds: int) -> DataFrame:
@@ -74,25 +75,37 @@ def close_windows(tables: Versions, points: DataFrame, widths, zone: str, spec:
 
 def current_contracts(tables: Versions, messages: DataFrame) -> DataFrame:
     """Contract details by batch; the next micro-batch starts from the newest."""
-    known = PD.contract_records(of(messages, config.SYMBOL_TOPIC))
+    known = PD.contract_records(of(messages, "symbols"))
     last = tables.last("contracts")
     if last is not None:
         known = known.unionByName(last.where("until is null").withColumnRenamed("since", "batch").drop("until"))
     return tables.put("contracts", PD.contract_versions(known))
 
 
-def price_snapshots(tables: Versions, messages: DataFrame) -> DataFrame:
-    """Snapshots with the price known on delivery; keeps each token's latest
-    tick, however old."""
-    ticks = tables.put("ticks", tick_points(D.decode_ticks(of(messages, config.TICK_TOPIC)), "batch"))
-    held = tables.last("latest_ticks")
-    snapshots = snapshot_points(D.decode_snapshots(of(messages, config.OI_TOPIC)), "batch")
-    priced = tables.put("priced", PD.price_on_delivery(snapshots, ticks, held))
-    newest = PD.latest_by_batch(ticks.withColumn("batch", F.lit(0))).drop("batch")
+def keep_latest_ticks(tables: Versions, ticks: DataFrame) -> DataFrame | None:
+    """Brings the latest tick per token up to date, however old it is; returns
+    what it was before."""
+    held, known = tables.last("latest_ticks"), ticks.select("token", "price", "volume", "ord", "ts")
     if held is not None:
-        newest = PD.latest_by_batch(newest.unionByName(held).withColumn("batch", F.lit(0))).drop("batch")
-    tables.put("latest_ticks", newest)
-    return priced
+        known = known.unionByName(held)
+    tables.put("latest_ticks", PD.latest_by_batch(known.withColumn("batch", F.lit(0))).drop("batch"))
+    return held
+
+
+def price_snapshots(tables: Versions, messages: DataFrame) -> DataFrame:
+    """Snapshots with the price known on delivery."""
+    ticks = tables.put("ticks", tick_points(D.decode_ticks(of(messages, "ticks")), "batch"))
+    held = keep_latest_ticks(tables, ticks)
+    snapshots = snapshot_points(D.decode_snapshots(of(messages, "oi")), "batch")
+    return tables.put("priced", PD.price_on_delivery(snapshots, ticks, held))
+
+
+def started(writer, available_now: bool, every: str = "2 seconds"):
+    """Starts a query and, if it is to drain its source, waits for its end."""
+    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)).start()
+    if available_now:
+        query.awaitTermination()
+    return query
 
 
 def follow(messages: DataFrame, work: str, step: Callable[[Versions, DataFrame], None], available_now: bool, every: str):
@@ -105,16 +118,14 @@ def follow(messages: DataFrame, work: str, step: Callable[[Versions, DataFrame],
         tables = Versions(arrived.sparkSession, work, epoch)
         if "batch" not in arrived.columns:
             arrived = arrived.withColumn("batch", F.lit(epoch).cast("long"))
+        if "feed" not in arrived.columns:
+            arrived = arrived.withColumn("feed", F.coalesce(*[F.when(F.col("topic") == topic, feed) for topic, feed in TOPICS.items()]))
         arrived = arrived.checkpoint()
         rejects = [D.rejected(parse(of(arrived, topic))) for topic, parse in PARSERS.items()]
         tables.put("quarantine", reduce(DataFrame.unionByName, rejects))
         step(tables, arrived)
 
-    writer = messages.writeStream.foreachBatch(take).option("checkpointLocation", f"{work}/progress")
-    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)).start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return started(messages.writeStream.foreachBatch(take).option("checkpointLocation", f"{work}/progress"), available_now, every)
 
 
 def published(tables: Versions, rows: DataFrame, columns: list[str], sink_format: str, sink_options: dict | None) -> None:
@@ -127,9 +138,21 @@ def read_results(spark: SparkSession, work: str, name: str = "results") -> DataF
     return spark.read.option("basePath", f"{work}/{name}").parquet(f"{work}/{name}/epoch=*").drop("epoch")
 
 
+def read_newest(spark: SparkSession, work: str, name: str) -> DataFrame:
+    """The last version of a table that a service keeps up to date."""
+    versions = spark.read.option("basePath", f"{work}/{name}").parquet(f"{work}/{name}/epoch=*")
+    return versions.where(F.col("epoch") == versions.agg(F.max("epoch")).first()[0]).drop("epoch")
+
+
+def first_prices(priced: DataFrame) -> DataFrame:
+    """Each snapshot once, with the price of its first delivery."""
+    values = ["ts", "token", "oi", "price", "volume", "matched"]
+    return priced.groupBy("partition", "offset", "pos").agg(F.min("batch").alias("batch"), *[F.min_by(c, "batch").alias(c) for c in values])
+
+
 def live_candles(
     messages: DataFrame, work: str, widths=config.CANDLE_WIDTHS, zone: str = config.DEFAULT_ZONE, grace_seconds: int = config.GRACE_SECONDS,
-    available_now: bool = False, every: str = "2 seconds", sink_format: str = "parquet", sink_options: dict | None = None,
+    available_now: bool = False, every: str = "2 seconds", sink_format: str = "parquet", sink_options: dict | None = None, compat: bool = False,
 ):
     """Candle service over a stream of tick and contract messages.
 
@@ -139,17 +162,17 @@ def live_candles(
     widths = validate_widths(widths, zone)
 
     def step(tables: Versions, arrived: DataFrame) -> None:
-        points = tick_points(D.decode_ticks(of(arrived, config.TICK_TOPIC)), "batch")
+        points = tick_points(D.decode_ticks(of(arrived, "ticks")), "batch")
         closed = close_windows(tables, points, widths, zone, B.CANDLE, grace_seconds)
-        rows = labelled_candles(closed, zone, F.col("minutes").cast("string"), "batch")
-        published(tables, with_contracts(rows, current_contracts(tables, arrived)), CANDLE_COLUMNS, sink_format, sink_options)
+        rows = with_contracts(candle_rows(closed, zone, compat, "batch"), current_contracts(tables, arrived), compat)
+        published(tables, rows, CANDLE_COLUMNS, sink_format, sink_options)
 
     return follow(messages, work, step, available_now, every)
 
 
 def live_open_interest(
     messages: DataFrame, work: str, widths=config.OI_WIDTHS, zone: str = config.DEFAULT_ZONE, grace_seconds: int = config.GRACE_SECONDS,
-    available_now: bool = False, every: str = "2 seconds", sink_format: str = "parquet", sink_options: dict | None = None,
+    available_now: bool = False, every: str = "2 seconds", sink_format: str = "parquet", sink_options: dict | None = None, compat: bool = False,
 ):
     """Open-interest service over a stream of all three feeds; runs, returns
     and publishes as :func:`live_candles` does.  Only snapshots close windows."""
@@ -157,7 +180,7 @@ def live_open_interest(
 
     def step(tables: Versions, arrived: DataFrame) -> None:
         closed = close_windows(tables, price_snapshots(tables, arrived), widths, zone, B.FIRST_LAST_OI, grace_seconds)
-        rows = with_contracts(classified(closed, zone, False, "batch"), current_contracts(tables, arrived))
+        rows = with_contracts(classified(closed, zone, compat, "batch"), current_contracts(tables, arrived), compat)
         published(tables, rows, OI_COLUMNS, sink_format, sink_options)
 
     return follow(messages, work, step, available_now, every)
@@ -166,3 +189,9 @@ def live_open_interest(
 def live_prices(messages: DataFrame, work: str, available_now: bool = False, every: str = "2 seconds"):
     """Prices each snapshot as it arrives, into the table ``priced``."""
     return follow(messages, work, lambda tables, arrived: price_snapshots(tables, arrived), available_now, every)
+
+
+def live_latest_ticks(messages: DataFrame, work: str, available_now: bool = False, every: str = "2 seconds"):
+    """Keeps the latest tick of every token in the table ``latest_ticks``."""
+    points = lambda arrived: tick_points(D.decode_ticks(of(arrived, "ticks")), "batch")
+    return follow(messages, work, lambda tables, arrived: keep_latest_ticks(tables, points(arrived)), available_now, every)

@@ -11,6 +11,7 @@ from conftest import envelope
 from marketbars.plans import tables as PT
 from marketbars.sources import decode as D
 from marketbars.streaming import jobs as SJ
+from marketbars.streaming.live import read_results
 
 MINUTE = 60_000
 
@@ -60,7 +61,7 @@ def test_late_tick_does_not_replace_a_newer_one(spark, tmp_path):
         envelope(spark, snaps_now).write.mode("append").parquet(oi)
         envelope(spark, []).write.mode("append").parquet(str(tmp_path / "s"))
         SJ.oi_analysis_stream(spark, oi, ticks, str(tmp_path / "s"), str(tmp_path / "work"), widths=(5,))
-    priced = spark.read.schema(SJ.PRICED_SCHEMA).parquet(str(tmp_path / "work" / "priced")).collect()
+    priced = read_results(spark, str(tmp_path / "work"), "priced").collect()
     assert {r.offset: r.price for r in priced} == {1: 50.0, 2: 50.0, 3: 50.0, 4: 60.0}
 
 
@@ -74,8 +75,8 @@ def test_candle_stream_runs_on_and_publishes(spark, tmp_path):
         rows, until = [], time.time() + 90
         while not rows and time.time() < until and all(q.isActive for q in queries):
             time.sleep(1)
-            if PT.path_exists(spark, f"{work}/candle_messages"):
-                rows = spark.read.parquet(f"{work}/candle_messages").collect()
+            if PT.path_exists(spark, f"{work}/messages/epoch=1/_SUCCESS"):
+                rows = read_results(spark, work, "messages").collect()
         assert all(q.isActive for q in queries)
     finally:
         for q in queries:
@@ -93,3 +94,20 @@ def test_candle_stream_resumes_an_open_window(spark, tmp_path):
     run()
     envelope(spark, [tick(2, 30_000, 8.0), tick(3, 3 * MINUTE, 1.0)]).write.mode("append").parquet(ticks)
     assert [(r.open, r.close) for r in run().collect()] == [(5.0, 8.0)]
+
+
+def test_landing_stream_takes_copies_once(spark, tmp_path):
+    source, work = str(tmp_path / "t"), str(tmp_path / "work")
+    for rows in ([tick(1, 0, 5.0), tick(1, 0, 5.0), (0, 9, 0, "{cut")], [tick(1, 0, 5.0), tick(2, 1000, 7.0), (0, 9, 0, "{cut")]):
+        envelope(spark, rows).write.mode("append").parquet(source)
+        landed = SJ.landed_stream_table(spark, source, "ticks", work)
+    assert sorted((r.offset, r.last_price) for r in landed.collect()) == [(1, 5.0), (2, 7.0)]
+    assert spark.read.parquet(f"{work}/ticks_quarantine").count() == 1
+
+
+def test_latest_ticks_stream_keeps_the_newest(spark, tmp_path):
+    source, work = str(tmp_path / "t"), str(tmp_path / "work")
+    for rows in ([tick(1, 2000, 5.0), tick(2, 0, 1.0, 8)], [tick(3, 1000, 7.0), tick(4, 3000, 2.0, 8)]):
+        envelope(spark, rows).write.mode("append").parquet(source)
+        latest = SJ.latest_ticks_stream(spark, source, work)
+    assert {r.token: r.last_price for r in latest.collect()} == {7: 5.0, 8: 2.0}
