@@ -28,7 +28,7 @@ from marketbars.operators.latest import tick_points
 from marketbars.plans import deliveries as PD
 from marketbars.plans.candles import CANDLE_COLUMNS, candle_rows
 from marketbars.plans.open_interest import OI_COLUMNS, classified, snapshot_points
-from marketbars.plans.tables import path_exists, publish, to_messages
+from marketbars.plans.tables import publish, to_messages
 from marketbars.session import checkpoint_root
 from marketbars.sources import decode as D
 
