@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from conftest import at, envelope
-from marketbars.plans import contracts, feed_quality
+from marketbars.plans import contracts, feed_quality, open_interest
 
 
 def contract(offset: int, ms: int, *records: tuple) -> tuple:
@@ -65,3 +65,25 @@ def test_messages_older_than_one_before_them(spark):
     s = envelope(spark, [(0, 2, 10, "not JSON"), (0, 1, 20, None)], "symbols")
     found = feed_quality.out_of_order_messages(t, o, s).select("topic", "partition", "offset", "ts", "behind_ms")
     assert rows(found) == {("ticks", 0, 2, naive(4000), 1000), ("ticks", 0, 4, naive(1), 4999), ("symbols", 0, 2, naive(10), 10)}
+
+
+def test_health_of_each_partition(spark):
+    late = ticks(0, 2, 4000, 1, 2)
+    t = envelope(spark, [ticks(0, 1, 5000, 1), late, late, (0, 3, 6000, "not JSON"), (1, 7, 100, {})], "ticks")
+    o = envelope(spark, [snapshots(0, 5, 0, 1, 2, 3)], "oi")
+    s = envelope(spark, [contract(1, 0, ("1", "a"), ("2", "b"))], "symbols")
+    assert rows(feed_quality.feed_health_by_partition(t, o, s)) == {
+        ("ticks", 0, 4, 3, 1, 1, 3, 1, naive(4000), naive(6000)),
+        ("ticks", 1, 1, 1, 0, 0, 0, 0, naive(100), naive(100)),
+        ("oi", 0, 1, 1, 0, 0, 3, 0, naive(0), naive(0)),
+        ("symbols", 0, 1, 1, 0, 0, 2, 0, naive(0), naive(0)),
+    }
+
+
+def test_totals_of_open_interest_results(spark):
+    results = spark.createDataFrame(
+        [("N", "CE", "5", "09:00", 4, "up"), ("N", "CE", "5", "09:00", -1, "down"), ("N", "PE", "5", "09:00", 2, "up"), (None, "CE", "5", "09:00", 7, "up")],
+        "name string, instrumentType string, windowInterval string, windowStart string, oiChange long, oiInterpretation string",
+    )
+    assert rows(open_interest.oi_change_by_underlying(results)) == {("N", "CE", "5", "09:00", 3, 2), ("N", "PE", "5", "09:00", 2, 1), (None, "CE", "5", "09:00", 7, 1)}
+    assert rows(open_interest.oi_label_counts(results)) == {("5", "up", 3), ("5", "down", 1)}
