@@ -97,11 +97,12 @@ def duplicate_map_keys(*object_feeds: DataFrame) -> DataFrame:
     are exploded, so the common case costs one key listing per message."""
     parts = []
     for f in object_feeds:
-        keys = F.json_object_keys(F.col("value").cast("string"))
-        m = f.select(*MESSAGE_ID, keys.alias("keys")).where(
+        text = F.col("value").cast("string")
+        m = f.select(*MESSAGE_ID, text.alias("text"), F.json_object_keys(text).alias("keys")).where(
             F.col("keys").isNotNull() & (F.size("keys") != F.size(F.array_distinct("keys")))
         )
-        parts.append(m)
+        # The key listing is lenient: it takes single quotes and text after the object.
+        parts.append(m.where(F.is_valid_utf8("text") & ~D.not_json(F.col("text"), F.lit(None))).drop("text"))
     m = _union(parts).dropDuplicates(MESSAGE_ID)
     k = m.select(*MESSAGE_ID, F.explode("keys").alias("map_key"))
     counted = k.groupBy(*MESSAGE_ID, "map_key").agg(F.count(F.lit(1)).cast("int").alias("occurrences"))

@@ -195,7 +195,7 @@ def _dedupe_entries(m: Column) -> Column:
     return F.when(F.size(keys) == F.size(distinct), entries).otherwise(resolved)
 
 
-def _not_json(text: Column, entries: Column) -> Column:
+def not_json(text: Column, entries: Column) -> Column:
     """True unless ``text`` is exactly one well-formed JSON value.
 
     The length shows text after the value; quotes and numbers that the strict
@@ -242,7 +242,7 @@ def _object_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
     reason = (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(~F.is_valid_utf8(value), F.lit(INVALID_JSON))
-        .when(_not_json(text, F.col("entries")), F.lit(INVALID_JSON))
+        .when(not_json(text, F.col("entries")), F.lit(INVALID_JSON))
         .when(F.col("entries").isNull(), F.lit(WRONG_SHAPE))
         .when(F.exists("entries", lambda e: e["value"].isNull()), F.lit(WRONG_SHAPE))
         .when(text.rlike(layout.mistyped_object), F.lit(BAD_FIELD))
@@ -268,7 +268,7 @@ def _array_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
     reason = (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(~F.is_valid_utf8(value), F.lit(INVALID_JSON))
-        .when(_not_json(text, F.col("entries")), F.lit(INVALID_JSON))
+        .when(not_json(text, F.col("entries")), F.lit(INVALID_JSON))
         .when(F.col("entries").isNull(), F.lit(WRONG_SHAPE))
         .when(F.exists("entries", lambda e: e.isNull()), F.lit(WRONG_SHAPE))
         .when(~F.forall("entries", lambda e: _record_ok(e, layout)), F.lit(BAD_FIELD))

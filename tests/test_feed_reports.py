@@ -87,3 +87,9 @@ def test_totals_of_open_interest_results(spark):
     )
     assert rows(open_interest.oi_change_by_underlying(results)) == {("N", "CE", "5", "09:00", 3, 2), ("N", "PE", "5", "09:00", 2, 1), (None, "CE", "5", "09:00", 7, 1)}
     assert rows(open_interest.oi_label_counts(results)) == {("5", "up", 3), ("5", "down", 1)}
+
+
+def test_repeated_keys_of_whole_json_objects(spark):
+    texts = ['{"a": {}, "b": {}, "a": {}, "A": {}}', '{"a": 1, "a": 2} more', "{'a': 1, 'a': 2}", '{"a": 1, "a": 2', '["a", "a"]', '{"a": {"b": 1, "b": 2}}', '{"a": 1, "a": NaN}']
+    feed = envelope(spark, [(0, i, 0, text) for i, text in enumerate(texts)] * 2)
+    assert rows(feed_quality.duplicate_map_keys(feed).select("offset", "map_key", "occurrences")) == {(0, "a", 2)}
