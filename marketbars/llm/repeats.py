@@ -1,9 +1,9 @@
 """Passages that repeat across documents, by a sparse suffix array.
 
 Of all word suffixes of the corpus only those at content-selected minimisers
-are kept.  They are sorted as a whole; equal passages put their suffixes next
-to each other, so each is compared with its neighbours, and the match is then
-extended to the left and to the right.
+are kept, and with each the hashes of the passages that selected it.  Equal
+passages select equal suffixes, which the sort puts next to each other, so
+passages are compared among neighbours only.
 """
 
 from __future__ import annotations
@@ -13,13 +13,14 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketbars.llm.common import cut, quoted, table
 
-CORE = 32  # words that neighbours must share from the minimiser on
-SUFFIX = "core long, ahead binary, behind binary, doc long, start int, room int"
+CORE = 32  # words by which suffixes are selected and sorted
+SUFFIX = "core long, passages binary, doc long, start int"
 
 
 def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -45,109 +46,91 @@ def core_hashes(ids: np.ndarray) -> np.ndarray:
 
 
 def suffixes(text: bytes | None, least: int) -> tuple[np.ndarray, ...] | None:
-    """Kept suffixes of a whole text: core hash, a byte for each word after the
-    core and before it, first word, and words left after the core.
+    """Kept suffixes of a whole text: hash of the core, first passage and number
+    of passages; and the hash of every passage of ``least`` words.
 
-    Among any ``least - CORE + 1`` neighbouring suffixes the one with the least
-    hash is kept, so a passage of ``least`` words always holds a kept one."""
+    A passage selects the least core hash in it, whatever stands around the
+    passage.  Neighbouring passages mostly select the same one."""
     words = text.lower().split() if text else []
     if len(words) < least:
         return None
-    ids = np.array(list(map(crc32, words)), np.uint64)
-    h, reach = core_hashes(ids), least - CORE
+    h, reach = core_hashes(np.fromiter(map(crc32, words), np.uint64, len(words))), least - CORE
     lowest = sliding(h, reach + 1, np.minimum)
-    edge = np.zeros(reach, np.uint64)
-    at = np.flatnonzero(h == sliding(np.concatenate([edge, lowest, edge]), reach + 1, np.maximum))
-    # One word over and over gives equal neighbours; a few of them will do.
-    fresh = np.append(True, (np.diff(at) != 1) | (np.diff(h[at].view(np.int64)) != 0))
-    run = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
-    at = at[(np.arange(len(at)) - run) % (reach + 1) == 0]
-    marks = np.concatenate([np.zeros(reach, np.uint8), (ids >> np.uint64(11)).astype(np.uint8), np.zeros(reach, np.uint8)])
-    span = np.arange(reach)
-    ahead = marks[at[:, None] + reach + CORE + span]
-    behind = marks[at[:, None] + reach - 1 - span]
-    return h[at].view(np.int64), ahead, behind, at.astype(np.int32), (len(words) - CORE - at).astype(np.int32)
-
-
-def blobs(rows: np.ndarray) -> pa.Array:
-    """A binary value per row of bytes."""
-    n, width = rows.shape
-    return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(np.arange(0, (n + 1) * width, width, dtype=np.int32)), pa.py_buffer(np.ascontiguousarray(rows))])
-
-
-def keep_suffixes(least: int):
+    whole = h[: len(lowest)]
+    for step in [*range(CORE, reach, CORE), reach]:  # cores that together cover the passage
+        whole = whole * np.uint64(0x9E3779B97F4A7C15) + h[step : step + len(lowest)]
+        whole ^= whole >> np.uint64(32)
+    at = np.arange(len(lowest))
+    fresh = np.append(True, lowest[1:] != lowest[:-1])
+    # One word over and over selects the same core for long; that is cut too.
+    start = np.flatnonzero((at - np.maximum.accumulate(np.where(fresh, at, 0))) % (reach + 1) == 0)
+    return lowest[start].view(np.int64), start.astype(np.int32), np.diff(np.append(start, len(lowest))), whole
+
+
+def keep_suffixes(least: int, passages_at_once: int = 1 << 20):
+    def packed(found: list[tuple]) -> pa.RecordBatch:
+        core, start, count, whole = (np.concatenate(x) for x in zip(*(s for _, s in found)))
+        docs = np.repeat([d for d, _ in found], [len(s[0]) for _, s in found])
+        ends = np.append(0, np.cumsum(8 * count)).astype(np.int32)
+        passages = pa.Array.from_buffers(pa.binary(), len(core), [None, pa.py_buffer(ends), pa.py_buffer(whole)])
+        return pa.RecordBatch.from_arrays([pa.array(core), passages, pa.array(docs), pa.array(start)], names=["core", "passages", "doc", "start"])
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
-            found = [(doc, s) for doc, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if (s := suffixes(t, least))]
+            found, held = [], 0
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if s := suffixes(text.as_py(), least):
+                    found.append((doc, s))
+                    held += len(s[-1])
+                if held >= passages_at_once:
+                    yield packed(found)
+                    found, held = [], 0
             if found:
-                core, ahead, behind, start, room = (np.concatenate(x) for x in zip(*(s for _, s in found)))
-                docs = np.repeat([d for d, _ in found], [len(s[0]) for _, s in found])
-                yield pa.RecordBatch.from_arrays([pa.array(core), blobs(ahead), blobs(behind), pa.array(docs), pa.array(start), pa.array(room)], names=["core", "ahead", "behind", "doc", "start", "room"])
+                yield packed(found)
 
     return run
 
 
-def compare_neighbours(least: int, edges: bool):
-    """Reads suffixes in sorted order and returns the passages they share with
-    the nearest suffix of another document on either side.
-
-    With ``edges``, the first and last document's suffixes of a partition are
-    returned too, for their neighbours lie in other partitions."""
-    reach = least - CORE
-
-    def matched(core, ahead, behind, start, room, a, b):
-        """Words matched before and after the cores of rows a and b; -1 before where the cores differ."""
-        same = lambda x: np.logical_and.accumulate(x[a] == x[b], axis=1).sum(axis=1)
-        left = np.minimum(same(behind), np.minimum(start[a], start[b]))
-        right = np.minimum(same(ahead), np.minimum(room[a], room[b]))
-        good = (core[a] == core[b]) & (left + right >= reach)
-        return left, right, good
-
-    def work(rows: pa.Table, context: int, upto: int) -> pa.RecordBatch | None:
-        """Matches of rows context..upto."""
-        core, doc, start, room = (rows[c].to_numpy() for c in ("core", "doc", "start", "room"))
-        ahead, behind = (np.frombuffer(b"".join(rows[c].to_pylist()), np.uint8).reshape(len(core), reach) for c in ("ahead", "behind"))
-        opens = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
-        run = np.searchsorted(opens, np.arange(len(doc)), "right") - 1
-        found = []
-        for other in (opens[run] - 1, np.append(opens, len(doc))[run + 1]):
-            a = np.flatnonzero((other >= 0) & (other < len(doc)))
-            a = a[(a >= context) & (a < upto)]
-            left, right, good = matched(core, ahead, behind, start, room, a, other[a])
-            a, left, right = a[good], left[good], right[good]
-            found.append((doc[a], start[a] - left, start[a] + CORE + right))
-        docs, first, last = (np.concatenate(x) for x in zip(*found))
-        return result(docs, first, last)
-
-    def result(docs, first, last, edge: pa.Table | None = None) -> pa.RecordBatch:
-        n = len(docs)
-        spare = [pa.nulls(n, t) for t in (pa.int64(), pa.binary(), pa.binary(), pa.int32())] if edge is None else [edge[c].combine_chunks() if isinstance(edge[c], pa.ChunkedArray) else edge[c] for c in ("core", "ahead", "behind", "room")]
-        return pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(first, pa.int32()), pa.array(last, pa.int32()), *[s.combine_chunks() if isinstance(s, pa.ChunkedArray) else s for s in spare]], names=["doc", "start", "end", "core", "ahead", "behind", "room"])
-
-    def edge_rows(rows: pa.Table) -> pa.RecordBatch:
-        return result(rows["doc"].to_numpy(), rows["start"].to_numpy(), np.full(len(rows), -1), rows)
+def compare_neighbours(least: int):
+    """Reads suffixes in sorted order and returns the passages that several
+    documents of a batch hold, neighbouring ones as one.
+
+    The first and last core of a batch may go on in others.  Their passages are
+    returned too, without an end and with their hash: all that one document
+    holds alone, and two of those that several hold."""
+
+    def shared(batch: pa.RecordBatch) -> pa.RecordBatch:
+        core = batch["core"].to_numpy()
+        edges, same = (core[0], core[-1]), core[1:] == core[:-1]
+        rows = batch.filter(pa.array(np.append(same, True) | np.append(True, same)))
+        count = pc.binary_length(rows["passages"]).to_numpy() // 8
+        row = np.repeat(np.arange(len(count)), count)
+        start = rows["start"].to_numpy()[row] + (np.arange(len(row)) - (np.cumsum(count) - count)[row]).astype(np.int32)
+        core, doc, whole = rows["core"].to_numpy()[row], rows["doc"].to_numpy()[row], np.frombuffer(b"".join(rows["passages"].to_pylist()), np.int64)
+        order = np.lexsort((doc, whole, core))
+        c, w, d = core[order], whole[order], doc[order]
+        opens = np.append(True, (c[1:] != c[:-1]) | (w[1:] != w[:-1]))
+        closes = np.append(opens[1:], True)
+        several = (d[opens] != d[closes])[np.cumsum(opens) - 1]
+        left = order[np.isin(c, edges) & (~several | opens | closes)]
+        hit = np.zeros(len(row), bool)
+        hit[order] = several
+        joined = hit[1:] & hit[:-1] & (row[1:] == row[:-1])
+        first, last = hit & ~np.append(False, joined), hit & ~np.append(joined, False)
+        found, none = int(first.sum()), len(left)
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.append(doc[first], doc[left])),
+                pa.array(np.append(start[first], start[left])),
+                pa.array(np.append(start[last] + np.int32(least), np.zeros(none, np.int32)), mask=np.arange(found + none) >= found),
+                pa.array(np.append(np.zeros(found, np.int64), core[left])),
+                pa.array(np.append(np.zeros(found, np.int64), whole[left])),
+            ],
+            names=["doc", "start", "end", "core", "passage"],
+        )
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        held, context, begun = None, 0, False
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            fresh = pa.Table.from_batches([batch])
-            held = pa.concat_tables([held, fresh]).combine_chunks() if held else fresh
-            doc = held["doc"].to_numpy()
-            opens = np.flatnonzero(doc[1:] != doc[:-1]) + 1
-            if not len(opens):
-                continue
-            if edges and not begun:
-                yield edge_rows(held.slice(0, int(opens[0])))
-            begun = True
-            # The last document's suffixes wait for their next neighbour.
-            yield work(held, context, int(opens[-1]))
-            held, context = held.slice(int(opens[-1]) - 1), 1
-        if held:
-            yield work(held, context, len(held))
-            if edges:
-                yield edge_rows(held.slice(context))
+        return (shared(batch) for batch in batches if batch.num_rows)
 
     return run
 
@@ -157,22 +140,20 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
     least ``least`` words that another document holds too.
 
     Words are cut at ASCII white space, A-Z count as a-z; overlapping passages
-    of a document are merged.  Passages of 68 words (``2 * least - CORE``) or
-    more are always found; a shorter one could hide only where longer repeats
-    of other documents part its suffixes in the sort.  Words beyond the 32 of
-    the core are compared by a byte of their hash.  Keys are whole numbers;
-    rows with a null key take no part, nor do null or shorter texts, and rows
-    of equal key are one document."""
+    of a document are merged.  Keys are whole numbers; rows with a null key take
+    no part, nor do null or shorter texts, and rows of equal key are one
+    document."""
     if least <= CORE:
         raise ValueError(f"passages must be longer than {CORE} words")
     source = docs.where(quoted(key).isNotNull()).select(quoted(key).cast("long"), quoted(text).cast("binary"))
-    order = ["core", "ahead", "behind", "doc", "start"]
+    order = ["core", "passages", "doc", "start"]
     ranked = source.mapInArrow(keep_suffixes(least), SUFFIX).repartitionByRange(*order).sortWithinPartitions(*order)
-    schema = "doc long, start int, end int, core long, ahead binary, behind binary, room int"
-    found = cut(ranked.mapInArrow(compare_neighbours(least, True), schema))
-    # A few suffixes from either end of each partition meet their neighbours here.
-    ends = found.where("end < 0").select("core", "ahead", "behind", "doc", "start", "room").distinct().coalesce(1).sortWithinPartitions(*order)
-    spans = found.where("end >= 0").unionAll(ends.mapInArrow(compare_neighbours(least, False), schema)).select("doc", "start", "end")
+    found = cut(ranked.mapInArrow(compare_neighbours(least), "doc long, start int, end int, core long, passage long"))
+    # Passages at the edges of batches meet their equals of other batches here.
+    edges = found.where("end is null")
+    several = edges.groupBy("core", "passage").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
+    met = edges.join(several, ["core", "passage"], "left_semi").select("doc", "start", (F.col("start") + least).alias("end"))
+    spans = found.where("end is not null").select("doc", "start", "end").unionAll(met)
     by_start = Window.partitionBy("doc").orderBy("start", "end")
     before = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     runs = spans.withColumn("new", F.when(F.col("start") <= before, 0).otherwise(1)).withColumn("run", F.sum("new").over(by_start))
