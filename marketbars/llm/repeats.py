@@ -9,11 +9,11 @@ passages are compared among neighbours only.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,7 +54,7 @@ def suffixes(text: bytes | None, least: int) -> tuple[np.ndarray, ...] | None:
     words = text.lower().split() if text else []
     if len(words) < least:
         return None
-    h, reach = core_hashes(np.fromiter(map(crc32, words), np.uint64, len(words))), least - CORE
+    h, reach = core_hashes(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))), least - CORE
     lowest = sliding(h, reach + 1, np.minimum)
     whole = h[: len(lowest)]
     for step in [*range(CORE, reach, CORE), reach]:  # cores that together cover the passage
