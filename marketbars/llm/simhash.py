@@ -2,7 +2,8 @@
 
 Fingerprints within four bits of each other agree in at least two of six
 blocks of bits, whatever the four bits are.  So each pair of blocks and its
-value names a shard, and linked fingerprints meet in one of them.  A BK-tree
+value names a shard, and linked fingerprints meet in one of them.  Shards with
+too many fingerprints are split by their other bits in the same way.  A BK-tree
 over each shard's fingerprints finds the links, and connected components of
 the links are the groups of near duplicates.
 """
@@ -99,18 +100,24 @@ def linked(shard: np.ndarray, fp: np.ndarray, radius: int, most: int = 1 << 20)
             walks.append((np.repeat(who, ways), child[step]))
 
 
-def joined_up(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """Least row that each of n rows can reach over the links a-b."""
+def joined_up(links: Iterable[tuple[np.ndarray, np.ndarray]], n: int) -> np.ndarray:
+    """Least row that each of n rows can reach over the links, which are taken
+    up as they come and not kept."""
     label = np.arange(n)
-    while True:
-        low = np.minimum(label[a], label[b])
-        new = label.copy()
-        np.minimum.at(new, label[a], low)
-        np.minimum.at(new, label[b], low)
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
+    for a, b in links:
+        a, b = label[a], label[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+        while len(a):
+            low = np.minimum(a, b)
+            np.minimum.at(label, a, low)
+            np.minimum.at(label, b, low)
+            while (label[label] != label).any():
+                label = label[label]
+            a, b = label[a], label[b]
+            apart = a != b
+            a, b = a[apart], b[apart]
+    return label
 
 
 def shard_links(radius: int, rows_at_once: int = 200_000):
@@ -118,46 +125,87 @@ def shard_links(radius: int, rows_at_once: int = 200_000):
     has links in its shard, one link to its group there.  A shard is held in
     memory whole; others are read as they come."""
 
-    def links(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        shard, fp, ids = (np.concatenate([b.column(i).to_numpy() for b in held]) for i in range(3))
-        found = list(linked(shard, fp.view(np.uint64), radius))
-        label = joined_up(*(np.concatenate(x) for x in zip(*found)), len(fp))
+    def links(held: pa.RecordBatch) -> pa.RecordBatch:
+        shard, fp, ids = (held.column(i).to_numpy() for i in range(3))
+        label = joined_up(linked(shard, fp.view(np.uint64), radius), len(fp))
         moved = np.flatnonzero(label != np.arange(len(label)))
         return pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[label[moved]])], names=["a", "b"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        whole = lambda: pa.Table.from_batches(held).combine_chunks().to_batches()[0]
         for batch in batches:
             held.append(batch)
             if sum(b.num_rows for b in held) < rows_at_once:
                 continue
-            whole = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            shard = whole.column(0).to_numpy()
+            rows = whole()
+            shard = rows.column(0).to_numpy()
             ends = int(np.searchsorted(shard, shard[-1]))  # the last shard may go on
             if ends:
-                yield links([whole.slice(0, ends)])
-            held = [whole.slice(ends)]
+                yield links(rows.slice(0, ends))
+            held = [rows.slice(ends)]
         if sum(b.num_rows for b in held):
-            yield links(held)
+            yield links(whole())
 
     return run
 
 
-def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", shingle_words: int = 4, radius: int = 4) -> DataFrame:
+def split_shards(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+    """Deals rows (shard, free, fp, id) to smaller shards, five for each row.
+
+    ``free`` marks the bits in which a shard's fingerprints may differ.  Cut in
+    five, one part at least is equal in fingerprints within four bits."""
+    for batch in batches:
+        shard, free, fp, ids = (batch.column(i).to_numpy() for i in range(4))
+        for mask in np.unique(free):
+            rows = free == mask
+            bits = np.flatnonzero(np.unpackbits(np.array([mask]).astype("<i8").view(np.uint8), bitorder="little"))
+            for part in np.array_split(bits, 5):
+                own = np.bitwise_or.reduce(np.uint64(1) << part.astype(np.uint64)).view(np.int64)
+                n = int(rows.sum())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (shard[rows], np.full(n, own), np.full(n, mask & ~own), fp[rows], ids[rows])], names=["above", "part", "free", "fp", "id"]
+                )
+
+
+def sized_shards(nodes: DataFrame, most: int) -> DataFrame:
+    """``shard, fp, id``: every fingerprint in all its shards, none of which has
+    more than ``most`` (16 or more) fingerprints."""
+    mask = lambda b: ((1 << b[1]) - 1) << b[0]
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    part = lambda b: F.shiftrightunsigned("fp", b[0]).bitwiseAND((1 << b[1]) - 1)
+    shards = [
+        F.struct((F.lit(n << 22) + part(a) * (1 << 11) + part(b)).alias("shard"), F.lit(signed((1 << 64) - 1 - mask(a) - mask(b))).cast("long").alias("free"))
+        for n, (a, b) in enumerate(combinations(BLOCKS, 2))
+    ]
+    dealt, done = nodes.select(F.explode(F.array(*shards)).alias("s"), "fp", "id").select("s.shard", "s.free", "fp", "id"), None
+    while True:
+        large = cut(dealt.groupBy("shard").count().where(F.col("count") > most).select("shard"))
+        any_large = not large.isEmpty()
+        small = (dealt.join(F.broadcast(large), "shard", "left_anti") if any_large else dealt).select("shard", "fp", "id")
+        done = done.unionAll(small) if done else small
+        if not any_large:
+            return done
+        parts = dealt.join(F.broadcast(large), "shard", "left_semi").select("shard", "free", "fp", "id").mapInArrow(split_shards, "above long, part long, free long, fp long, id long")
+        dealt = cut(parts.select(F.xxhash64("above", "part", F.col("fp").bitwiseAND(F.col("part"))).alias("shard"), "free", "fp", "id"))
+
+
+def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", shingle_words: int = 4, radius: int = 4, most: int = 20_000) -> DataFrame:
     """``key, fingerprint, component`` of every row: the component is the least
     key reachable over fingerprints at most ``radius`` (4 or fewer) bits apart.
 
     Keys are whole numbers; rows with a null key take no part in linking but
     keep their group's component.  Null and empty texts share fingerprint 0
-    and are linked like any other.  Repeated rows come back repeated."""
+    and are linked like any other.  Repeated rows come back repeated.  A task
+    compares at most ``most`` fingerprints with each other."""
     if radius > len(BLOCKS) - 2:
         raise ValueError("fingerprints more than 4 bits apart need not share two blocks")
+    if most < 16:
+        raise ValueError("16 fingerprints may differ in four bits only, and cannot be split")
     marks = cut(fingerprints(docs, text, key, shingle_words))
     # Equal fingerprints are one node, named by its least key.
     nodes = cut(marks.where("key is not null").groupBy("fp").agg(F.min("key").cast("long").alias("id")))
-    part = lambda b: F.shiftrightunsigned("fp", b[0]).bitwiseAND((1 << b[1]) - 1)
-    shards = [F.lit(n << 22) + part(a) * (1 << 11) + part(b) for n, (a, b) in enumerate(combinations(BLOCKS, 2))]
-    dealt = nodes.select(F.explode(F.array(*shards)).alias("shard"), "fp", "id").repartition("shard").sortWithinPartitions("shard")
+    dealt = sized_shards(nodes, most).repartition("shard").sortWithinPartitions("shard")
     groups = components(dealt.mapInArrow(shard_links(radius), "a long, b long"))
     named = cut(nodes.join(groups, nodes.id == groups.node, "left").select("fp", F.coalesce("component", "id").alias("component")))
     return marks.join(named, "fp", "left").select("key", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component")
