@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketbars.llm.common import quoted, table
 from marketbars.llm.decontaminate import find_leaks
-from marketbars.llm.language import UNKNOWN, fit, identify
+from marketbars.llm.language import UNKNOWN, fit, identify, with_letters
 from marketbars.llm.mixing import mix
 from marketbars.llm.sharding import shard
 from marketbars.llm.simhash import near_duplicates
@@ -37,8 +37,12 @@ def unpacked(result: DataFrame, like: DataFrame, *apart: str) -> list[Column]:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents in no language: null, empty or without letters."""
-    found = identify(packed(docs, "text"), fit(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Drops documents in no language: null, empty or without letters.
+
+    Where no document is labelled there is no language to tell, and all texts
+    with a letter stay."""
+    model, rows = fit(docs), packed(docs, "text")
+    found = identify(rows, model).where(F.col("lang_pred") != UNKNOWN) if model else with_letters(rows)
     return found.select(*unpacked(found, docs, "text"))
 
 

@@ -152,6 +152,12 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", k
     ], keep)
 
 
+def with_letters(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows whose text has a letter, which are those a model can tell."""
+    lettered = lambda texts: [[ngram_profile(t) is not None for t in texts]]
+    return annotate(docs, text, lettered, [T.StructField("has letters", T.BooleanType())]).where("`has letters`").drop("has letters")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learnt from two thirds of the labelled ones."""
     docs = table(spark, folder, "documents")

@@ -30,3 +30,10 @@ def test_stages_take_effect(spark, tmp_path):
     empty = spark.createDataFrame([], schema)
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, str(tmp_path)).count() == 0
+
+
+def test_documents_without_labels_stay(spark, tmp_path):
+    rows = [(i, t, None) for i, t, *_ in odd_rows()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [4, 5, 5, 6, 7, 8]
