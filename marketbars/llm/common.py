@@ -55,7 +55,8 @@ def annotate(
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in new]
     schema = T.StructType([df.schema[c] for c in kept] + fields)
     types = [to_arrow_type(f.dataType) for f in fields]
-    source = df.select(*[quoted(c) for c in kept], quoted(text).cast("binary").alias("text for annotation"))
+    # Numbered, since mapInArrow cannot take names with dots.
+    source = df.select(*[quoted(c).alias(f"c{i}") for i, c in enumerate(kept)], quoted(text).cast("binary").alias("text"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
