@@ -32,7 +32,7 @@ def trading_symbols(symbol_messages: DataFrame) -> DataFrame:
 
 
 # Plain decimal text of an integer: optional minus, no leading zero, or "0".
-PLAIN_INTEGER_PATTERN = r"^(0|-?[1-9][0-9]*)$"
+PLAIN_INTEGER_PATTERN = r"^(0|-?[1-9][0-9]*)\z"
 
 
 def padded_symbol_tokens(symbol_messages: DataFrame) -> DataFrame:

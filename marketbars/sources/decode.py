@@ -58,10 +58,14 @@ class RecordLayout:
         return T.StructType([T.StructField(f.name, members(f) if f.kind == OBJECT else S) for f in self.fields])
 
     @property
-    def mistyped_object(self) -> str | None:
-        """Pattern of a payload that gives a nested object's field as anything else."""
-        names = "|".join(f.name for f in self.fields if f.kind == OBJECT)
-        return rf'"({names})"\s*:\s*[^\s{{n]' if names else None
+    def nested(self) -> list[str]:
+        return [f.name for f in self.fields if f.kind == OBJECT]
+
+    @property
+    def mistyped_object(self) -> str:
+        """Pattern of a payload that somewhere gives a field with the name of a
+        nested object as anything else, perhaps in a place that does not count."""
+        return rf'"({"|".join(self.nested)})"\s*:\s*[^\s{{n]'
 
     def typed_type(self, f: Field) -> T.DataType:
         if f.kind == INT:
@@ -195,6 +199,17 @@ def _dedupe_entries(m: Column) -> Column:
     return F.when(F.size(keys) == F.size(distinct), entries).otherwise(resolved)
 
 
+def _objects_ok(text: Column, layout: RecordLayout) -> Column:
+    """True when each record that counts has objects for its nested fields.
+
+    Spark reads anything else there as null.  A payload that may hold such a
+    value is therefore read again, with these fields as text."""
+    as_text = T.StructType([T.StructField(name, S) for name in layout.nested])
+    entries = _dedupe_entries(F.from_json(text, T.MapType(S, as_text), _STRICT))
+    fine = lambda e: _all([e["value"][name].isNull() | C.is_object_text(e["value"][name]) for name in layout.nested])
+    return ~text.rlike(layout.mistyped_object) | F.coalesce(F.forall(entries, fine), F.lit(True))
+
+
 def not_json(text: Column, entries: Column) -> Column:
     """True unless ``text`` is exactly one well-formed JSON value.
 
@@ -245,7 +260,7 @@ def _object_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
         .when(not_json(text, F.col("entries")), F.lit(INVALID_JSON))
         .when(F.col("entries").isNull(), F.lit(WRONG_SHAPE))
         .when(F.exists("entries", lambda e: e["value"].isNull()), F.lit(WRONG_SHAPE))
-        .when(text.rlike(layout.mistyped_object), F.lit(BAD_FIELD))
+        .when(~_objects_ok(text, layout), F.lit(BAD_FIELD))
         .when(~F.forall("entries", lambda e: _record_ok(e["value"], layout)), F.lit(BAD_FIELD))
     )
     return _with_reason(df, reason)

@@ -51,6 +51,20 @@ def test_tick_decoding_rules(spark):
     assert not any(k[0] == 5 for k in recs)
 
 
+@pytest.mark.parametrize("parse, decode, token, nested", [(D.parse_ticks, D.decode_ticks, "instrument_token", "ohlc"), (D.parse_snapshots, D.decode_snapshots, "token", "greeks_with_iv")])
+def test_only_fields_that_count_are_judged(spark, parse, decode, token, nested):
+    """A mistyped value in an unknown field, or under a key that comes again,
+    says nothing about the record."""
+    payloads = [
+        '{"x":{"TOKEN":4,"depth":{"NESTED":5}}}', '{"x":{"NESTED":5},"x":{"TOKEN":4}}', '{"x":{"TOKEN":4,"depth":[{"NESTED":[1]}],"NESTED":null}}',
+        '{"x":{"TOKEN":4,"mode":"\\"NESTED\\":7"}}', '{"x":{"TOKEN":4},"x":{"NESTED":5}}', '{"x":{"TOKEN":4,"NESTED":"{}"}}', '{"x":{"TOKEN":4,"depth":{"NESTED":5},"NESTED":true}}',
+        '{"y":{"TOKEN":1,"NESTED":{}},"x":{"TOKEN":4,"NESTED":[]}}',
+    ]
+    feed = envelope(spark, [(0, i, 0, p.replace("TOKEN", token).replace("NESTED", nested)) for i, p in enumerate(payloads)])
+    assert _reasons(parse(feed)) == dict(enumerate([None] * 4 + ["bad_field"] * 4))
+    assert [(r.offset, r[token]) for r in decode(feed).orderBy("offset").collect()] == [(i, 4) for i in range(4)]
+
+
 def test_snapshot_decoding(spark):
     rows = [
         (0, 1, 0, '{"x":{"token":101,"oi":5,"liquidity_warnings":["wide"],"greeks_with_iv":{"iv":0.2}}}'),

@@ -40,9 +40,9 @@ def test_latest_contract_record_wins(spark):
 
 
 def test_token_texts_that_match_no_token(spark):
-    texts = ["1", "-5", "0", "2147483647", "2147483648", "007", "+3", " 4", "-0", "1.0", "", "007"]
+    texts = ["1", "-5", "0", "2147483647", "2147483648", "007", "+3", " 4", "-0", "1.0", "", "007", "12\n"]
     feed = envelope(spark, [contract(1, 0, *[(t, None) for t in texts])])
-    assert rows(contracts.padded_symbol_tokens(feed)) == {("2147483648", 1), ("007", 2), ("+3", 1), (" 4", 1), ("-0", 1), ("1.0", 1), ("", 1)}
+    assert rows(contracts.padded_symbol_tokens(feed)) == {("2147483648", 1), ("007", 2), ("+3", 1), (" 4", 1), ("-0", 1), ("1.0", 1), ("", 1), ("12\n", 1)}
 
 
 def test_traded_tokens_without_contract(spark):
