@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.session import checkpoint_root
+from marketbars.session import interim
 
 DEFAULT_BUCKET_SECONDS = 60
 
@@ -67,10 +67,7 @@ def overlay_latest_tick(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     rows = t.unionByName(s).withColumn("within", F.last("tick", ignorenulls=True).over(within_w))
-    # Both steps below read these rows.  Written once to the checkpoint folder,
-    # they cost one decoding of the feeds and survive a lost executor.
-    checkpoint_root(rows.sparkSession)
-    rows = rows.checkpoint()
+    rows = interim(rows)  # both steps below read them, for one decoding of the feeds
 
     # Per bucket its last tick and whether it holds snapshots,
     # then the last tick of the latest earlier bucket, carried forward.

@@ -30,7 +30,7 @@ from marketbars.operators.enrich import with_contracts
 from marketbars.operators.latest import CONTRACT_FIELDS, latest_contracts, tick_points
 from marketbars.operators.overlay import overlay_latest_tick
 from marketbars.plans.candles import CANDLE_COLUMNS, candle_rows
-from marketbars.session import checkpoint_root
+from marketbars.session import interim
 from marketbars.sources import decode as D
 from marketbars.sources.feeds import MESSAGE_ID, distinct_messages
 
@@ -130,8 +130,7 @@ def price_on_delivery(snapshots: DataFrame, ticks: DataFrame, held: DataFrame |
     before all of them."""
     in_batch = F.struct("token", "batch")
     near = overlay_latest_tick(snapshots.withColumn("token", in_batch), ticks.withColumn("token", in_batch)).withColumn("token", F.col("token.token"))
-    checkpoint_root(near.sparkSession)
-    near = near.checkpoint()
+    near = interim(near)
     known = latest_by_batch(ticks)
     if held is not None:
         known = known.unionByName(held.withColumn("batch", F.lit(BEFORE_ALL)))
@@ -155,8 +154,7 @@ def candle_corrections(
     corrected form: the candle columns, ``status`` ('missing' or 'changed') and
     ``missed_ticks``, the window's ticks that the service did not use."""
     points = tick_points(D.decode_ticks(first_delivered(tick_messages, deliveries)), "batch").withColumn("one", F.lit(1))
-    checkpoint_root(points.sparkSession)
-    bars = small_bars(points, widths, zone, COUNTED_CANDLE).checkpoint()
+    bars = interim(small_bars(points, widths, zone, COUNTED_CANDLE))
     prices, key = ["open", "high", "low", "close"], ["minutes", "token", "window_start"]
     live = closed_windows(bars, widths, zone, COUNTED_CANDLE, read_clock(bars)).select(*key, *[F.col(c).alias(f"live_{c}") for c in (*prices, "ticks")])
     same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"live_{c}")) for c in prices])
@@ -173,8 +171,7 @@ def dropped_ticks(tick_messages: DataFrame, deliveries: DataFrame, widths=config
     ``minutes, window_start, token, ts, partition, offset, pos, price, batch,
     closed_in``."""
     points = tick_points(D.decode_ticks(first_delivered(tick_messages, deliveries).where("batch is not null")), "batch", "partition", "offset", "pos")
-    checkpoint_root(points.sparkSession)
-    points = points.checkpoint()  # read for the clock and again for the late ones
+    points = interim(points)  # read for the clock and again for the late ones
     clock = read_clock(small_bars(points, widths, zone, B.BarSpec()))
     starts = {w: window_start_micros(F.col("ts"), w, zone) for w in validate_widths(widths, zone)}
     windows = [F.struct(F.lit(w).alias("minutes"), F.timestamp_micros(s).alias("window_start"), closing_batch(s + F.lit(w * MICROS_PER_MINUTE), clock).alias("closed_in")) for w, s in starts.items()]

@@ -85,17 +85,38 @@ def to_messages(results: DataFrame, columns: list[str]) -> DataFrame:
     return results.select(F.col("token").cast("string").alias("key"), value.alias("value"))
 
 
+FILES = ("parquet", "json", "orc", "csv", "text")
+
+
 def publish(
     messages: DataFrame, target: str, sink_format: str = "parquet", options: dict | None = None
 ) -> None:
-    """Write messages to a folder (replaced on rerun) or, with
-    ``sink_format='kafka'`` and a ``topic`` option, to a broker topic."""
-    if sink_format == "kafka":
-        messages.write.format("kafka").options(**(options or {})).save()
+    """Write messages to the folder ``target`` (replaced on rerun) or, with
+    ``sink_format='kafka'`` and a ``topic`` option, to a broker topic; then
+    ``target`` keeps note of what was sent."""
+    if sink_format not in FILES:
+        send_once(messages, target, sink_format, options or {})
         return
     messages.write.mode("overwrite").format(sink_format).options(**(options or {})).save(target)
 
 
+def send_once(messages: DataFrame, notes: str, sink_format: str, options: dict) -> None:
+    """Send messages to a sink that cannot take them back.
+
+    Notes from before and after sending tell a retry what became of the try
+    before it.  What has gone out for certain is not sent again; what may have
+    gone out goes with a header ``repeat``, so that consumers can tell."""
+    spark = messages.sparkSession
+    if path_exists(spark, f"{notes}/sent"):
+        return
+    if path_exists(spark, f"{notes}/begun"):
+        mark = F.struct(F.lit("repeat").alias("key"), F.lit("true").cast("binary").alias("value"))
+        messages = messages.withColumn("headers", F.array(mark))
+    make_folder(spark, f"{notes}/begun")
+    messages.write.mode("append").format(sink_format).options(**options).save()
+    make_folder(spark, f"{notes}/sent")
+
+
 def day_bounds(day: str, zone: str) -> tuple[dt.datetime, dt.datetime]:
     """UTC instants of the start of local day ``day`` and of the next day."""
     d = dt.date.fromisoformat(day)

@@ -5,8 +5,12 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job session should carry.  Adaptive execution re-plans joins and
 # coalesces small shuffle partitions at run time; timestamps render in UTC.
@@ -58,3 +62,36 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     rerun resumes (streams) or replaces (batch) its own earlier output."""
     tag = hashlib.sha1("|".join(inputs).encode()).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), "marketbars", job, tag)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller has written itself."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
+_made = threading.local()
+
+
+def interim(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the shared work folder and reads it from there.
+
+    Several later steps then read one result, which also outlasts a lost
+    executor.  Within :func:`interim_removed` the files go when it ends."""
+    path = os.path.join(checkpoint_root(df.sparkSession), "marketbars", "interim", uuid.uuid4().hex)
+    df.write.parquet(path)
+    if getattr(_made, "paths", None) is not None:
+        _made.paths.append(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def interim_removed(spark: SparkSession) -> Iterator[None]:
+    """Removes what :func:`interim` wrote inside, once its results are stored."""
+    outer, _made.paths = getattr(_made, "paths", None), []
+    try:
+        yield
+    finally:
+        for path in _made.paths:
+            remove(spark, path)
+        _made.paths = outer

@@ -2,14 +2,20 @@
 
 The stream carries the messages of every feed, told apart by topic, as a broker
 subscription to several topics does, or by a column ``feed``.  A ``batch`` column numbers the batches
-they came in; without one each micro-batch counts as a batch.  A micro-batch may
-hold several whole batches, and results do not depend on how many.
-
-What must outlast a micro-batch (bars of open windows, contract details, each
-token's latest tick, the clock) is written as a version of its own, read by the
-next one.  Its size follows the open windows and the tokens, not the time the
-service has run.  A repeated micro-batch starts from the same version and
-replaces its own output, so a restart neither loses nor repeats a window.
+they came in; without one each micro-batch counts as a batch.
+
+A service takes a batch once a later one has begun, so that it is whole, and
+results do not depend on how micro-batches cut it or put batches together.
+Until then its messages wait as they came.  A run that ends with its source
+also shows what the newest batch gives as far as it has come; the next run
+replaces that.
+
+What must outlast a turn (bars of open windows, contract details, each token's
+latest tick, the clock) is written as a version of its own, read by the next
+one.  Its size follows the open windows and the tokens, not the time the
+service has run, and older versions are removed.  A repeated micro-batch starts
+from the same version and replaces its own output, so a restart neither loses
+nor repeats a window.
 """
 
 from __future__ import annotations
@@ -28,8 +34,8 @@ from marketbars.operators.latest import tick_points
 from marketbars.plans import deliveries as PD
 from marketbars.plans.candles import CANDLE_COLUMNS, candle_rows
 from marketbars.plans.open_interest import OI_COLUMNS, classified, snapshot_points
-from marketbars.plans.tables import publish, to_messages
-from marketbars.session import checkpoint_root
+from marketbars.plans.tables import FILES, publish, to_messages
+from marketbars.session import checkpoint_root, interim_removed, remove
 from marketbars.sources import decode as D
 
 PARSERS = {"ticks": D.parse_ticks, "oi": D.parse_snapshots, "symbols": D.parse_contracts}
@@ -37,20 +43,30 @@ TOPICS = {config.TICK_TOPIC: "ticks", config.OI_TOPIC: "oi", config.SYMBOL_TOPIC
 
 
 class Versions:
-    """Tables of a service, one version per micro-batch."""
+    """Tables of a service as one turn of its work sees them."""
 
-    def __init__(self, spark: SparkSession, work: str, epoch: int):
-        self.spark, self.work, self.epoch = spark, work, epoch
+    def __init__(self, spark: SparkSession, work: str, turn: int, made: dict[str, list[int]], settled: bool = True):
+        self.spark, self.work, self.turn, self.made, self.settled = spark, work, turn, made, settled
 
     def put(self, name: str, rows: DataFrame) -> DataFrame:
-        """Writes this micro-batch's version and returns it as stored."""
-        path = f"{self.work}/{name}/epoch={self.epoch}"
+        """Writes this turn's part of a table that stays; returns it as stored."""
+        path = f"{self.work}/{name}/turn={self.turn}"
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def hold(self, name: str, rows: DataFrame) -> DataFrame:
+        """Writes this turn's version of a table that only the next turn reads.
+        Of the versions written in this run, those before the last one go."""
+        stored, own = self.put(name, rows), self.made.setdefault(name, [])
+        while own and own[0] < self.turn - 1:
+            remove(self.spark, f"{self.work}/{name}/turn={own.pop(0)}")
+        if self.turn not in own:
+            own.append(self.turn)
+        return stored
+
     def last(self, name: str) -> DataFrame | None:
-        """The version before this micro-batch's, None at the start."""
-        return self.spark.read.parquet(f"{self.work}/{name}/epoch={self.epoch - 1}") if self.epoch else None
+        """The version before this turn's, None at the start."""
+        return self.spark.read.parquet(f"{self.work}/{name}/turn={self.turn - 1}") if self.turn else None
 
     def grown(self, name: str, fresh: DataFrame) -> DataFrame:
         last = self.last(name)
@@ -62,24 +78,24 @@ def of(messages: DataFrame, feed: str) -> DataFrame:
 
 
 def close_windows(tables: Versions, points: DataFrame, widths, zone: str, spec: B.BarSpec, grace_seconds: int) -> DataFrame:
-    """Windows that this micro-batch closes; keeps the bars of the others."""
+    """Windows that this turn closes; keeps the bars of the others."""
     last = tables.last("clock")
     before = [tuple(r) for r in last.collect()] if last is not None else []
-    fresh = tables.put("fresh", PD.small_bars(points, widths, zone, spec))
+    fresh = tables.hold("fresh", PD.small_bars(points, widths, zone, spec))
     clock = PD.read_clock(fresh, before)
-    tables.put("clock", tables.spark.createDataFrame((clock or before)[-1:], "batch long, high long").coalesce(1))
+    tables.hold("clock", tables.spark.createDataFrame((clock or before)[-1:], "batch long, high long").coalesce(1))
     bars = tables.grown("open", fresh)
-    tables.put("open", PD.still_open(bars, widths, zone, clock or before, grace_seconds))
+    tables.hold("open", PD.still_open(bars, widths, zone, clock or before, grace_seconds))
     return PD.closed_windows(bars, widths, zone, spec, clock, before, grace_seconds)
 
 
 def current_contracts(tables: Versions, messages: DataFrame) -> DataFrame:
-    """Contract details by batch; the next micro-batch starts from the newest."""
+    """Contract details by batch; the next turn starts from the newest."""
     known = PD.contract_records(of(messages, "symbols"))
     last = tables.last("contracts")
     if last is not None:
         known = known.unionByName(last.where("until is null").withColumnRenamed("since", "batch").drop("until"))
-    return tables.put("contracts", PD.contract_versions(known))
+    return tables.hold("contracts", PD.contract_versions(known))
 
 
 def keep_latest_ticks(tables: Versions, ticks: DataFrame) -> DataFrame | None:
@@ -88,13 +104,13 @@ def keep_latest_ticks(tables: Versions, ticks: DataFrame) -> DataFrame | None:
     held, known = tables.last("latest_ticks"), ticks.select("token", "price", "volume", "ord", "ts")
     if held is not None:
         known = known.unionByName(held)
-    tables.put("latest_ticks", PD.latest_by_batch(known.withColumn("batch", F.lit(0))).drop("batch"))
+    tables.hold("latest_ticks", PD.latest_by_batch(known.withColumn("batch", F.lit(0))).drop("batch"))
     return held
 
 
 def price_snapshots(tables: Versions, messages: DataFrame) -> DataFrame:
     """Snapshots with the price known on delivery."""
-    ticks = tables.put("ticks", tick_points(D.decode_ticks(of(messages, "ticks")), "batch"))
+    ticks = tables.hold("ticks", tick_points(D.decode_ticks(of(messages, "ticks")), "batch"))
     held = keep_latest_ticks(tables, ticks)
     snapshots = snapshot_points(D.decode_snapshots(of(messages, "oi")), "batch")
     return tables.put("priced", PD.price_on_delivery(snapshots, ticks, held))
@@ -108,40 +124,103 @@ def started(writer, available_now: bool, every: str = "2 seconds"):
     return query
 
 
+class Intake:
+    """Messages as they arrive, and how far the service has taken them.
+
+    After each micro-batch, ``progress`` has the number of turns taken, the last
+    batch that they took, and the first micro-batch with messages since then."""
+
+    def __init__(self, spark: SparkSession, work: str):
+        self.spark, self.work, self.made, self.waiting = spark, work, {}, []
+
+    def progress(self, epoch: int) -> tuple[int, int, int]:
+        if epoch < 0:
+            return 0, PD.BEFORE_ALL, 0
+        return tuple(self.spark.read.parquet(f"{self.work}/progress/epoch={epoch}").select("turns", "batch", "since").first())
+
+    def add(self, arrived: DataFrame, epoch: int) -> int | None:
+        """Keeps a micro-batch; returns the newest batch known to be whole."""
+        numbered = "batch" in arrived.columns
+        if "feed" not in arrived.columns:
+            arrived = arrived.withColumn("feed", F.coalesce(*[F.when(F.col("topic") == topic, feed) for topic, feed in TOPICS.items()]))
+        # What comes under the number of a batch already taken counts with the next.
+        batch = F.greatest("batch", F.lit(self.progress(epoch - 1)[1] + 1)) if numbered else F.lit(epoch)
+        path = f"{self.work}/arrived/epoch={epoch}"
+        arrived.withColumn("batch", batch.cast("long")).write.mode("overwrite").parquet(path)
+        self.waiting.append(epoch)
+        newest = self.spark.read.parquet(path).agg(F.max("batch")).first()[0]
+        return newest if newest is None or not numbered else newest - 1
+
+    def since(self, first: int, after: int, upto: int | None = None) -> DataFrame:
+        """Messages of the batches after one and up to another."""
+        kept = self.spark.read.option("basePath", f"{self.work}/arrived").parquet(f"{self.work}/arrived").where((F.col("epoch") >= first) & (F.col("batch") > after))
+        return kept if upto is None else kept.where(F.col("batch") <= upto)
+
+    def done(self, epoch: int, turns: int, batch: int, since: int) -> None:
+        """Notes the progress; messages of this run that were taken go."""
+        self.spark.createDataFrame([(turns, batch, since)], "turns long, batch long, since long").coalesce(1).write.mode("overwrite").parquet(f"{self.work}/progress/epoch={epoch}")
+        while self.waiting and self.waiting[0] < min(since, epoch):
+            remove(self.spark, f"{self.work}/arrived/epoch={self.waiting.pop(0)}")
+
+
 def follow(messages: DataFrame, work: str, step: Callable[[Versions, DataFrame], None], available_now: bool, every: str):
-    """Hands each micro-batch to ``step``, after putting its undecodable
+    """Hands whole batches to ``step``, after putting their undecodable
     messages in quarantine."""
     spark = messages.sparkSession
     checkpoint_root(spark)
+    intake = Intake(spark, work)
+
+    def turn(arrived: DataFrame, number: int, settled: bool = True) -> None:
+        tables = Versions(spark, work, number, intake.made, settled)
+        with interim_removed(spark):
+            rejects = [D.rejected(parse(of(arrived, topic))) for topic, parse in PARSERS.items()]
+            tables.put("quarantine", reduce(DataFrame.unionByName, rejects))
+            step(tables, arrived)
 
     def take(arrived: DataFrame, epoch: int) -> None:
-        tables = Versions(arrived.sparkSession, work, epoch)
-        if "batch" not in arrived.columns:
-            arrived = arrived.withColumn("batch", F.lit(epoch).cast("long"))
-        if "feed" not in arrived.columns:
-            arrived = arrived.withColumn("feed", F.coalesce(*[F.when(F.col("topic") == topic, feed) for topic, feed in TOPICS.items()]))
-        arrived = arrived.checkpoint()
-        rejects = [D.rejected(parse(of(arrived, topic))) for topic, parse in PARSERS.items()]
-        tables.put("quarantine", reduce(DataFrame.unionByName, rejects))
-        step(tables, arrived)
+        turns, taken, since = intake.progress(epoch - 1)
+        whole = intake.add(arrived, epoch)
+        if whole is not None and whole > taken:
+            ready = intake.since(since, taken, whole)
+            if not ready.isEmpty():
+                turn(ready, turns)
+                turns, taken = turns + 1, whole
+                since = intake.since(since, taken).agg(F.min("epoch")).first()[0]
+        intake.done(epoch, turns, taken, epoch + 1 if since is None else since)
+
+    query = started(messages.writeStream.foreachBatch(take).option("checkpointLocation", f"{work}/offsets"), available_now, every)
+    if available_now and (epoch := newest_epoch(spark, work)) is not None:
+        turns, taken, since = intake.progress(epoch)
+        newest = intake.since(since, taken)
+        if not turns or not newest.isEmpty():
+            turn(newest, turns, settled=False)
+    return query
+
 
-    return started(messages.writeStream.foreachBatch(take).option("checkpointLocation", f"{work}/progress"), available_now, every)
+def newest_epoch(spark: SparkSession, work: str) -> int | None:
+    """The last micro-batch that the service has finished, None without any."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{work}/progress/epoch=*/_SUCCESS")
+    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place) or []
+    return max((int(f.getPath().getParent().getName().removeprefix("epoch=")) for f in found), default=None)
 
 
 def published(tables: Versions, rows: DataFrame, columns: list[str], sink_format: str, sink_options: dict | None) -> None:
+    """Stores a turn's results and publishes them.  A broker cannot take
+    messages back, so it gets none of a batch that may still grow."""
     stored = tables.put("results", rows.select(*columns, "batch"))
-    publish(to_messages(stored, columns), f"{tables.work}/messages/epoch={tables.epoch}", sink_format, sink_options)
+    if tables.settled or sink_format in FILES:
+        publish(to_messages(stored, columns), f"{tables.work}/messages/turn={tables.turn}", sink_format, sink_options)
 
 
 def read_results(spark: SparkSession, work: str, name: str = "results") -> DataFrame:
     """All that a service has written to one of its tables so far."""
-    return spark.read.option("basePath", f"{work}/{name}").parquet(f"{work}/{name}/epoch=*").drop("epoch")
+    return spark.read.option("basePath", f"{work}/{name}").parquet(f"{work}/{name}/turn=*").drop("turn")
 
 
 def read_newest(spark: SparkSession, work: str, name: str) -> DataFrame:
     """The last version of a table that a service keeps up to date."""
-    versions = spark.read.option("basePath", f"{work}/{name}").parquet(f"{work}/{name}/epoch=*")
-    return versions.where(F.col("epoch") == versions.agg(F.max("epoch")).first()[0]).drop("epoch")
+    versions = spark.read.option("basePath", f"{work}/{name}").parquet(f"{work}/{name}/turn=*")
+    return versions.where(F.col("turn") == versions.agg(F.max("turn")).first()[0]).drop("turn")
 
 
 def first_prices(priced: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 import json
 import random
 from functools import reduce
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from conftest import BASE, envelope
 from marketbars import config
 from marketbars.plans import deliveries as PD
+from marketbars.plans import tables as PT
+from marketbars.session import checkpoint_root
 from marketbars.streaming import live
 
 WIDTHS, GRACE, BATCHES, MINUTE = (1, 3), 5_000, 6, 60_000
@@ -60,6 +63,64 @@ def run(spark, folder, groups, service) -> str:
     return work
 
 
+def run_in_pieces(spark, folder, cuts, service) -> str:
+    """Delivers all batches as one row of messages, cut at the given shares of
+    it, wherever in a batch that is; the service starts anew for each piece."""
+    source, work = str(folder / "source"), str(folder / "work")
+    log = reduce(DataFrame.unionAll, [deliveries(spark, b) for b in range(BATCHES)]).toPandas()
+    log = log.sample(frac=1, random_state=3).sort_values("batch", kind="stable")
+    places = [0, *[int(len(log) * c) for c in cuts], len(log)]
+    for a, b in zip(places, places[1:]):
+        spark.createDataFrame(log[a:b], deliveries(spark, 0).schema).coalesce(1).write.mode("append").parquet(source)
+        service(spark.readStream.schema(spark.read.parquet(source).schema).option("maxFilesPerTrigger", 1).parquet(source), work, available_now=True)
+    return work
+
+
+@pytest.mark.parametrize("service, columns", [(live.live_candles, ["token", "windowInterval", "window_start", "batch", "open", "high", "low", "close", "name"]), (live.live_open_interest, ["token", "windowInterval", "windowStart", "batch", "oldOi", "newOi", "oldPrice", "newPrice", "name"])])
+def test_results_do_not_depend_on_how_batches_are_cut(spark, tmp_path, service, columns):
+    run_service = lambda *a, **k: service(*a, widths=WIDTHS, **k)
+    read = lambda work: sorted(tuple(r) for r in live.read_results(spark, work).select(*columns).collect())
+    whole = read(run(spark, tmp_path / "whole", ALL_AT_ONCE, run_service))
+    assert read(run_in_pieces(spark, tmp_path / "pieces", [0.13, 0.6], run_service)) == whole
+
+
+def test_a_service_keeps_no_old_versions(spark, tmp_path):
+    """Ten micro-batches in one run leave two versions of each state table."""
+    source, work = tmp_path / "source", tmp_path / "work"
+    for batch in range(10):
+        deliveries(spark, batch % BATCHES).withColumn("batch", F.lit(batch).cast("long")).coalesce(1).write.mode("append").parquet(str(source))
+    before = {*Path(checkpoint_root(spark)).rglob("*.parquet")}
+    stream = spark.readStream.schema(spark.read.parquet(str(source)).schema).option("maxFilesPerTrigger", 1).parquet(str(source))
+    live.live_prices(stream, str(work), available_now=True)
+    versions = {table.name: len([*table.glob("turn=*")]) for table in work.iterdir()}
+    assert all(versions[name] <= 2 for name in ("latest_ticks", "ticks")) and versions["priced"] == 10
+    assert len([*(work / "arrived").glob("epoch=*")]) <= 2
+    assert {*Path(checkpoint_root(spark)).rglob("*.parquet")} == before
+
+
+def test_messages_reach_a_broker_once_or_marked(spark, tmp_path, monkeypatch):
+    """The sink is a folder that only grows, as a topic does; the job is made
+    to fail just after sending."""
+    topic, notes = str(tmp_path / "topic"), str(tmp_path / "notes")
+    messages = spark.createDataFrame([("7", "{}"), ("8", "{}")], "key string, value string")
+    make = PT.make_folder
+
+    def fail(spark, path):
+        if path.endswith("sent"):
+            raise OSError("lost")
+        make(spark, path)
+
+    send = lambda: PT.send_once(messages, notes, "json", {"path": topic})
+    monkeypatch.setattr(PT, "make_folder", fail)
+    with pytest.raises(OSError):
+        send()
+    monkeypatch.setattr(PT, "make_folder", make)
+    send()
+    send()
+    rows = spark.read.json(topic).collect()
+    assert sorted((r.key, r.headers is not None) for r in rows) == [("7", False), ("7", True), ("8", False), ("8", True)]
+
+
 def closings(rows):
     """Batch after which each window end is due, by width and start."""
     high, closed = -1, {}
