@@ -36,18 +36,20 @@ def feed_path(folder: str, feed: str) -> str:
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored feed with the fixed envelope schema (no inference).
+    """Read a stored feed with the fixed envelope schema (no inference)."""
+    return spread(spark.read.schema(ENVELOPE_SCHEMA).parquet(path))
+
+
+def spread(messages: DataFrame) -> DataFrame:
+    """Stored messages dealt to all cores.
 
     JSON decoding is the heaviest step of every job, so it must run on all
     cores.  A large feed already scans as many splits; a feed that scans as
     fewer splits than the cluster has cores (one small file) is spread by
     hashing the message id, which also puts replayed copies of a message in
     the same partition so that removing them later needs no second shuffle."""
-    df = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores, *MESSAGE_ID)
-    return df
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition(cores, *MESSAGE_ID) if messages.rdd.getNumPartitions() < cores else messages
 
 
 def read_kafka(spark: SparkSession, brokers: str, topic: str, starting: str = "earliest", streaming: bool = True) -> DataFrame:

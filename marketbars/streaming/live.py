@@ -37,6 +37,7 @@ from marketbars.plans.open_interest import OI_COLUMNS, classified, snapshot_poin
 from marketbars.plans.tables import FILES, publish, to_messages
 from marketbars.session import checkpoint_root, interim_removed, remove
 from marketbars.sources import decode as D
+from marketbars.sources.feeds import spread
 
 PARSERS = {"ticks": D.parse_ticks, "oi": D.parse_snapshots, "symbols": D.parse_contracts}
 TOPICS = {config.TICK_TOPIC: "ticks", config.OI_TOPIC: "oi", config.SYMBOL_TOPIC: "symbols"}
@@ -173,6 +174,7 @@ def follow(messages: DataFrame, work: str, step: Callable[[Versions, DataFrame],
     def turn(arrived: DataFrame, number: int, settled: bool = True) -> None:
         tables = Versions(spark, work, number, intake.made, settled)
         with interim_removed(spark):
+            arrived = spread(arrived)
             rejects = [D.rejected(parse(of(arrived, topic))) for topic, parse in PARSERS.items()]
             tables.put("quarantine", reduce(DataFrame.unionByName, rejects))
             step(tables, arrived)
