@@ -22,6 +22,7 @@ from marketbars.plans import candles as PC
 from marketbars.plans import contracts as PK
 from marketbars.plans import deliveries as PD
 from marketbars.plans import feed_quality as PQ
+from marketbars.plans import landing as PL
 from marketbars.plans import open_interest as PO
 from marketbars.plans import options as PP
 from marketbars.operators.latest import latest_ticks as _latest_ticks
@@ -267,8 +268,8 @@ def _land(spark: SparkSession, folder: str, feed: str, name: str) -> DataFrame:
     out = job_dir(spark, name, folder)
     table, quarantine = os.path.join(out, "records"), os.path.join(out, "quarantine")
     read = {"ticks": FS.ticks, "oi": FS.snapshots, "symbols": FS.contracts}[feed]
-    PT.land_feed(read(spark, folder), feed, table, quarantine)
-    return PT.read_landed(spark, table)
+    PL.land_feed(read(spark, folder), feed, table, quarantine)
+    return PL.read_landed(spark, table)
 
 
 def land_tick_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,6 +282,13 @@ def land_oi_feed(spark: SparkSession, folder: str) -> DataFrame:
     return _land(spark, folder, "oi", "land_oi_feed")
 
 
+def resumed_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Lands the feeds in one run per delivered batch; returns what each took."""
+    t, o, s = _feeds(spark, folder)
+    feeds = {"ticks": (config.TICK_TOPIC, t), "oi": (config.OI_TOPIC, o), "symbols": (config.SYMBOL_TOPIC, s)}
+    return PL.land_deliveries(spark, feeds, _deliveries(spark, folder), job_dir(spark, "resumed_landing", folder))
+
+
 def land_symbol_feed(spark: SparkSession, folder: str) -> DataFrame:
     return _land(spark, folder, "symbols", "land_symbol_feed")
 

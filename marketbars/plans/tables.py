@@ -1,9 +1,8 @@
-"""Jobs that write tables: landing the raw feeds, publishing results as
-token-keyed JSON messages, day backfills and the maintained contracts table.
+"""Jobs that write tables: publishing results as token-keyed JSON messages,
+day backfills and the maintained contracts table.
 
 Every write is idempotent: a rerun over the same input leaves the same table.
-Landing only adds messages it has not landed; a backfill replaces the one day
-it computes (dynamic partition overwrite).
+A backfill replaces the one day it computes (dynamic partition overwrite).
 """
 
 from __future__ import annotations
@@ -16,20 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars import config
-from marketbars.functions.windows import local_date_text
 from marketbars.operators.latest import CONTRACT_FIELDS
 from marketbars.functions.ordering import record_order
 from marketbars.plans import candles as PC
 from marketbars.plans import open_interest as PO
 from marketbars.sources import decode as D
-from marketbars.session import checkpoint_root
-from marketbars.sources.feeds import MESSAGE_ID, distinct_messages
-
-_FEEDS = {
-    "ticks": (D.parse_ticks, D.decode_ticks),
-    "oi": (D.parse_snapshots, D.decode_snapshots),
-    "symbols": (D.parse_contracts, D.decode_contracts),
-}
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
@@ -41,43 +31,6 @@ def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
     )
 
 
-def not_landed(messages: DataFrame, *tables: str) -> DataFrame:
-    """Messages of which no landed table holds a record yet.
-
-    Only the trade dates that the messages span are looked through."""
-    spark = messages.sparkSession
-    first, last = messages.agg(F.min("trade_date"), F.max("trade_date")).first()
-    for table in tables:
-        if first is not None and path_exists(spark, table):
-            landed = spark.read.schema("topic string, partition int, offset long, trade_date string").parquet(table).where(F.col("trade_date").between(first, last)).select(*MESSAGE_ID).distinct()
-            messages = messages.join(landed, MESSAGE_ID, "left_anti")
-    return messages
-
-
-def land_feed(
-    messages: DataFrame, feed: str, table: str, quarantine: str, zone: str = config.DEFAULT_ZONE
-) -> None:
-    """Decode a raw feed once into a typed table partitioned by local trade
-    date, and its rejected messages (with reason) into a quarantine table.
-
-    Only messages not landed before are added and nothing is ever removed, so
-    a rerun, a replayed part of a day or a further batch of the same day leave
-    every record in place once.  The new messages are written to the
-    checkpoint folder, where both writes read them."""
-    parse, decode = _FEEDS[feed]
-    day = local_date_text(F.col("timestamp"), zone)
-    checkpoint_root(messages.sparkSession)
-    fresh = not_landed(distinct_messages(messages).withColumn("trade_date", day), table, quarantine).drop("trade_date").checkpoint()
-    rejects = D.rejected(parse(fresh)).withColumn("trade_date", local_date_text(F.col("ts"), zone))
-    rejects.write.mode("append").partitionBy("trade_date").parquet(quarantine)
-    records = decode(fresh).withColumn("trade_date", local_date_text(F.col("ts"), zone))
-    records.write.mode("append").partitionBy("trade_date").parquet(table)
-
-
-def read_landed(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop("trade_date")
-
-
 def to_messages(results: DataFrame, columns: list[str]) -> DataFrame:
     """Token-keyed JSON messages: ``key`` the token as decimal text, ``value``
     an object of the given columns in order, with nulls written."""

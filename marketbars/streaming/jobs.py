@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from marketbars.operators.latest import latest_contracts
 from marketbars.plans.candles import CANDLE_COLUMNS
 from marketbars.plans.open_interest import OI_COLUMNS
-from marketbars.plans.tables import CONTRACT_TABLE_COLUMNS, land_feed, make_folder
-from marketbars.sources import decode as D
+from marketbars.plans.landing import FEEDS, land_feed, read_landed
+from marketbars.plans.tables import CONTRACT_TABLE_COLUMNS, make_folder
 from marketbars.sources.feeds import ENVELOPE_SCHEMA
 from marketbars.streaming import live
 
@@ -62,9 +62,8 @@ def landed_stream_table(spark: SparkSession, source: str | DataFrame, feed: str,
     table = os.path.join(work, feed)
     land_feed_stream(spark, source, feed, table, f"{table}_quarantine", f"{table}_progress")
     make_folder(spark, table)
-    decode = {"ticks": D.decode_ticks, "oi": D.decode_snapshots, "symbols": D.decode_contracts}[feed]
-    records = decode(spark.createDataFrame([], ENVELOPE_SCHEMA)).schema
-    return spark.read.schema(T.StructType([*records.fields, T.StructField("trade_date", T.StringType())])).parquet(table).drop("trade_date")
+    records = FEEDS[feed][1](spark.createDataFrame([], ENVELOPE_SCHEMA)).schema
+    return read_landed(spark, table, schema=T.StructType([*records.fields, T.StructField("trade_date", T.StringType()), T.StructField("run", T.LongType())]))
 
 
 def symbol_log_stream(spark: SparkSession, symbol_source: str | DataFrame, work: str) -> DataFrame:

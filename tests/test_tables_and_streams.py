@@ -8,6 +8,7 @@ import time
 import pytest
 
 from conftest import envelope
+from marketbars.plans import landing as PL
 from marketbars.plans import tables as PT
 from marketbars.sources import decode as D
 from marketbars.streaming import jobs as SJ
@@ -29,18 +30,40 @@ def tick(offset, ms, price, token=7):
 def test_landing_adds_and_never_removes(spark, tmp_path):
     table, bad = str(tmp_path / "ticks"), str(tmp_path / "bad")
     day = [tick(i, i * 1000, float(i)) for i in range(5)] + [(0, 9, 0, "{cut")]
-    PT.land_feed(envelope(spark, day), "ticks", table, bad)
-    PT.land_feed(envelope(spark, day[1:3] + day[5:]), "ticks", table, bad)  # part of the day again
-    PT.land_feed(envelope(spark, [tick(5, 6000, 5.0)]), "ticks", table, bad)  # more of the same day
-    assert sorted(r.offset for r in PT.read_landed(spark, table).collect()) == [0, 1, 2, 3, 4, 5]
-    assert [(r.offset, r.reason) for r in PT.read_landed(spark, bad).collect()] == [(9, "invalid_json")]
+    PL.land_feed(envelope(spark, day), "ticks", table, bad)
+    PL.land_feed(envelope(spark, day[1:3] + day[5:]), "ticks", table, bad)  # part of the day again
+    PL.land_feed(envelope(spark, [tick(5, 6000, 5.0)]), "ticks", table, bad)  # more of the same day
+    assert sorted(r.offset for r in PL.read_landed(spark, table).collect()) == [0, 1, 2, 3, 4, 5]
+    assert [(r.offset, r.reason) for r in PL.read_landed(spark, bad, of=table).collect()] == [(9, "invalid_json")]
 
 
 def test_contract_log_keeps_both_batches_of_a_day(spark, tmp_path):
     table, bad = str(tmp_path / "symbols"), str(tmp_path / "bad")
     for offset in (1, 2):
-        PT.land_feed(envelope(spark, [(0, offset, offset, [{"instrument_token": str(offset)}])]), "symbols", table, bad)
-    assert sorted(r.instrument_token for r in PT.read_landed(spark, table).collect()) == ["1", "2"]
+        PL.land_feed(envelope(spark, [(0, offset, offset, [{"instrument_token": str(offset)}])]), "symbols", table, bad)
+    assert sorted(r.instrument_token for r in PL.read_landed(spark, table).collect()) == ["1", "2"]
+
+
+def test_runs_resume_and_report(spark, tmp_path, monkeypatch):
+    """Three batches: a repeat and a late message, an id that names no message,
+    and a run that stops just before it ends."""
+    feed = envelope(spark, [tick(0, 0, 1.0), (0, 1, 1000, {}), (0, 2, 2000, "{cut"), tick(4, 4000, 4.0), tick(5, 5000, 5.0), tick(10_000, 6000, 6.0), tick(7, 7000, 7.0)])
+    named = {0: [0, 1, 4], 1: [1, 2, 5, 99], 2: [0, 10_000, 1, 1]}
+    log = feed.select("topic", "partition", "offset", "timestamp").unionByName(envelope(spark, [tick(99, 2500, 0.0)]).select("topic", "partition", "offset", "timestamp"))
+    batches = spark.createDataFrame([(o, b) for b, offsets in named.items() for o in offsets], "offset long, batch long")
+    land = lambda: PL.land_deliveries(spark, {"ticks": ("t", feed)}, log.join(batches, "offset"), str(tmp_path))
+    commit = PL.intervals
+    monkeypatch.setattr(PL, "intervals", lambda offsets: commit(offsets) if PL.committed_runs(spark, f"{tmp_path}/ticks") != [0] else 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        land()
+    assert PL.committed_runs(spark, f"{tmp_path}/ticks") == [0]
+    monkeypatch.setattr(PL, "intervals", commit)
+    for _ in range(2):
+        report = sorted(tuple(r) for r in land().select("batch", "partition", "messages", "repeated", "rejected", "records", "last_offset").collect())
+        assert report == [(0, 0, 3, 0, 0, 2, 4), (1, 0, 3, 1, 1, 1, 5), (2, 0, 3, 2, 0, 1, 10_000)]
+        assert sorted(r.offset for r in PL.read_landed(spark, f"{tmp_path}/ticks").collect()) == [0, 4, 5, 10_000]
+    held = PL.read_ledger(spark, f"{tmp_path}/ticks").where("run = 1").first()
+    assert [tuple(i) for i in held.intervals] == [(2, 2), (5, 5)]
 
 
 def test_contracts_table_keeps_newer_records(spark, tmp_path):
@@ -75,7 +98,7 @@ def test_candle_stream_runs_on_and_publishes(spark, tmp_path):
         rows, until = [], time.time() + 90
         while not rows and time.time() < until and all(q.isActive for q in queries):
             time.sleep(1)
-            if PT.path_exists(spark, f"{work}/messages/epoch=1/_SUCCESS"):
+            if PT.path_exists(spark, f"{work}/messages/turn=1/_SUCCESS"):
                 rows = read_results(spark, work, "messages").collect()
         assert all(q.isActive for q in queries)
     finally:
