@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars import config
@@ -27,7 +27,7 @@ from marketbars.plans import open_interest as PO
 from marketbars.plans import options as PP
 from marketbars.operators.latest import latest_ticks as _latest_ticks
 from marketbars.plans import tables as PT
-from marketbars.session import checkpoint_root, job_dir
+from marketbars.session import checkpoint_root, interim_removed, job_dir
 from marketbars.sources import decode as D
 from marketbars.sources import feeds as FS
 from marketbars.streaming import jobs as SJ
@@ -111,12 +111,14 @@ def zero_low_candles(spark: SparkSession, folder: str) -> DataFrame:
     return PC.zero_low_candles(FS.ticks(spark, folder))
 
 
-def _delivered(spark: SparkSession, folder: str, name: str, results: DataFrame, columns: list[str], *parsed: DataFrame) -> DataFrame:
+def _delivered(spark: SparkSession, folder: str, name: str, results: Callable[[], DataFrame], columns: list[str], *parsed: DataFrame) -> DataFrame:
     """Stores a main job's results, publishes them as token-keyed JSON
     messages, quarantines the messages that could not be decoded, and returns
-    the stored rows."""
-    out = job_dir(spark, name, folder)
-    results.write.mode("overwrite").parquet(os.path.join(out, "rows"))
+    the stored rows.  The table ``lookups`` has the counts observed on the way."""
+    out, counts = job_dir(spark, name, folder), Observation()
+    with interim_removed(spark):
+        PK.observed_lookups(results(), counts).write.mode("overwrite").parquet(os.path.join(out, "rows"))
+    spark.createDataFrame([counts.get]).coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "lookups"))
     rows = spark.read.parquet(os.path.join(out, "rows"))
     PT.publish(PT.to_messages(rows, columns), os.path.join(out, "messages"))
     rejects = reduce(DataFrame.unionByName, [D.rejected(p) for p in parsed]).dropDuplicates(FS.MESSAGE_ID)
@@ -126,7 +128,7 @@ def _delivered(spark: SparkSession, folder: str, name: str, results: DataFrame,
 
 def _candles(spark: SparkSession, folder: str, name: str, compat: bool) -> DataFrame:
     t, _, s = _feeds(spark, folder)
-    return _delivered(spark, folder, name, PC.price_candles(t, s, compat=compat), PC.CANDLE_COLUMNS, D.parse_ticks(t), D.parse_contracts(s))
+    return _delivered(spark, folder, name, lambda: PC.price_candles(t, s, compat=compat, keep_match_flag=True), PC.CANDLE_COLUMNS, D.parse_ticks(t), D.parse_contracts(s))
 
 
 def price_candles(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,15 +180,15 @@ def position_sentiments(spark: SparkSession, folder: str) -> DataFrame:
     return PO.position_sentiments(o, t)
 
 
-def _oi_results(spark: SparkSession, folder: str, compat: bool = False) -> DataFrame:
+def _oi_results(spark: SparkSession, folder: str) -> DataFrame:
     t, o, s = _feeds(spark, folder)
-    return PO.oi_analysis(o, t, s, compat=compat)
+    return PO.oi_analysis(o, t, s)
 
 
 def _oi_delivered(spark: SparkSession, folder: str, name: str, compat: bool) -> DataFrame:
     t, o, s = _feeds(spark, folder)
     return _delivered(
-        spark, folder, name, _oi_results(spark, folder, compat), PO.OI_COLUMNS, D.parse_ticks(t), D.parse_snapshots(o), D.parse_contracts(s)
+        spark, folder, name, lambda: PO.oi_analysis(o, t, s, compat=compat, keep_match_flag=True), PO.OI_COLUMNS, D.parse_ticks(t), D.parse_snapshots(o), D.parse_contracts(s)
     )
 
 
@@ -256,10 +258,12 @@ def unmatched_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def symbol_lookup_counts(spark: SparkSession, folder: str) -> DataFrame:
-    t, o, s = _feeds(spark, folder)
-    candles = PC.price_candles(t, s, keep_match_flag=True)
-    results = PO.oi_analysis(o, t, s, keep_match_flag=True)
-    return PK.symbol_lookup_counts(s, candles, results)
+    """Runs both main jobs; returns what they counted on the way."""
+    observed = {}
+    for job in (price_candles, oi_analysis):
+        job(spark, folder)
+        observed[job.__name__] = spark.read.parquet(os.path.join(job_dir(spark, job.__name__, folder), "lookups")).first().asDict()
+    return PK.symbol_lookup_counts(FS.contracts(spark, folder), observed)
 
 
 # Landing, publishing and maintained tables --------------------------------
@@ -453,3 +457,8 @@ def candle_corrections(spark: SparkSession, folder: str) -> DataFrame:
 def grace_dropped_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Ticks that came too late for a window of the live candle job."""
     return PD.dropped_ticks(FS.ticks(spark, folder), _deliveries(spark, folder))
+
+
+def partition_clock_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticks that the live candle job drops though their own partition was in time."""
+    return PD.partition_clock_ticks(FS.ticks(spark, folder), _deliveries(spark, folder))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.ordering import record_order
@@ -76,41 +76,16 @@ def unmatched_tokens(tick_messages: DataFrame, oi_messages: DataFrame, symbol_me
     return out.select("feed", "token", "records")
 
 
-def symbol_lookup_counts(symbol_messages: DataFrame, candles: DataFrame, oi_results: DataFrame) -> DataFrame:
-    """Contract records and failed lookups of each enriched job.  ``candles``
-    and ``oi_results`` carry the ``_matched`` flag of the enrichment."""
-    sym = D.distinct_records(D.decode_contracts(symbol_messages)).select(
-        F.lit("symbols").alias("src"), F.lit(True).alias("_matched")
-    )
-    rows = sym.unionByName(candles.select(F.lit("price_candles").alias("src"), "_matched")).unionByName(
-        oi_results.select(F.lit("oi_analysis").alias("src"), "_matched")
-    )
-    src = F.col("src")
-    totals = rows.agg(
-        F.count_if(src == "symbols").alias("symbols"),
-        *[
-            F.count_if(src == j).alias(f"{j}_results")
-            for j in ("price_candles", "oi_analysis")
-        ],
-        *[
-            F.count_if((src == j) & ~F.col("_matched")).alias(f"{j}_unmatched")
-            for j in ("price_candles", "oi_analysis")
-        ],
-    )
-    per_job = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(j).alias("job"),
-                    F.col("symbols").alias("symbol_records"),
-                    F.col(f"{j}_results").alias("results"),
-                    F.col(f"{j}_unmatched").alias("unmatched"),
-                )
-                for j in ("price_candles", "oi_analysis")
-            ]
-        )
-    )
-    return totals.select(per_job.alias("r")).select("r.job", "r.symbol_records", "r.results", "r.unmatched")
+def observed_lookups(results: DataFrame, counts: Observation) -> DataFrame:
+    """Counts an enriched job's results, and those without a contract, while
+    the job runs.  ``results`` carry the ``_matched`` flag of the enrichment."""
+    return results.observe(counts, F.count(F.lit(1)).alias("results"), F.count_if(~F.col("_matched")).alias("unmatched")).drop("_matched")
+
+
+def symbol_lookup_counts(symbol_messages: DataFrame, observed: dict[str, dict[str, int]]) -> DataFrame:
+    """Contract records, and the results and failed lookups observed in each job."""
+    jobs = [F.struct(F.lit(job).alias("job"), F.col("symbol_records"), *[F.lit(c[k]).cast("long").alias(k) for k in ("results", "unmatched")]) for job, c in observed.items()]
+    return D.distinct_records(D.decode_contracts(symbol_messages)).agg(F.count(F.lit(1)).alias("symbol_records")).select(F.inline(F.array(*jobs)))
 
 
 def contract_history(symbol_messages: DataFrame) -> DataFrame:

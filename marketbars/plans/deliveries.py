@@ -177,3 +177,25 @@ def dropped_ticks(tick_messages: DataFrame, deliveries: DataFrame, widths=config
     windows = [F.struct(F.lit(w).alias("minutes"), F.timestamp_micros(s).alias("window_start"), closing_batch(s + F.lit(w * MICROS_PER_MINUTE), clock).alias("closed_in")) for w, s in starts.items()]
     late = points.select("*", F.inline(F.array(*windows))).where("closed_in < batch")
     return late.select("minutes", "window_start", "token", "ts", "partition", "offset", "pos", "price", "batch", "closed_in")
+
+
+def partition_clock_ticks(tick_messages: DataFrame, deliveries: DataFrame, widths=config.CANDLE_WIDTHS, zone: str = config.DEFAULT_ZONE, grace_seconds: int = config.GRACE_SECONDS) -> DataFrame:
+    """Ticks that a service drops only because other partitions ran ahead.
+
+    One clock follows the whole feed, as the services' does, and one each
+    partition: the latest timestamp delivered before a tick's own batch.  Listed
+    are the ticks that come past the end of their window and its grace by the
+    first clock but not by the second, a row for each width.  The clocks come
+    from one row per partition and batch."""
+    points = interim(tick_points(D.decode_ticks(first_delivered(tick_messages, deliveries).where("batch is not null")), "batch", "partition", "offset", "pos"))
+    highs = points.groupBy("partition", "batch").agg(F.max("ts").alias("high"))
+    before = lambda *keys: F.max("high").over(Window.partitionBy(*keys).orderBy("batch").rangeBetween(Window.unboundedPreceding, -1))
+    clocks = highs.select("partition", "batch", before().alias("feed_clock"), before("partition").alias("partition_clock"))
+    starts = [F.struct(F.lit(w).alias("minutes"), window_start_micros(F.col("ts"), w, zone).alias("start")) for w in validate_widths(widths, zone)]
+    due = F.col("start") + F.col("minutes").cast("long") * F.lit(MICROS_PER_MINUTE) + F.lit(grace_seconds * 1_000_000)
+    late = lambda clock: F.coalesce(F.unix_micros(clock) >= due, F.lit(False))
+    ahead = points.join(clocks, ["partition", "batch"]).where(F.col("partition_clock").isNull() | (F.col("feed_clock") > F.col("partition_clock")))
+    found = ahead.select("*", F.inline(F.array(*starts))).where(late(F.col("feed_clock")) & ~late(F.col("partition_clock")))
+    return found.dropDuplicates(["minutes", "partition", "offset", "pos"]).select(
+        "minutes", "partition", "offset", "pos", "token", "ts", F.timestamp_micros("start").alias("window_start"), "batch", "feed_clock", "partition_clock"
+    )

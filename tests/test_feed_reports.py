@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from conftest import at, envelope
+from marketbars import jobs
 from marketbars.plans import contracts, feed_quality, open_interest
 
 
@@ -93,3 +94,18 @@ def test_repeated_keys_of_whole_json_objects(spark):
     texts = ['{"a": {}, "b": {}, "a": {}, "A": {}}', '{"a": 1, "a": 2} more', "{'a': 1, 'a': 2}", '{"a": 1, "a": 2', '["a", "a"]', '{"a": {"b": 1, "b": 2}}', '{"a": 1, "a": NaN}']
     feed = envelope(spark, [(0, i, 0, text) for i, text in enumerate(texts)] * 2)
     assert rows(feed_quality.duplicate_map_keys(feed).select("offset", "map_key", "occurrences")) == {(0, "a", 2)}
+
+
+def test_lookups_are_counted_as_the_jobs_run(spark, tmp_path):
+    """Tokens 1 and 2 trade, 1 has a contract; replayed copies count once."""
+    repeated = contract(1, 0, ("1", "N"), ("9", "M"))
+    feeds = {
+        "tick_messages": [ticks(0, 1, 0, 1, 2), ticks(0, 2, 90_000, 1)],
+        "oi_messages": [snapshots(0, 1, 0, 2), snapshots(0, 2, 1000, 1, 2)],
+        "symbol_messages": [repeated, repeated, contract(2, 5000, ("1", "O"))],
+    }
+    for name, messages in feeds.items():
+        envelope(spark, messages).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = rows(jobs.symbol_lookup_counts(spark, str(tmp_path)))
+    # Candles of token 1: two of one minute, one of each other width; of token 2 one at each width.
+    assert found == {("price_candles", 3, 13, 6), ("oi_analysis", 3, 14, 7)}

@@ -208,5 +208,19 @@ def test_corrections_and_dropped_ticks(spark):
                 late |= {(width, r[0], r[4][0], closing) for r in whole if r[4][0] > closing}
     rows = PD.candle_corrections(feed, contracts, log, WIDTHS).collect()
     assert {(r.token, r.windowInterval, since_base(r.window_start), r.status, r.open, r.high, r.low, r.close, r.missed_ticks) for r in rows} == expected
+    # Late ticks form a partition of their own, whose clock lags behind.
+    stalled = {t[0] for t in TICKS if t[4][0] > t[1] // (2 * MINUTE)}
+    apart = lambda df: df.where("partition = 0").withColumn("partition", F.col("offset").isin(*stalled).cast("int")).coalesce(2)
+    clock = lambda batch, rows: max((r[1] for r in rows if r[4][0] < batch), default=-1)
+    listed = set()
+    for width in WIDTHS:
+        for r in TICKS:
+            due = r[1] - r[1] % (width * MINUTE) + width * MINUTE + GRACE
+            own = clock(r[4][0], [t for t in TICKS if (t[0] in stalled) == (r[0] in stalled)])
+            if clock(r[4][0], TICKS) >= due > own:
+                listed.add((width, int(r[0] in stalled), r[0], r[4][0]))
+    rows = PD.partition_clock_ticks(apart(feed), apart(log.where(F.col("topic") == config.TICK_TOPIC)), WIDTHS).collect()
+    assert listed and len(rows) == len(listed) and {(r.minutes, r.partition, r.offset, r.batch) for r in rows} == listed
+    assert PD.partition_clock_ticks(feed.where("partition = 0"), log, WIDTHS).isEmpty()
     dropped = PD.dropped_ticks(feed, log, WIDTHS).collect()
     assert late and {(r.minutes, r.offset, r.batch, r.closed_in) for r in dropped} == late and len(dropped) == len(late)
