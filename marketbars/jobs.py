@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from marketbars import config
 from marketbars.plans import candles as PC
 from marketbars.plans import contracts as PK
+from marketbars.plans import daily as PE
 from marketbars.plans import deliveries as PD
 from marketbars.plans import feed_quality as PQ
 from marketbars.plans import landing as PL
@@ -321,12 +322,29 @@ def candles_day_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def oi_day_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Recompute one local day of open-interest results and replace that day.
+    Of earlier days only the day-end table of ticks is read, once it has them."""
     t, o, s = _feeds(spark, folder)
-    table = os.path.join(job_dir(spark, "oi_day_backfill", folder), "oi_results")
-    PT.backfill_day(PT.oi_for_day(o, t, s, BACKFILL_DAY), table, BACKFILL_DAY)
+    out = job_dir(spark, "oi_day_backfill", folder)
+    table = os.path.join(out, "oi_results")
+    earlier = PE.last_ticks_before(PE.keep_days(t, os.path.join(out, "day_ticks"), PE.day_ticks, before=BACKFILL_DAY), BACKFILL_DAY)
+    with interim_removed(spark):
+        PT.backfill_day(PT.oi_for_day(o, t, s, BACKFILL_DAY, earlier=earlier), table, BACKFILL_DAY)
     return spark.read.parquet(table).where(F.col("day") == BACKFILL_DAY).drop("day")
 
 
+def end_of_day_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Brings the day-end tables up to date and writes the report by day; a
+    rerun replaces the days it covers."""
+    t, o, s = _feeds(spark, folder)
+    out = job_dir(spark, "end_of_day_report", folder)
+    ticks, interest = (PE.keep_days(m, os.path.join(out, name), summary) for m, name, summary in ((t, "day_ticks", PE.day_ticks), (o, "day_interest", PE.day_interest)))
+    PT.overwrite_partitions(PE.end_of_day_report(ticks, interest, s), os.path.join(out, "report"), "trade_date")
+    rejects = reduce(DataFrame.unionByName, [D.rejected(p) for p in (D.parse_ticks(t), D.parse_snapshots(o), D.parse_contracts(s))])
+    rejects.dropDuplicates(FS.MESSAGE_ID).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    return spark.read.parquet(os.path.join(out, "report")).select(*PE.REPORT_COLUMNS)
+
+
 def symbol_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the contract feed to the maintained contracts table one local
     publication day at a time, in order; returns the table."""

@@ -33,12 +33,16 @@ def snapshot_points(snapshots: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def priced_snapshots(oi_messages: DataFrame, tick_messages: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def priced_snapshots(
+    oi_messages: DataFrame, tick_messages: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, earlier: DataFrame | None = None
+) -> DataFrame:
     """Snapshots carrying the price and volume of their token's latest tick at
     or before them (their own when there is none), with ``matched``.
+    ``earlier`` has ticks from before the messages, as ``tick_points`` gives them.
     Replayed copies of a snapshot give identical rows."""
     snaps = snapshot_points(D.decode_snapshots(oi_messages))
     ticks = tick_points(D.decode_ticks(tick_messages))
+    ticks = ticks if earlier is None else ticks.unionByName(earlier)
     return overlay_latest_tick(snaps, ticks, bucket_seconds)
 
 
@@ -57,9 +61,11 @@ def snapshots_without_tick(oi_messages: DataFrame, tick_messages: DataFrame) ->
     return o.groupBy("token").agg(F.count(F.lit(1)).alias("snapshots"), F.min("ts").alias("first_ts"))
 
 
-def first_last_bars(oi_messages: DataFrame, tick_messages: DataFrame, widths=config.OI_WIDTHS, zone: str = config.DEFAULT_ZONE) -> DataFrame:
+def first_last_bars(
+    oi_messages: DataFrame, tick_messages: DataFrame, widths=config.OI_WIDTHS, zone: str = config.DEFAULT_ZONE, earlier: DataFrame | None = None
+) -> DataFrame:
     widths = validate_widths(widths, zone)
-    priced = priced_snapshots(oi_messages, tick_messages)
+    priced = priced_snapshots(oi_messages, tick_messages, earlier=earlier)
     return B.multi_width_bars(priced, widths, zone, B.FIRST_LAST_OI)
 
 
@@ -128,13 +134,14 @@ def oi_analysis(
     zone: str = config.DEFAULT_ZONE,
     compat: bool = False,
     keep_match_flag: bool = False,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Classified, enriched open-interest changes at every width in one output.
 
     ``compat=True`` reproduces the original service's labels (zero changes as
     falls, short labels exchanged), its ``windowInterval`` of -1000 * N, and
     'null' for null contract parts in the symbol."""
-    results = classified(first_last_bars(oi_messages, tick_messages, widths, zone), zone, compat)
+    results = classified(first_last_bars(oi_messages, tick_messages, widths, zone, earlier), zone, compat)
     current = latest_contracts(D.decode_contracts(symbol_messages))
     enriched = with_contracts(results, current, compat=compat)
     cols = OI_COLUMNS + (["_matched"] if keep_match_flag else [])

@@ -22,7 +22,7 @@ from marketbars.plans import open_interest as PO
 from marketbars.sources import decode as D
 
 
-def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -94,20 +94,21 @@ def candles_for_day(
 
 def oi_for_day(
     oi_messages: DataFrame, tick_messages: DataFrame, symbol_messages: DataFrame, day: str,
-    zone: str = config.DEFAULT_ZONE, widths=config.OI_WIDTHS,
+    zone: str = config.DEFAULT_ZONE, widths=config.OI_WIDTHS, earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Open-interest results whose window starts on local day ``day``: that
-    day's snapshots, priced from every tick up to the end of the day."""
+    day's snapshots, priced from the day's ticks and, before its first, from
+    ``earlier``, each token's latest tick of the days before."""
     start, end = day_bounds(day, zone)
-    snaps = oi_messages.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
-    ticks = tick_messages.where(F.col("timestamp") < F.lit(end))
-    out = PO.oi_analysis(snaps, ticks, symbol_messages, widths, zone)
+    of_day = (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end))
+    ticks = tick_messages.where(of_day if earlier is not None else F.col("timestamp") < F.lit(end))
+    out = PO.oi_analysis(oi_messages.where(of_day), ticks, symbol_messages, widths, zone, earlier=earlier)
     return out.where(F.col("windowStart").startswith(day))
 
 
 def backfill_day(results: DataFrame, table: str, day: str) -> None:
     """Replace day ``day`` of a result table partitioned by ``day``."""
-    _overwrite_partitions(results.withColumn("day", F.lit(day)), table, "day")
+    overwrite_partitions(results.withColumn("day", F.lit(day)), table, "day")
 
 
 CONTRACT_TABLE_COLUMNS = ["instrument_token", *CONTRACT_FIELDS, "ts"]
