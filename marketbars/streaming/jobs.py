@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketbars.operators.latest import latest_contracts
+from marketbars.functions.ordering import ORDER_TYPE
+from marketbars.operators.latest import latest_contracts, tick_points
 from marketbars.plans.candles import CANDLE_COLUMNS
 from marketbars.plans.open_interest import OI_COLUMNS
 from marketbars.plans.landing import FEEDS, land_feed, read_landed
-from marketbars.plans.tables import CONTRACT_TABLE_COLUMNS, make_folder
+from marketbars.plans.tables import CONTRACT_TABLE_COLUMNS, make_folder, path_exists
+from marketbars.sources import decode as D
 from marketbars.sources.feeds import ENVELOPE_SCHEMA
 from marketbars.streaming import live
 
@@ -95,10 +97,34 @@ def priced_snapshots_stream(spark: SparkSession, oi_source: str | DataFrame, tic
     return live.first_prices(live.read_results(spark, work, "priced"))
 
 
+LATEST = {"ts": "timestamp", "price": "double", "volume": "int"}
+
+
 def latest_ticks_stream(spark: SparkSession, tick_source: str | DataFrame, work: str, available_now: bool = True) -> DataFrame | list:
-    """Keeps the latest tick of every token as a table that each micro-batch
-    brings up to date."""
-    query = live.live_latest_ticks(together(spark, ticks=tick_source), work, available_now)
-    if not available_now:
-        return [query]
-    return live.read_newest(spark, work, "latest_ticks").select("token", "ts", F.col("price").alias("last_price"), F.col("volume").alias("volume_traded"))
+    """Keeps the latest tick of every token in Spark's own streaming state.
+
+    A micro-batch writes the tokens that it changes, and Spark removes outdated
+    files.  ``read_latest_ticks`` reads the table at any time."""
+    points = tick_points(D.decode_ticks(read_source(spark, tick_source)))
+    latest = points.groupBy("token").agg(*[F.max_by(c, "ord").alias(c) for c in LATEST])
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        writer = latest.writeStream.outputMode("update").format("noop").option("checkpointLocation", f"{work}/latest_ticks")
+        query = live.started(writer, available_now)
+    finally:
+        spark.conf.set(setting, before)
+    return read_latest_ticks(spark, work) if available_now else [query]
+
+
+def read_latest_ticks(spark: SparkSession, work: str) -> DataFrame:
+    """``token, ts, last_price, volume_traded`` as of the last micro-batch."""
+    if path_exists(spark, f"{work}/latest_ticks/state/0/0"):
+        state = spark.read.format("statestore").load(f"{work}/latest_ticks")
+        # For each value the state has the value and the order key it was chosen by.
+        held = F.col("value").cast("struct<" + ",".join(f"{c}: {kind}, {c}_ord: {ORDER_TYPE}" for c, kind in LATEST.items()) + ">")
+        rows = state.select(F.col("key.token").alias("token"), held.alias("held"))
+    else:
+        rows = spark.createDataFrame([], "token int, held struct<ts: timestamp, price: double, volume: int>")
+    return rows.select("token", "held.ts", F.col("held.price").alias("last_price"), F.col("held.volume").alias("volume_traded"))

@@ -219,12 +219,6 @@ def read_results(spark: SparkSession, work: str, name: str = "results") -> DataF
     return spark.read.option("basePath", f"{work}/{name}").parquet(f"{work}/{name}/turn=*").drop("turn")
 
 
-def read_newest(spark: SparkSession, work: str, name: str) -> DataFrame:
-    """The last version of a table that a service keeps up to date."""
-    versions = spark.read.option("basePath", f"{work}/{name}").parquet(f"{work}/{name}/turn=*")
-    return versions.where(F.col("turn") == versions.agg(F.max("turn")).first()[0]).drop("turn")
-
-
 def first_prices(priced: DataFrame) -> DataFrame:
     """Each snapshot once, with the price of its first delivery."""
     values = ["ts", "token", "oi", "price", "volume", "matched"]
@@ -270,9 +264,3 @@ def live_open_interest(
 def live_prices(messages: DataFrame, work: str, available_now: bool = False, every: str = "2 seconds"):
     """Prices each snapshot as it arrives, into the table ``priced``."""
     return follow(messages, work, lambda tables, arrived: price_snapshots(tables, arrived), available_now, every)
-
-
-def live_latest_ticks(messages: DataFrame, work: str, available_now: bool = False, every: str = "2 seconds"):
-    """Keeps the latest tick of every token in the table ``latest_ticks``."""
-    points = lambda arrived: tick_points(D.decode_ticks(of(arrived, "ticks")), "batch")
-    return follow(messages, work, lambda tables, arrived: keep_latest_ticks(tables, points(arrived)), available_now, every)

@@ -8,6 +8,7 @@ import time
 import pytest
 
 from conftest import envelope
+from marketbars.operators.latest import latest_ticks
 from marketbars.plans import landing as PL
 from marketbars.plans import tables as PT
 from marketbars.sources import decode as D
@@ -66,6 +67,18 @@ def test_runs_resume_and_report(spark, tmp_path, monkeypatch):
     assert [tuple(i) for i in held.intervals] == [(2, 2), (5, 5)]
 
 
+def test_latest_ticks_stay_in_streaming_state(spark, tmp_path):
+    """The second run brings an older tick of token 7 and a new token."""
+    source, work = str(tmp_path / "ticks"), str(tmp_path / "work")
+    assert SJ.latest_ticks_stream(spark, spark.readStream.schema(envelope(spark, []).schema).parquet(str(tmp_path)), str(tmp_path / "none")).count() == 0
+    for step, expected in (([tick(1, 5000, 5.0), tick(2, 9000, 6.0)], {(7, 6.0, 2)}), ([tick(3, 7000, 7.0), tick(4, 0, 8.0, token=8)], {(7, 6.0, 2), (8, 8.0, 4)})):
+        envelope(spark, step).coalesce(1).write.mode("append").parquet(source)
+        found = SJ.latest_ticks_stream(spark, source, work).collect()
+        assert {(r.token, r.last_price, r.volume_traded) for r in found} == expected
+    everything = latest_ticks(D.decode_ticks(spark.read.parquet(source)))
+    assert sorted(everything.collect()) == sorted(found)
+
+
 def test_contracts_table_keeps_newer_records(spark, tmp_path):
     table = str(tmp_path / "contracts")
     batch = lambda offset, ms, name, token="1": envelope(spark, [(0, offset, ms, [{"instrument_token": token, "name": name}])])
