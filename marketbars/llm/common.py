@@ -26,6 +26,13 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def numbered(df: DataFrame, *names: str) -> tuple[DataFrame, list[str]]:
+    """The table with its columns called c0, c1 and so on, so that none clashes
+    with an operator's own, and what the named ones are called there."""
+    places = {name.lower(): f"c{i}" for i, name in enumerate(df.columns)}
+    return df.toDF(*places.values()), [places[name.lower()] for name in names]
+
+
 def fold(key: Column, n: int) -> Column:
     """A stable split of rows into ``n`` folds by the key's text."""
     return F.crc32(key.cast("string").cast("binary")) % n

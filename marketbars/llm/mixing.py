@@ -13,7 +13,7 @@ from math import gcd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketbars.llm.common import WORD, quoted, table
+from marketbars.llm.common import WORD, numbered, table
 
 REPEATS = 3
 
@@ -80,10 +80,12 @@ def mix(docs: DataFrame, text: str = "text", key: str = "doc_id", source: str =
 
     The driver sees one row per source and one per shard, not documents."""
     spark, added = docs.sparkSession, ("size", "source_size", "target", "taken")
-    keep = [c for c in docs.columns if c.lower() not in added]
+    names = docs.columns
+    docs, (text, key, source) = numbered(docs, text, key, source)
+    keep = {c: name for c, name in zip(docs.columns, names) if name.lower() not in added}
     sized = docs.select(
-        *[quoted(c) for c in keep], F.coalesce(F.regexp_count(quoted(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"), quoted(source).alias("_source"),
-        F.xxhash64(quoted(key), F.lit(seed)).alias("_draw"),
+        *docs.columns, F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.col(source).alias("_source"),
+        F.xxhash64(key, F.lit(seed)).alias("_draw"),
     )
     found = sized.groupBy("_source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
     found.sort(key=lambda r: (r._source is None, (r._source or "").encode("utf-8", "surrogatepass")))
@@ -108,7 +110,7 @@ def mix(docs: DataFrame, text: str = "text", key: str = "doc_id", source: str =
             plan.append((r._id, r._shard, r.size, m, n // m if m else 0, n % m if m else 0, jump, (seed * 7919 + r._shard * 104729) % max(m, 1)))
     cells = spark.createDataFrame(plan, "_id int, _shard long, _line long, _blocks long, _whole long, _part long, _jump long, _shift long")
 
-    before = Window.partitionBy("_id", "_shard").orderBy("_draw", quoted(key)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("_id", "_shard").orderBy("_draw", key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     lined = placed.withColumn("_end", F.sum("size").over(before)).withColumn("_start", F.col("_end") - F.col("size")).join(F.broadcast(cells), ["_id", "_shard"])
     part = F.expr("""
         aggregate(
@@ -116,7 +118,7 @@ def mix(docs: DataFrame, text: str = "text", key: str = "doc_id", source: str =
           (sum, i) -> sum + if((_jump * i + _shift) % _blocks < _part,
             least(_end, (i + 1) * _line div _blocks) - greatest(_start, i * _line div _blocks), 0L))""")
     taken = F.when(F.col("size") == 0, F.lit(0)).otherwise(F.col("_whole") * F.col("size") + F.when(F.col("_part") > 0, part).otherwise(0)).cast("long")
-    return lined.select(*[quoted(c) for c in keep], "size", "source_size", "target", taken.alias("taken"))
+    return lined.select(*[F.col(c).alias(name) for c, name in keep.items()], "size", "source_size", "target", taken.alias("taken"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

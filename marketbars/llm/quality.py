@@ -131,22 +131,22 @@ def train(bags: list[np.ndarray], labels: np.ndarray, hidden: int = 24, units: i
     return model
 
 
-def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", documents: int = 3000, max_passages: int = 40) -> AttentionModel | None:
+def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", documents: int = 3000, text_bytes: int = 32 << 20) -> AttentionModel | None:
     """Learns from about ``documents`` rows of ``labels`` (key, 0/1 label),
     drawn by a hash of the key at the labels' own proportions; None where none
     of them names a document.
 
-    Only the drawn labels are broadcast.  To bound what reaches the driver, a
-    drawn document trains with at most ``max_passages`` passages, evenly
-    spaced over the whole text; scoring always reads every passage."""
+    Only the drawn labels are broadcast.  A drawn document trains with all its
+    passages.  To bound what reaches the driver, fewer are drawn where texts
+    are so long that together they would hold more than ``text_bytes``."""
     known = labels.where(quoted(label).isin(0, 1)).select(quoted(key).alias("k"), quoted(label).alias("y"))
-    share = 1e6 * documents / max(1, known.count())
+    usual = docs.agg(F.avg(F.octet_length(quoted(text)))).first()[0] or 1
+    share = 1e6 * min(documents, text_bytes / usual) / max(1, known.count())
     few = known.where(F.pmod(F.xxhash64(F.col("k").cast("string")), F.lit(1_000_000)) < share)
     drawn = docs.select(quoted(key).alias("k"), quoted(text).alias("t")).join(F.broadcast(few), "k")
 
     def encoded(texts: list[bytes | None]) -> list:
-        bags = [passages(t) for t in texts]
-        return [[b[np.linspace(0, len(b) - 1, min(len(b), max_passages)).astype(int)].astype(np.float16).tobytes() for b in bags]]
+        return [[passages(t).astype(np.float16).tobytes() for t in texts]]
 
     rows = annotate(drawn, "t", encoded, [T.StructField("bag", T.BinaryType())], keep=["k", "y"]).collect()
     if not rows:

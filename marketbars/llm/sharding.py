@@ -10,11 +10,12 @@ Then the rows move once.  Everything runs as DataFrame operations.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import floor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketbars.llm.common import cut, quoted, table
+from marketbars.llm.common import cut, numbered, table
 
 
 @dataclass
@@ -59,8 +60,9 @@ def unsettled(found: list[Interval], shards: int, tolerance: float, most: int) -
     slack = tolerance * total / shards
     for i in found:
         ends = below, below + i.bytes
-        target = round(ends[0] * shards / total + 0.5) * total / shards if total else 0
-        inside = ends[0] + slack < target < ends[1] - slack
+        # The first boundary that is not close to the start may still be close to the end.
+        target = (floor((ends[0] + slack) * shards / total) + 1) * total / shards if total else 0
+        inside = target < ends[1] - slack
         if i.divisible() and (i.bytes > most or inside):
             out.append(i)
         below = ends[1]
@@ -107,9 +109,11 @@ def shard(docs: DataFrame, shards: int = 16, text: str = "text", key: str = "doc
     are larger than that.  Copies of a text share a shard unless a boundary has
     to pass through them.  A null text counts as empty; rows equal in text and
     key cannot be parted.  An empty table stays empty."""
-    keep = [c for c in docs.columns if c.lower() not in ("size", "shard", "slot")]
-    size = (F.coalesce(F.octet_length(quoted(text)), F.lit(0)) + 1).cast("long")
-    keyed = docs.select(*[quoted(c) for c in keep], size.alias("_size"), positive_hash(quoted(text)).alias("_text"), positive_hash(quoted(key)).alias("_key"))
+    names = docs.columns
+    docs, (text, key) = numbered(docs, text, key)
+    keep = {c: name for c, name in zip(docs.columns, names) if name.lower() not in ("size", "shard", "slot")}
+    size = (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
+    keyed = docs.select(*keep, size.alias("_size"), positive_hash(F.col(text)).alias("_text"), positive_hash(F.col(key)).alias("_key"))
     levels, found = probe(cut(keyed.select("_size", "_text", "_key")), shards, tolerance, task_bytes)
     total, below, homes, filled = sum(i.bytes for i in found), 0, [], [0] * shards
     for i in found:
@@ -121,7 +125,7 @@ def shard(docs: DataFrame, shards: int = 16, text: str = "text", key: str = "doc
     order = Window.partitionBy("_node").orderBy("_text", "_key")
     return (
         located(keyed, levels).withColumn("_rank", F.row_number().over(order)).join(F.broadcast(places), "_node")
-        .select(*[quoted(c) for c in keep], F.col("_size").alias("size"), "shard", (F.col("_before") + F.col("_rank") - 1).alias("slot"))
+        .select(*[F.col(c).alias(name) for c, name in keep.items()], F.col("_size").alias("size"), "shard", (F.col("_before") + F.col("_rank") - 1).alias("slot"))
     )
 
 

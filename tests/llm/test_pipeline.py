@@ -32,6 +32,12 @@ def test_stages_take_effect(spark, tmp_path):
         assert stage(spark, empty, str(tmp_path)).count() == 0
 
 
+def test_documents_without_id_stay(spark, tmp_path):
+    docs = spark.createDataFrame([(None, prose(1, 30), "x"), (1, prose(2, 30), "x"), (2, prose(2, 30), "x")], "doc_id long, text string, component string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {None, 1}
+
+
 def test_documents_without_labels_stay(spark, tmp_path):
     rows = [(i, t, None) for i, t, *_ in odd_rows()]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
