@@ -48,10 +48,11 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document of the least id of every group of near duplicates,
-    once if its row is repeated."""
+    once if its row is repeated.  Documents without an id belong to no group
+    and all stay."""
     kept = near_duplicates(docs).where("key = component").select(F.col("key").alias("doc_id")).distinct()
     once = docs.join(kept, "doc_id", "left_semi").withColumn(ROW, F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")))
-    return once.where(quoted(ROW) == 1).select(*[quoted(c) for c in docs.columns])
+    return once.where(quoted(ROW) == 1).select(*[quoted(c) for c in docs.columns]).unionAll(docs.where("doc_id is null"))
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
