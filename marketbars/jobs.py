@@ -23,6 +23,7 @@ from marketbars.plans import contracts as PK
 from marketbars.plans import daily as PE
 from marketbars.plans import deliveries as PD
 from marketbars.plans import feed_quality as PQ
+from marketbars.plans import indicators as PI
 from marketbars.plans import landing as PL
 from marketbars.plans import open_interest as PO
 from marketbars.plans import options as PP
@@ -145,6 +146,10 @@ def volume_candles(spark: SparkSession, folder: str) -> DataFrame:
     return PC.volume_candles(FS.ticks(spark, folder))
 
 
+def candle_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    return PI.candle_indicators(FS.ticks(spark, folder))
+
+
 def candles_any_width(spark: SparkSession, folder: str) -> DataFrame:
     t, _, s = _feeds(spark, folder)
     return PC.candles_any_width(t, s, (2, 4, 10, 12, 20))
@@ -214,6 +219,10 @@ def oi_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     return PO.oi_label_counts(_oi_results(spark, folder))
 
 
+def position_phases(spark: SparkSession, folder: str) -> DataFrame:
+    return PI.position_phases(_oi_results(spark, folder))
+
+
 def option_chain(spark: SparkSession, folder: str) -> DataFrame:
     t, o, s = _feeds(spark, folder)
     return PP.option_chain(o, t, s)
@@ -223,6 +232,11 @@ def expiry_max_pain(spark: SparkSession, folder: str) -> DataFrame:
     return PP.expiry_max_pain(option_chain(spark, folder))
 
 
+def spot_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    t, o, s = _feeds(spark, folder)
+    return PP.spot_volatility(o, t, s)
+
+
 def candle_oi_price_gap(spark: SparkSession, folder: str) -> DataFrame:
     t, o, _ = _feeds(spark, folder)
     return PO.candle_oi_price_gap(o, t, 60)

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketbars import config
 from marketbars.functions.ordering import record_order
 from marketbars.functions.symbols import expiry_code
+from marketbars.functions.windows import micros_to_ts, window_start_micros
 from marketbars.operators.latest import latest_contracts, tick_points
 from marketbars.operators.overlay import overlay_latest_tick
+from marketbars.plans.indicators import closing_prices
 from marketbars.sources import decode as D
 
 SIDES = {"call": "CE", "put": "PE"}
+UNDERLYINGS = ["EQ", "IDX"]  # types of the contracts that have a spot price
 
 
 def option_chain(oi_messages: DataFrame, tick_messages: DataFrame, symbol_messages: DataFrame) -> DataFrame:
@@ -58,3 +62,36 @@ def expiry_max_pain(chain: DataFrame) -> DataFrame:
     )
     ratio = F.when(F.col("call_oi") != 0, F.col("put_oi") / F.col("call_oi"))
     return least.select(*group, F.col("least.strike").alias("max_pain"), "least.payout", "call_oi", "put_oi", ratio.alias("put_call_ratio"))
+
+
+def spot_volatility(oi_messages: DataFrame, tick_messages: DataFrame, symbol_messages: DataFrame, zone: str = config.DEFAULT_ZONE) -> DataFrame:
+    """Per underlying, expiry and hour: the spot price, the strike nearest to it
+    that has both a call and a put, and their prices and implied volatilities.
+
+    Ticks and snapshots are reduced to each token's last of the hour before they
+    meet contracts.  Contracts share an underlying if their names agree but for
+    case and surrounding spaces."""
+    contracts = latest_contracts(D.decode_contracts(symbol_messages)).where(F.col("name").isNotNull()).select(
+        "instrument_token", F.upper(F.trim("name")).alias("name"), "strike", "instrument_type", expiry_code(F.col("expiry")).alias("expiry_code")
+    )
+    own = F.col("token").cast("string") == F.col("instrument_token")
+    spots = closing_prices(tick_messages, (60,), zone).join(contracts.where(F.col("instrument_type").isin(UNDERLYINGS)), own)
+    spots = spots.groupBy("name", "window_start").agg(F.max_by("close", "last_ord").alias("spot"))
+
+    hour = micros_to_ts(window_start_micros(F.col("ts"), 60, zone)).alias("window_start")
+    held = ["ts", "volume", "price", "iv"]
+    snapshots = D.decode_snapshots(oi_messages).select("token", hour, record_order().alias("ord"), "ts", "volume", F.col("last_price").alias("price"), F.col("greeks_with_iv.iv").alias("iv"))
+    last = snapshots.groupBy("token", "window_start").agg(*[F.max_by(c, "ord").alias(c) for c in held], F.max("ord").alias("last_ord")).withColumnRenamed("last_ord", "ord")
+    options = contracts.where(F.col("instrument_type").isin(*SIDES.values()) & (F.col("expiry_code") != ""))
+    priced = overlay_latest_tick(last, tick_points(D.decode_ticks(tick_messages))).join(options, own)
+    at = {side: F.when(F.col("instrument_type") == kind, F.col("ord")) for side, kind in SIDES.items()}
+    values = [F.max_by(c, at[side]).alias(f"{side}_{c}") for c in ("price", "iv") for side in SIDES]
+    strikes = priced.groupBy("name", "expiry_code", "window_start", "strike").agg(*values).where("call_price is not null and put_price is not null")
+
+    found = ["strike", "spot", "call_price", "put_price", "call_iv", "put_iv"]
+    distance = F.abs(F.col("strike") - F.col("spot")).alias("distance")
+    nearest = strikes.join(spots, ["name", "window_start"]).groupBy("name", "expiry_code", "window_start").agg(F.min(F.struct(distance, *found)).alias("at"))
+    return nearest.select(
+        "name", "expiry_code", "window_start", "at.spot", "at.strike", "at.call_price", "at.put_price",
+        (F.col("at.call_price") + F.col("at.put_price")).alias("straddle"), "at.call_iv", "at.put_iv",
+    )

@@ -31,6 +31,25 @@ def test_option_chain_and_max_pain(spark):
     assert (pain.max_pain, int(pain.payout), pain.call_oi, pain.put_oi) == (120, 140, 7, 40) and pain.put_call_ratio == pytest.approx(40 / 7)
 
 
+def test_volatility_at_the_strike_nearest_to_spot(spark):
+    """Hour 0 has a tie between strikes, hour 1 takes the later underlying, hour 2 has no spot."""
+    contract = lambda token, kind, strike, name=" abc", expiry=EXPIRY: {"instrument_token": str(token), "name": name, "strike": strike, "instrument_type": kind, "expiry": expiry}
+    sides = [contract(10 + i, kind, strike) for i, (strike, kind) in enumerate((s, k) for s in (100, 110, 120) for k in ("CE", "PE"))]
+    others = [contract(1, "EQ", 0, "Abc ", None), contract(2, "IDX", 0, "ABC", None), contract(3, "CE", 105), contract(4, "PE", 105, expiry="2024-01-25"), contract(5, "EQ", 0, None)]
+    symbols = envelope(spark, [(0, 1, 0, sides + others)])
+    hour = 3_600_000
+    tick = lambda offset, ms, token, price: (0, offset, ms, {"x": {"instrument_token": token, "last_price": price, "volume_traded": 1}})
+    ticks = envelope(spark, [tick(1, 10, 1, 105.0), tick(2, 20, 2, None), tick(3, 30, 5, 120.0), tick(4, hour + 1, 1, 99.0), tick(5, hour + 2, 2, 119.0), tick(6, hour + 5, 14, 7.5)])
+    snap = lambda token, price, **more: {"token": token, "oi": 1, "last_price": price, "volume": 1, **more}
+    every = {str(t): snap(t, float(t), greeks_with_iv={"iv": t / 100}) for t in (3, 4, *range(10, 16))}
+    oi = envelope(spark, [(0, 1, 40, every), (0, 2, 50, {"a": snap(10, 20.0)}), (0, 3, hour + 9, every), (0, 4, 2 * hour, every)])
+    start = lambda n: at(n * hour).replace(tzinfo=None)
+    assert {tuple(r) for r in options.spot_volatility(oi, ticks, symbols).collect()} == {
+        ("ABC", "20240125", start(0), 105.0, 100, 20.0, 11.0, 31.0, None, 0.11),
+        ("ABC", "20240125", start(1), 119.0, 120, 7.5, 15.0, 22.5, 0.14, 0.15),
+    }
+
+
 def test_contract_versions(spark):
     record = lambda offset, ms, name: (0, offset, ms, [{"instrument_token": "1", "name": name}])
     feed = envelope(spark, [record(1, 0, "a"), record(2, 1000, "a"), record(3, 2000, None), record(3, 2000, None), record(4, 3000, "a")])
