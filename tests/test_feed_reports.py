@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
 from conftest import at, envelope
 from marketbars import jobs
+from marketbars.operators.latest import latest_ticks
 from marketbars.plans import contracts, feed_quality, open_interest
+from marketbars.sources.decode import decode_ticks
 
 
 def contract(offset: int, ms: int, *records: tuple) -> tuple:
@@ -109,3 +113,34 @@ def test_lookups_are_counted_as_the_jobs_run(spark, tmp_path):
     found = rows(jobs.symbol_lookup_counts(spark, str(tmp_path)))
     # Candles of token 1: two of one minute, one of each other width; of token 2 one at each width.
     assert found == {("price_candles", 3, 13, 6), ("oi_analysis", 3, 14, 7)}
+
+
+def test_every_message_once(spark):
+    """Copies go, messages without a value or of other topics stay."""
+    tick, other = ticks(0, 1, 0, 1), ticks(1, 1, 5, 2)
+    t = envelope(spark, [tick, other, tick, tick, (0, 2, 9, None)], "ticks")
+    o = envelope(spark, [snapshots(0, 1, 0, 1)] * 2, "oi")
+    s = envelope(spark, [(0, 1, 0, "not JSON")], "symbols")
+    text = lambda message: json.dumps(message[3]).encode()
+    assert rows(feed_quality.feed_replay_dedup(t, o, s)) == {
+        (None, text(tick), "ticks", 0, 1, naive(0)), (None, text(other), "ticks", 1, 1, naive(5)), (None, None, "ticks", 0, 2, naive(9)),
+        (None, text(snapshots(0, 1, 0, 1)), "oi", 0, 1, naive(0)), (None, b"not JSON", "symbols", 0, 1, naive(0)),
+    }
+
+
+def test_fields_that_became_zero_or_false(spark):
+    numbers = ["last_price", "last_traded_quantity", "average_traded_price", "volume_traded", "total_buy_quantity", "total_sell_quantity", "change"]
+    whole = {"instrument_token": 1, "tradable": False, **dict.fromkeys(numbers, 0)}
+    message = (0, 1, 0, {"a": whole, "b": {**whole, "change": None}, "c": {"instrument_token": 2, "tradable": True}})
+    t = envelope(spark, [message, message, (0, 2, 0, {"a": {"last_price": "high"}})])  # a copy, and a message that is rejected
+    o = envelope(spark, [(0, 1, 0, {"a": {"token": 1, "last_price": 1, "ltp_change": 1, "oi": 1, "oi_change": 1, "volume": None, "is_liquid": True}})])
+    s = envelope(spark, [(0, 1, 0, [{"instrument_token": "1"}, {"name": "no token"}, {"instrument_token": "2", "strike": 0}])])
+    expected = {("ticks", n, 2 if n == "change" else 1) for n in numbers} | {("oi", "volume", 1), ("symbols", "strike", 1)}
+    assert rows(feed_quality.defaulted_values(t, o, s).select("feed", "field", "records")) == expected
+
+
+def test_last_tick_of_each_token(spark):
+    """Equal times go by partition, then offset, then place in the message."""
+    tick = lambda token, price, volume=1: {"instrument_token": token, "last_price": price, "volume_traded": volume}
+    feed = envelope(spark, [(1, 1, 9, {"a": tick(1, 5.0), "b": tick(1, 6.0, 7)}), (0, 8, 9, {"a": tick(1, 4.0)}), (1, 0, 9, {"a": tick(1, 3.0)}), (0, 9, 2, {"a": tick(2, None)}), (0, 1, 1, {"a": tick(2, 2.0)})])
+    assert rows(latest_ticks(decode_ticks(feed)).select("token", "ts", "last_price", "volume_traded")) == {(1, naive(9), 6.0, 7), (2, naive(2), 0.0, 1)}

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import random
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import envelope
+from conftest import at, envelope
 from marketbars.functions import signals
 from marketbars.operators.overlay import overlay_latest_tick
 from marketbars.plans import open_interest as PO
+from marketbars.plans.tables import to_messages
 from test_candles import symbol_feed, tick_feed
 
 # (seq, ms, token, oi, last_price, volume)
@@ -133,3 +135,30 @@ def test_first_last_oi_lone_snapshot(spark):
     feed = oi_feed(spark, [(1, 1000, 9, 500, 3.0, 2)])
     r = PO.first_last_oi(feed, tick_feed(spark, [(1, 0, 1, 1.0, 1)]), widths=(5,)).collect()[0]
     assert (r.old_oi, r.new_oi, r.old_price, r.new_price, r.volume) == (500, 500, 3.0, 3.0, 2)
+
+
+def test_snapshots_that_no_tick_came_before(spark):
+    found = PO.snapshots_without_tick(oi_feed(spark), tick_feed(spark)).collect()
+    assert sorted(map(tuple, found)) == [(101, 1, at(1000).replace(tzinfo=None)), (303, 2, at(10000).replace(tzinfo=None))]
+
+
+def test_gap_between_candle_and_open_interest_prices(spark):
+    """Token 303 has no candles.  The first snapshot of 101 keeps its own price, 99."""
+    found = PO.candle_oi_price_gap(oi_feed(spark), tick_feed(spark), 1).collect()
+    assert sorted(map(tuple, found)) == [(101, "2024-01-02 09:00:00", 2.0, -1.0, -3.0), (101, "2024-01-02 09:01:00", 3.0, 3.0, 0.0), (202, "2024-01-02 09:00:00", 0.0, 0.0, 0.0)]
+
+
+def test_board_of_latest_windows(spark):
+    results = spark.createDataFrame(
+        [("5", 1, "09:05", "NEUTRAL", 0, None, "S"), ("5", 1, "09:00", "LONG_BUILDUP", 4, 1.0, "S"), ("15", 1, "09:00", "SHORT_BUILDUP", 4, -1.0, "S"), ("5", 2, "09:00", "NEUTRAL", 9, 0.0, "")],
+        "windowInterval string, token int, windowStart string, oiInterpretation string, oiChange long, priceChange double, symbol string",
+    )
+    found = PO.oi_latest_board(results).select(*results.columns).collect()
+    assert {tuple(r) for r in found} == {tuple(r) for r in results.collect() if r.oiInterpretation != "LONG_BUILDUP"}
+
+
+def test_results_as_messages(spark):
+    results = PO.oi_analysis(oi_feed(spark), tick_feed(spark), symbol_feed(spark), widths=(1,)).where("token = 303")
+    (row,), (message,) = results.collect(), to_messages(results, PO.OI_COLUMNS).collect()
+    sent = json.loads(message.value)
+    assert str(message.key) == "303" and list(sent) == PO.OI_COLUMNS and sent == row.asDict()
