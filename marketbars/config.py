@@ -29,6 +29,6 @@ DELIVERY_LOG = "deliveries"
 # Value that a job publishes as ``windowType``.
 WINDOW_TYPE = "minutes"
 
-# Upper bound on rows of the current-contracts table that is still shipped to
-# every executor as a broadcast; a larger table is joined by shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
+# Upper bound on the size of a contracts table that is still shipped to every
+# executor as a broadcast; a larger table is joined by shuffle.
+BROADCAST_MAX_BYTES = 256 * 2**20

@@ -9,16 +9,18 @@ from marketbars import config
 from marketbars.functions.symbols import trading_symbol, trading_symbol_compat
 
 
-def sized_broadcast(small: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``small`` for broadcast only after counting it: a table within
-    ``max_rows`` is shipped to every executor, a larger one is left to a
-    shuffle join (and to adaptive execution, which may still broadcast it when
-    its materialised size turns out small)."""
-    n = small.count()
-    return F.broadcast(small) if n <= max_rows else small
-
-
-def with_contracts(results: DataFrame, current: DataFrame, compat: bool = False, broadcast_max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+def sized_broadcast(small: DataFrame, max_bytes: int = config.BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``small``, a table of texts and numbers, for broadcast only after
+    adding up its bytes: one within ``max_bytes`` is shipped to every executor,
+    a larger one is left to a shuffle join (and to adaptive execution, which may
+    still broadcast it when its materialised size turns out small)."""
+    # A row takes 8 bytes for nulls and 8 a column, and pads each text to a multiple of 8.
+    texts = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)).cast("long") for name in small.columns]
+    held = small.agg(F.sum(sum(texts, F.lit(16 * (len(texts) + 1))))).first()[0] or 0
+    return F.broadcast(small) if held <= max_bytes else small
+
+
+def with_contracts(results: DataFrame, current: DataFrame, compat: bool = False, broadcast_max_bytes: int = config.BROADCAST_MAX_BYTES) -> DataFrame:
     """Left join of results (with an int ``token``) to current contracts by
     token text.  Adds ``exchange, expiry, instrumentType, name, strike,
     symbol``: copied from a matched contract (its nulls stay null), or '' and
@@ -36,7 +38,7 @@ def with_contracts(results: DataFrame, current: DataFrame, compat: bool = False,
         F.col("strike").alias("_strike"),
         *versions,
     )
-    c = sized_broadcast(c, broadcast_max_rows)
+    c = sized_broadcast(c, broadcast_max_bytes)
     same = F.col("token").cast("string") == F.col("_ctoken")
     if versions:
         same &= (F.col("batch") >= F.col("_since")) & (F.col("_until").isNull() | (F.col("batch") < F.col("_until")))

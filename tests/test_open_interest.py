@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from conftest import at, envelope
 from marketbars.functions import signals
+from marketbars.operators.enrich import sized_broadcast, with_contracts
+from marketbars.operators.latest import latest_contracts
 from marketbars.operators.overlay import overlay_latest_tick
 from marketbars.plans import open_interest as PO
 from marketbars.plans.tables import to_messages
+from marketbars.sources.decode import decode_contracts
 from test_candles import symbol_feed, tick_feed
 
 # (seq, ms, token, oi, last_price, volume)
@@ -162,3 +165,13 @@ def test_results_as_messages(spark):
     (row,), (message,) = results.collect(), to_messages(results, PO.OI_COLUMNS).collect()
     sent = json.loads(message.value)
     assert str(message.key) == "303" and list(sent) == PO.OI_COLUMNS and sent == row.asDict()
+
+
+def test_contract_lookup_beyond_the_broadcast_bound(spark):
+    tokens, current = spark.createDataFrame([(101,), (202,), (303,)], "token int"), latest_contracts(decode_contracts(symbol_feed(spark)))
+    joined = [sorted(map(str, with_contracts(tokens, current, broadcast_max_bytes=most).collect())) for most in (0, 10**6)]
+    assert joined[0] == joined[1] and len(joined[0]) == 3
+    table = spark.createDataFrame([("x" * 1000, None), (None, 5)], "a string, b long")  # 1001 bytes of values, 48 a row
+    hinted = lambda most: "ResolvedHint" in sized_broadcast(table, most)._jdf.queryExecution().analyzed().toString()
+    assert hinted(1097) and not hinted(1096) and hinted(10**9)
+    assert sized_broadcast(table.limit(0), 0).count() == 0
