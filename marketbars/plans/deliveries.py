@@ -73,6 +73,14 @@ def closing_batch(end: Column, clock: Clock, before: Clock = (), grace_seconds:
     return F.when(due > before[-1][1], closes) if before else closes
 
 
+def with_closing_batch(rows: DataFrame, name: str, clock: Clock, before: Clock = (), grace_seconds: int = config.GRACE_SECONDS) -> DataFrame:
+    """Adds column ``name``, the batch that closes the window of each row
+    (``end_us``), and leaves out rows of windows that none closes.  The clock is
+    searched once for each end, not for each row."""
+    ends = rows.select("end_us").distinct().withColumn(name, closing_batch(F.col("end_us"), clock, before, grace_seconds))
+    return rows.join(ends.where(F.col(name).isNotNull()), "end_us").drop("end_us")
+
+
 def closed_windows(
     bars: DataFrame, widths, zone: str, spec: B.BarSpec, clock: Clock, before: Clock = (), grace_seconds: int = config.GRACE_SECONDS
 ) -> DataFrame:
@@ -87,7 +95,7 @@ def closed_windows(
         F.struct("last_ord", (-F.col("batch")).alias("batch")).alias("last_ord"), F.inline(F.array(*starts)),
     )
     end = F.col("start_us") + F.col("minutes").cast("long") * F.lit(MICROS_PER_MINUTE)
-    timely = spread.withColumn("batch", closing_batch(end, clock, before, grace_seconds)).where("delivered <= batch")
+    timely = with_closing_batch(spread.withColumn("end_us", end), "batch", clock, before, grace_seconds).where("delivered <= batch")
     return B.finish(timely.groupBy("minutes", "token", "start_us", "batch").agg(*B.roll_up_aggs(spec)), spec, "batch")
 
 
@@ -173,9 +181,13 @@ def dropped_ticks(tick_messages: DataFrame, deliveries: DataFrame, widths=config
     points = tick_points(D.decode_ticks(first_delivered(tick_messages, deliveries).where("batch is not null")), "batch", "partition", "offset", "pos")
     points = interim(points)  # read for the clock and again for the late ones
     clock = read_clock(small_bars(points, widths, zone, B.BarSpec()))
-    starts = {w: window_start_micros(F.col("ts"), w, zone) for w in validate_widths(widths, zone)}
-    windows = [F.struct(F.lit(w).alias("minutes"), F.timestamp_micros(s).alias("window_start"), closing_batch(s + F.lit(w * MICROS_PER_MINUTE), clock).alias("closed_in")) for w, s in starts.items()]
-    late = points.select("*", F.inline(F.array(*windows))).where("closed_in < batch")
+    # A tick is late for a window that was due by the end of the batch before the tick's own.
+    earlier = [(b, high) for (b, _), (_, high) in zip(clock[1:], clock)]
+    known = F.broadcast(points.sparkSession.createDataFrame(earlier, "batch long, known_us long"))
+    starts = [F.struct(F.lit(w).alias("minutes"), window_start_micros(F.col("ts"), w, zone).alias("start_us")) for w in validate_widths(widths, zone)]
+    windows = points.join(known, "batch").select("*", F.inline(F.array(*starts))).withColumn("end_us", F.col("start_us") + F.col("minutes").cast("long") * MICROS_PER_MINUTE)
+    late = with_closing_batch(windows.where(F.col("end_us") + config.GRACE_SECONDS * 1_000_000 <= F.col("known_us")), "closed_in", clock)
+    late = late.withColumn("window_start", F.timestamp_micros("start_us"))
     return late.select("minutes", "window_start", "token", "ts", "partition", "offset", "pos", "price", "batch", "closed_in")
 
 

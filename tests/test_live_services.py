@@ -224,3 +224,18 @@ def test_corrections_and_dropped_ticks(spark):
     assert PD.partition_clock_ticks(feed.where("partition = 0"), log, WIDTHS).isEmpty()
     dropped = PD.dropped_ticks(feed, log, WIDTHS).collect()
     assert late and {(r.minutes, r.offset, r.batch, r.closed_in) for r in dropped} == late and len(dropped) == len(late)
+
+
+def test_clock_is_searched_once_for_each_window_end(spark, monkeypatch):
+    log = reduce(DataFrame.unionAll, [deliveries(spark, b) for b in range(BATCHES)])
+    feed = log.where(F.col("topic") == config.TICK_TOPIC).drop("batch")
+    searches, search = spark.sparkContext.accumulator(0), PD.closing_batch
+
+    def counted(batch):
+        searches.add(1)
+        return batch
+
+    monkeypatch.setattr(PD, "closing_batch", lambda *a, **k: F.udf(counted, "long")(search(*a, **k)))
+    PD.dropped_ticks(feed, log, WIDTHS).collect()
+    ends = sum(BATCHES * 2 // width for width in WIDTHS)
+    assert 0 < searches.value <= 2 * ends  # Spark may work a filtered column out twice
