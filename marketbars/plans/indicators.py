@@ -3,8 +3,11 @@ moving averages, relative strength, and phases of one position."""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,40 +32,54 @@ def closing_prices(tick_messages: DataFrame, widths=config.CANDLE_WIDTHS, zone:
     return B.multi_width_bars(points, validate_widths(widths, zone), zone, CLOSE)
 
 
-def _smoothed(moves: pd.Series) -> pd.Series:
+def _averaged(values: np.ndarray, weight: float) -> np.ndarray:
+    """Exponential average: the first value, which later ones enter with
+    ``weight``.  Values that are not finite are skipped, and the average ages."""
+    out, held, kept = [], math.nan, 1.0
+    for value in values.tolist():
+        kept *= 1 - weight
+        if math.isfinite(value):
+            if math.isnan(held):
+                held = value
+            elif held != value:
+                held = (kept * held + weight * value) / (kept + weight)
+            kept = 1.0
+        out.append(held)
+    return np.array(out)
+
+
+def _smoothed(moves: np.ndarray) -> np.ndarray:
     """Wilder's average: the mean of the first moves, which later ones enter
     with a weight of one in ``STRENGTH``.  The first row has no move."""
-    out = pd.Series(np.nan, index=moves.index)
-    if len(moves) > STRENGTH:
-        start = moves.iloc[STRENGTH:].copy()
-        start.iloc[0] = moves.iloc[1 : STRENGTH + 1].mean()
-        out.iloc[STRENGTH:] = start.ewm(alpha=1 / STRENGTH, adjust=False).mean()
+    out = np.full(len(moves) + 1, np.nan)
+    if len(moves) >= STRENGTH:
+        out[STRENGTH:] = _averaged(np.append(moves[:STRENGTH].mean(), moves[STRENGTH:]), 1 / STRENGTH)
     return out
 
 
-def _indicators(candles: pd.DataFrame) -> pd.DataFrame:
-    rows = candles.sort_values("start", ignore_index=True)
-    close, move = rows["close"], rows["close"].diff()
-    gain, loss = _smoothed(move.clip(lower=0)), _smoothed(-move.clip(upper=0))
+def _indicators(candles: pa.Table) -> pa.Table:
+    rows = candles.sort_by("start")
+    close = rows["close"].to_numpy()
+    move = np.diff(close)
+    gain, loss = _smoothed(np.maximum(move, 0)), _smoothed(np.maximum(-move, 0))
     moved = gain + loss
-    return rows.assign(
-        sma20=close.rolling(AVERAGED).mean(),
-        ema12=close.ewm(span=FAST, adjust=False).mean(),
-        ema26=close.ewm(span=SLOW, adjust=False).mean(),
-        rsi14=100 * gain / moved.where(moved > 0),
-    )
+    strength = 100 * gain / np.where(moved > 0, moved, np.nan)
+    found = {"sma20": pd.Series(close).rolling(AVERAGED).mean().to_numpy(), "ema12": _averaged(close, 2 / (FAST + 1)), "ema26": _averaged(close, 2 / (SLOW + 1)), "rsi14": strength}
+    for name, values in found.items():
+        rows = rows.append_column(name, pa.array(values, from_pandas=True))
+    return rows
 
 
 def candle_indicators(tick_messages: DataFrame, widths=config.CANDLE_WIDTHS, zone: str = config.DEFAULT_ZONE) -> DataFrame:
     """Moving averages and relative strength per token at every width.
 
     The exponential averages build on the row before, which no window function
-    can do, so each token's closes of one width go through pandas together: one
+    can do, so each token's closes of one width go through one function call: one
     row per window, however many ticks it had.  Rows follow each other across
     gaps and nights."""
     closes = closing_prices(tick_messages, widths, zone).select("minutes", "token", F.unix_micros("window_start").alias("start"), "close")
     schema = "minutes int, token int, start long, close double, sma20 double, ema12 double, ema26 double, rsi14 double"
-    rows = closes.groupBy("minutes", "token").applyInPandas(_indicators, schema)
+    rows = closes.groupBy("minutes", "token").applyInArrow(_indicators, schema)
     return rows.select("minutes", "token", micros_to_ts(F.col("start")).alias("window_start"), "close", "sma20", "ema12", "ema26", "rsi14")
 
 

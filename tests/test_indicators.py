@@ -4,8 +4,10 @@ here and on the stored ones."""
 from __future__ import annotations
 
 import random
+import time
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +54,15 @@ def test_indicators_of_each_token(spark):
             assert tuple(row[3:]) == tuple(None if w is None else pytest.approx(w, rel=1e-9) for w in want)
 
 
+def test_short_series_cost_little():
+    series = pa.table({"minutes": pa.array([1] * 30, "int32"), "token": pa.array([7] * 30, "int32"), "start": range(30), "close": [float(i % 7) for i in range(30)]})
+    began = time.process_time()
+    for _ in range(200):
+        found = indicators._indicators(series)
+    assert time.process_time() - began < 0.8  # 4 ms a series; a feed has one for each token and width
+    assert found["sma20"].null_count == 19 and found["rsi14"].null_count == 14
+
+
 def test_indicators_of_no_ticks(spark):
     assert indicators.candle_indicators(envelope(spark, [])).collect() == []
 
