@@ -66,8 +66,8 @@ def to_int(raw: Column | str) -> Column:
     """Typed int keeping the whole part; absent or null is 0.  Only meaningful
     when ``int_ok``: the guard keeps the narrowing cast from seeing
     out-of-range values under ANSI mode."""
-    r = _as_col(raw)
-    return F.when(int_ok(r) & r.isNotNull(), _whole_part(r).cast("int")).otherwise(F.lit(0))
+    w = _whole_part(_as_col(raw))
+    return F.when(w.between(float(INT_MIN), float(INT_MAX)), w.cast("int")).otherwise(F.lit(0))
 
 
 def bool_ok(raw: Column | str) -> Column:

@@ -93,8 +93,9 @@ def land_feed(
         asked = messages.where(F.col("timestamp").between(F.lit(first), F.lit(last))) if first else messages.limit(0)
         fresh = spread(interim(distinct_messages(asked.join(new.select(*MESSAGE_ID), MESSAGE_ID, "left_semi"))))
         parse, decode = FEEDS[feed]
+        parsed = interim(parse(fresh))
         day = local_date_text(F.col("ts"), zone)
-        for rows, place in ((D.rejected(parse(fresh)), quarantine), (decode(fresh), table)):
+        for rows, place in ((D.rejected(parsed), quarantine), (decode(parsed), table)):
             rows.withColumn("trade_date", day).write.mode("overwrite").partitionBy("trade_date").parquet(f"{place}/run={run}")
         seen = fresh.select(*MESSAGE_ID, F.lit(False).alias("repeated")).unionByName(ids.where("repeated").drop("timestamp"))
         offsets = F.array_sort(F.collect_list(F.when(~F.col("repeated"), F.col("offset"))))

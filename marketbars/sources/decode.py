@@ -171,11 +171,33 @@ def _all(cols: list[Column]) -> Column:
     return out
 
 
+# Spellings that are valid beyond doubt; an integer of nine digits fits 32 bits.
+_PLAIN = {
+    INT: r"[+-]?[0-9]{1,9}+(?:[.][0-9]*+)?+",
+    DOUBLE: r"[+-]?(?:[0-9]++(?:[.][0-9]*+)?+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?+",
+    BOOL: "(?:true|false)",
+}
+
+
+def _plainly_ok(rec: Column, layout: RecordLayout) -> Column:
+    """True when all numbers and booleans of a raw record have plain spellings.
+
+    They are joined and matched at once, which is much faster than one by one.
+    The pattern has as many values as there are fields, so a separator within a
+    field cannot match."""
+    values = [(rec[f.name], f.kind) for f in layout.scalar_fields]
+    values += [(rec[f.name][m], DOUBLE) for f in layout.fields if f.kind == OBJECT for m in f.members]
+    joined = F.concat_ws(";", *[F.coalesce(raw, F.lit("true" if kind == BOOL else "0")) for raw, kind in values])
+    plain = joined.rlike("^" + ";".join(_PLAIN[kind] for _, kind in values) + r"\z")
+    lists = [F.coalesce(C.is_array_text(rec[f.name]), F.lit(True)) for f in layout.fields if f.kind == TEXT_LIST]
+    return _all([plain, *lists])
+
+
 def _record_ok(rec: Column, layout: RecordLayout) -> Column:
     """True when every field of a raw record is valid (NULL record: false)."""
     oks = [F.coalesce(_convert_field(rec[f.name], f, layout)[0], F.lit(False)) for f in layout.fields
            if f.kind != TEXT]
-    return rec.isNotNull() & _all(oks)
+    return rec.isNotNull() & (_plainly_ok(rec, layout) | _all(oks))
 
 
 def _typed_columns(rec: Column, layout: RecordLayout) -> list[Column]:
@@ -237,8 +259,11 @@ def _with_reason(df: DataFrame, reason: Column) -> DataFrame:
 
 def _object_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
     """Parse messages whose payload is an object of records."""
-    value = F.col("value")
-    text = C.mark_types(value.cast("string"))
+    if "entries" in messages.columns:
+        return messages
+    value, text = F.col("value"), F.col("text")
+    # A column of its own, so that the marks are set once for all that reads them.
+    messages = messages.withColumn("text", C.mark_types(value.cast("string")))
     raw = layout.raw_schema
     fast = F.from_json(text, T.MapType(S, raw), _STRICT)
     # Second parse only for rows whose fast parse failed: entries as raw text,
@@ -251,9 +276,9 @@ def _object_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
     parsed = F.coalesce(fast, F.when(is_object, slow))
 
     df = messages.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value", *_carried(messages), parsed.alias("m")
+        "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value", "text", *_carried(messages), parsed.alias("m")
     )
-    df = df.select("topic", "partition", "offset", "ts", "value", *_carried(df), _dedupe_entries(F.col("m")).alias("entries"))
+    df = df.select("topic", "partition", "offset", "ts", "value", "text", *_carried(df), _dedupe_entries(F.col("m")).alias("entries"))
     reason = (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(~F.is_valid_utf8(value), F.lit(INVALID_JSON))
@@ -268,6 +293,8 @@ def _object_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
 
 def _array_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
     """Parse messages whose payload is an array of records."""
+    if "entries" in messages.columns:
+        return messages
     value = F.col("value")
     text = C.mark_types(value.cast("string"), numbers="instrument_token")
     raw = layout.raw_schema
@@ -293,7 +320,10 @@ def _array_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
 
 def parse_ticks(messages: DataFrame) -> DataFrame:
     """Message-level parse of the tick feed: coordinates, ``reason`` (NULL when
-    accepted) and the raw ``entries`` (key and record, in document order)."""
+    accepted) and the raw ``entries`` (key and record, in document order).
+
+    Every parser and decoder also takes messages that were parsed before, so
+    that jobs which need both records and rejections can store the parse."""
     return _object_messages(messages, TICK)
 
 

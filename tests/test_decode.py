@@ -153,3 +153,14 @@ def test_long_contract_list(spark):
 
     feed = envelope(spark, [(0, 1, 0, [{"instrument_token": i} for i in range(10_050)])])
     assert latest_contracts(D.decode_contracts(feed)).count() == 10_050
+
+
+def test_payload_is_marked_once_and_parsed_once(spark, tmp_path):
+    feed = envelope(spark, [(0, 1, 0, '{"x":{"instrument_token":101,"last_price":1.5}}'), (0, 2, 0, '{"x":{"instrument_token":"1;2"}}'), (0, 3, 0, "{bad")])
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    parsed = D.parse_ticks(feed)
+    assert plan(parsed).count("regexp_replace") == 1
+    parsed.write.parquet(str(tmp_path / "parsed"))
+    stored = spark.read.parquet(str(tmp_path / "parsed"))
+    assert D.decode_ticks(stored).collect() == D.decode_ticks(feed).collect()
+    assert _reasons(D.rejected(stored)) == {2: "bad_field", 3: "invalid_json"}
