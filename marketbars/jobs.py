@@ -29,7 +29,7 @@ from marketbars.plans import open_interest as PO
 from marketbars.plans import options as PP
 from marketbars.operators.latest import latest_ticks as _latest_ticks
 from marketbars.plans import tables as PT
-from marketbars.session import checkpoint_root, interim_removed, job_dir
+from marketbars.session import checkpoint_root, interim, interim_removed, job_dir
 from marketbars.sources import decode as D
 from marketbars.sources import feeds as FS
 from marketbars.streaming import jobs as SJ
@@ -113,24 +113,25 @@ def zero_low_candles(spark: SparkSession, folder: str) -> DataFrame:
     return PC.zero_low_candles(FS.ticks(spark, folder))
 
 
-def _delivered(spark: SparkSession, folder: str, name: str, results: Callable[[], DataFrame], columns: list[str], *parsed: DataFrame) -> DataFrame:
+def _delivered(spark: SparkSession, folder: str, name: str, results: Callable[..., DataFrame], columns: list[str], *parsed: DataFrame) -> DataFrame:
     """Stores a main job's results, publishes them as token-keyed JSON
     messages, quarantines the messages that could not be decoded, and returns
-    the stored rows.  The table ``lookups`` has the counts observed on the way."""
+    the stored rows.  ``results`` takes the ``parsed`` feeds, as stored once.  The table ``lookups`` has the counts observed on the way."""
     out, counts = job_dir(spark, name, folder), Observation()
     with interim_removed(spark):
-        PK.observed_lookups(results(), counts).write.mode("overwrite").parquet(os.path.join(out, "rows"))
+        parsed = [interim(p) for p in parsed]
+        PK.observed_lookups(results(*parsed), counts).write.mode("overwrite").parquet(os.path.join(out, "rows"))
+        rejects = reduce(DataFrame.unionByName, [D.rejected(p) for p in parsed]).dropDuplicates(FS.MESSAGE_ID)
+        rejects.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     spark.createDataFrame([counts.get]).coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "lookups"))
     rows = spark.read.parquet(os.path.join(out, "rows"))
     PT.publish(PT.to_messages(rows, columns), os.path.join(out, "messages"))
-    rejects = reduce(DataFrame.unionByName, [D.rejected(p) for p in parsed]).dropDuplicates(FS.MESSAGE_ID)
-    rejects.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     return rows
 
 
 def _candles(spark: SparkSession, folder: str, name: str, compat: bool) -> DataFrame:
     t, _, s = _feeds(spark, folder)
-    return _delivered(spark, folder, name, lambda: PC.price_candles(t, s, compat=compat, keep_match_flag=True), PC.CANDLE_COLUMNS, D.parse_ticks(t), D.parse_contracts(s))
+    return _delivered(spark, folder, name, lambda ticks, contracts: PC.price_candles(ticks, contracts, compat=compat, keep_match_flag=True), PC.CANDLE_COLUMNS, D.parse_ticks(t), D.parse_contracts(s))
 
 
 def price_candles(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +195,7 @@ def _oi_results(spark: SparkSession, folder: str) -> DataFrame:
 def _oi_delivered(spark: SparkSession, folder: str, name: str, compat: bool) -> DataFrame:
     t, o, s = _feeds(spark, folder)
     return _delivered(
-        spark, folder, name, lambda: PO.oi_analysis(o, t, s, compat=compat, keep_match_flag=True), PO.OI_COLUMNS, D.parse_ticks(t), D.parse_snapshots(o), D.parse_contracts(s)
+        spark, folder, name, lambda ticks, snapshots, contracts: PO.oi_analysis(snapshots, ticks, contracts, compat=compat, keep_match_flag=True), PO.OI_COLUMNS, D.parse_ticks(t), D.parse_snapshots(o), D.parse_contracts(s)
     )
 
 
