@@ -35,7 +35,7 @@ from marketbars.plans import deliveries as PD
 from marketbars.plans.candles import CANDLE_COLUMNS, candle_rows
 from marketbars.plans.open_interest import OI_COLUMNS, classified, snapshot_points
 from marketbars.plans.tables import FILES, publish, to_messages
-from marketbars.session import checkpoint_root, interim_removed, remove
+from marketbars.session import checkpoint_root, interim, interim_removed, remove
 from marketbars.sources import decode as D
 from marketbars.sources.feeds import spread
 
@@ -90,9 +90,9 @@ def close_windows(tables: Versions, points: DataFrame, widths, zone: str, spec:
     return PD.closed_windows(bars, widths, zone, spec, clock, before, grace_seconds)
 
 
-def current_contracts(tables: Versions, messages: DataFrame) -> DataFrame:
+def current_contracts(tables: Versions, messages: dict[str, DataFrame]) -> DataFrame:
     """Contract details by batch; the next turn starts from the newest."""
-    known = PD.contract_records(of(messages, "symbols"))
+    known = PD.contract_records(messages["symbols"])
     last = tables.last("contracts")
     if last is not None:
         known = known.unionByName(last.where("until is null").withColumnRenamed("since", "batch").drop("until"))
@@ -109,11 +109,11 @@ def keep_latest_ticks(tables: Versions, ticks: DataFrame) -> DataFrame | None:
     return held
 
 
-def price_snapshots(tables: Versions, messages: DataFrame) -> DataFrame:
+def price_snapshots(tables: Versions, messages: dict[str, DataFrame]) -> DataFrame:
     """Snapshots with the price known on delivery."""
-    ticks = tables.hold("ticks", tick_points(D.decode_ticks(of(messages, "ticks")), "batch"))
+    ticks = tables.hold("ticks", tick_points(D.decode_ticks(messages["ticks"]), "batch"))
     held = keep_latest_ticks(tables, ticks)
-    snapshots = snapshot_points(D.decode_snapshots(of(messages, "oi")), "batch")
+    snapshots = snapshot_points(D.decode_snapshots(messages["oi"]), "batch")
     return tables.put("priced", PD.price_on_delivery(snapshots, ticks, held))
 
 
@@ -164,9 +164,9 @@ class Intake:
             remove(self.spark, f"{self.work}/arrived/epoch={self.waiting.pop(0)}")
 
 
-def follow(messages: DataFrame, work: str, step: Callable[[Versions, DataFrame], None], available_now: bool, every: str):
-    """Hands whole batches to ``step``, after putting their undecodable
-    messages in quarantine."""
+def follow(messages: DataFrame, work: str, step: Callable[[Versions, dict[str, DataFrame]], None], available_now: bool, every: str):
+    """Hands whole batches to ``step``, parsed and by feed, after putting their
+    undecodable messages in quarantine."""
     spark = messages.sparkSession
     checkpoint_root(spark)
     intake = Intake(spark, work)
@@ -175,9 +175,9 @@ def follow(messages: DataFrame, work: str, step: Callable[[Versions, DataFrame],
         tables = Versions(spark, work, number, intake.made, settled)
         with interim_removed(spark):
             arrived = spread(arrived)
-            rejects = [D.rejected(parse(of(arrived, topic))) for topic, parse in PARSERS.items()]
-            tables.put("quarantine", reduce(DataFrame.unionByName, rejects))
-            step(tables, arrived)
+            parsed = {feed: interim(parse(of(arrived, feed))) for feed, parse in PARSERS.items()}
+            tables.put("quarantine", reduce(DataFrame.unionByName, map(D.rejected, parsed.values())))
+            step(tables, parsed)
 
     def take(arrived: DataFrame, epoch: int) -> None:
         turns, taken, since = intake.progress(epoch - 1)
@@ -236,8 +236,8 @@ def live_candles(
     goes out as token-keyed JSON messages."""
     widths = validate_widths(widths, zone)
 
-    def step(tables: Versions, arrived: DataFrame) -> None:
-        points = tick_points(D.decode_ticks(of(arrived, "ticks")), "batch")
+    def step(tables: Versions, arrived: dict[str, DataFrame]) -> None:
+        points = tick_points(D.decode_ticks(arrived["ticks"]), "batch")
         closed = close_windows(tables, points, widths, zone, B.CANDLE, grace_seconds)
         rows = with_contracts(candle_rows(closed, zone, compat, "batch"), current_contracts(tables, arrived), compat)
         published(tables, rows, CANDLE_COLUMNS, sink_format, sink_options)
@@ -253,7 +253,7 @@ def live_open_interest(
     and publishes as :func:`live_candles` does.  Only snapshots close windows."""
     widths = validate_widths(widths, zone)
 
-    def step(tables: Versions, arrived: DataFrame) -> None:
+    def step(tables: Versions, arrived: dict[str, DataFrame]) -> None:
         closed = close_windows(tables, price_snapshots(tables, arrived), widths, zone, B.FIRST_LAST_OI, grace_seconds)
         rows = with_contracts(classified(closed, zone, compat, "batch"), current_contracts(tables, arrived), compat)
         published(tables, rows, OI_COLUMNS, sink_format, sink_options)
