@@ -81,6 +81,17 @@ def with_closing_batch(rows: DataFrame, name: str, clock: Clock, before: Clock =
     return rows.join(ends.where(F.col(name).isNotNull()), "end_us").drop("end_us")
 
 
+def first_sent(bars: DataFrame, spec: B.BarSpec) -> DataFrame:
+    """Bars whose first and last values are those of the record's first batch.
+
+    Bars of one record in several batches then agree, so the order key alone
+    picks values from them.  With the batch in the key, Spark would sort all
+    bars of every width instead of hashing them."""
+    same = lambda order: Window.partitionBy("token", "window_start", order).orderBy("batch")
+    sent = {c: F.first(c).over(same(order)) for order, names in (("first_ord", spec.first), ("last_ord", spec.last)) for c in names}
+    return bars.repartition("token", "window_start").withColumns(sent)
+
+
 def closed_windows(
     bars: DataFrame, widths, zone: str, spec: B.BarSpec, clock: Clock, before: Clock = (), grace_seconds: int = config.GRACE_SECONDS
 ) -> DataFrame:
@@ -88,12 +99,9 @@ def closed_windows(
     delivered by then; ``batch`` is the closing one.
 
     A record that comes again may carry another price; the one of its first
-    batch stays, so first and last values are picked by order, then batch."""
+    batch stays."""
     starts = [F.struct(F.lit(w).alias("minutes"), window_start_micros(F.col("window_start"), w, zone).alias("start_us")) for w in widths]
-    spread = bars.select(
-        "token", F.col("batch").alias("delivered"), *spec.outputs, F.struct("first_ord", "batch").alias("first_ord"),
-        F.struct("last_ord", (-F.col("batch")).alias("batch")).alias("last_ord"), F.inline(F.array(*starts)),
-    )
+    spread = first_sent(bars, spec).select("token", F.col("batch").alias("delivered"), *spec.outputs, "first_ord", "last_ord", F.inline(F.array(*starts)))
     end = F.col("start_us") + F.col("minutes").cast("long") * F.lit(MICROS_PER_MINUTE)
     timely = with_closing_batch(spread.withColumn("end_us", end), "batch", clock, before, grace_seconds).where("delivered <= batch")
     return B.finish(timely.groupBy("minutes", "token", "start_us", "batch").agg(*B.roll_up_aggs(spec)), spec, "batch")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from conftest import BASE, envelope
 from marketbars import config
+from marketbars.operators import bars as B
 from marketbars.plans import deliveries as PD
 from marketbars.plans import tables as PT
 from marketbars.session import checkpoint_root
@@ -239,3 +240,15 @@ def test_clock_is_searched_once_for_each_window_end(spark, monkeypatch):
     PD.dropped_ticks(feed, log, WIDTHS).collect()
     ends = sum(BATCHES * 2 // width for width in WIDTHS)
     assert 0 < searches.value <= 2 * ends  # Spark may work a filtered column out twice
+
+
+def test_windows_are_closed_without_sorting_their_bars(spark):
+    """A repeated record counts with the price of its first batch, and picking
+    it needs no sort of the bars of every width."""
+    order = F.lit(5).cast("decimal(38,0)")
+    rows = spark.createDataFrame([(1, 2, 9.0), (1, 1, 7.0)], "token int, batch long, price double")
+    points = rows.select("token", "batch", "price", F.lit(BASE).alias("ts"), order.alias("ord"))
+    bars = PD.small_bars(points, (1, 60), "UTC", B.CANDLE)
+    closed = PD.closed_windows(bars, (1, 60), "UTC", B.CANDLE, [(2, int(BASE.timestamp() * 1e6) + 7_200_000_000)])
+    assert "SortAggregate" not in closed._jdf.queryExecution().executedPlan().toString()
+    assert {(r.minutes, r.open, r.close, r.high) for r in closed.collect()} == {(1, 7.0, 7.0, 9.0), (60, 7.0, 7.0, 9.0)}
