@@ -72,9 +72,11 @@ def overlay_latest_tick(
     # Per bucket its last tick and whether it holds snapshots,
     # then the last tick of the latest earlier bucket, carried forward.
     summary = rows.groupBy("token", "bucket").agg(
-        F.max_by("tick", F.when(F.col("kind") == _TICK, F.col("ord"))).alias("last_tick"),
+        # Field by field, since Spark cannot hash an aggregate that holds a struct.
+        F.max("tick.ord").alias("ord"),
+        *[F.max_by(f"tick.{c}", "tick.ord").alias(c) for c in ("price", "volume")],
         F.max("kind").alias("has_snap"),
-    )
+    ).withColumn("last_tick", F.when(F.col("ord").isNotNull(), F.struct("ord", "price", "volume")))
     seed_w = Window.partitionBy("token").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
         summary.withColumn("seed", F.last("last_tick", ignorenulls=True).over(seed_w))
