@@ -84,6 +84,12 @@ def to_bool(raw: Column | str) -> Column:
 TEXT_MARK, NUMBER_MARK = "\ue000", "\ue001"
 
 
+# Puts TEXT_MARK in front of a string that begins like an object or array.
+_MARK = (r'([:,\[]\s*")(\s*[{\[])', f"$1{TEXT_MARK}$2")
+# Puts quotes around a plain number or boolean.  -0 stays, since an integer loses its sign.
+_QUOTE = (r'(?<=\w)(": ?)((?!-0[,}\s])-?(?:0|[1-9][0-9]{0,17}+)(?:[.][0-9]{1,17}+)?+|true|false)(?=[,}\s])', '$1"$2"')
+
+
 def mark_types(payload: Column, numbers: str | None = None) -> Column:
     """Makes the JSON type of a value visible once it is read as text.
 
@@ -91,12 +97,26 @@ def mark_types(payload: Column, numbers: str | None = None) -> Column:
     front; with ``numbers``, a number in the field of that name becomes text
     after ``NUMBER_MARK``.  An unescaped quote after a colon, comma or bracket
     always opens a string, so nothing else can match."""
-    marked = F.regexp_replace(payload, r'([:,\[]\s*")(\s*[{\[])', f"$1{TEXT_MARK}$2")
+    marked = F.regexp_replace(payload, *_MARK)
     if numbers:
         marked = F.regexp_replace(marked, rf'("{numbers}"\s*:\s*)(-?[0-9][0-9.eE+-]*)', f'$1"{NUMBER_MARK}$2"')
     return marked
 
 
+def holds_no_marks(payload: Column) -> Column:
+    """True when no string in a payload needs a mark and none has escapes, so
+    that a quote after a letter or digit always ends a string."""
+    return ~(payload.contains("\\") | payload.contains('"{') | payload.contains('"[') | payload.contains('" '))
+
+
+def mark_or_quote(payload: Column, simple: Column) -> Column:
+    """Prepares an object of records for reading its values as text: sets the
+    marks or, where ``simple`` says that there are none to set, puts numbers and
+    booleans in quotes.  Spark's JSON reader takes strings as they are, but
+    writes any other value anew to get its text, which is much slower."""
+    return F.regexp_replace(payload, *[F.when(simple, F.lit(quote)).otherwise(F.lit(mark)) for mark, quote in zip(_MARK, _QUOTE)])
+
+
 def sent_text(raw: Column | str) -> Column:
     """Text as it was sent, without the mark."""
     r = _as_col(raw)

@@ -67,6 +67,16 @@ class RecordLayout:
         nested object as anything else, perhaps in a place that does not count."""
         return rf'"({"|".join(self.nested)})"\s*:\s*[^\s{{n]'
 
+    @property
+    def uncommon(self) -> str:
+        """Pattern of a payload without escapes in which a nested object may be
+        mistyped, or a text or list may hold anything but strings."""
+        names = lambda kind: "|".join(f.name for f in self.fields if f.kind == kind)
+        strings = r'\[\s*+(?:"[^"]*+"\s*+,?+\s*+)*+\]'
+        found = [rf'{names(OBJECT)})"\s*+:\s*+[^{{n]', rf'{names(TEXT)})"\s*+:\s*+[^"n]']
+        found += [rf'{names(TEXT_LIST)})"\s*+:\s*+(?!n|{strings})'] if names(TEXT_LIST) else []
+        return '"(?:' + "|".join(f"(?:{p}" for p in found) + ")"
+
     def typed_type(self, f: Field) -> T.DataType:
         if f.kind == INT:
             return T.IntegerType()
@@ -262,8 +272,10 @@ def _object_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
     if "entries" in messages.columns:
         return messages
     value, text = F.col("value"), F.col("text")
-    # A column of its own, so that the marks are set once for all that reads them.
-    messages = messages.withColumn("text", C.mark_types(value.cast("string")))
+    # Columns of their own, so that the marks are set once for all that reads them.
+    sent = value.cast("string")
+    messages = messages.withColumn("simple", C.holds_no_marks(sent) & ~sent.rlike(layout.uncommon))
+    messages = messages.withColumn("text", C.mark_or_quote(sent, F.col("simple")))
     raw = layout.raw_schema
     fast = F.from_json(text, T.MapType(S, raw), _STRICT)
     # Second parse only for rows whose fast parse failed: entries as raw text,
@@ -276,16 +288,16 @@ def _object_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
     parsed = F.coalesce(fast, F.when(is_object, slow))
 
     df = messages.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value", "text", *_carried(messages), parsed.alias("m")
+        "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value", "text", "simple", *_carried(messages), parsed.alias("m")
     )
-    df = df.select("topic", "partition", "offset", "ts", "value", "text", *_carried(df), _dedupe_entries(F.col("m")).alias("entries"))
+    df = df.select("topic", "partition", "offset", "ts", "value", "text", "simple", *_carried(df), _dedupe_entries(F.col("m")).alias("entries"))
     reason = (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(~F.is_valid_utf8(value), F.lit(INVALID_JSON))
         .when(not_json(text, F.col("entries")), F.lit(INVALID_JSON))
         .when(F.col("entries").isNull(), F.lit(WRONG_SHAPE))
         .when(F.exists("entries", lambda e: e["value"].isNull()), F.lit(WRONG_SHAPE))
-        .when(~_objects_ok(text, layout), F.lit(BAD_FIELD))
+        .when(~(F.col("simple") | _objects_ok(text, layout)), F.lit(BAD_FIELD))
         .when(~F.forall("entries", lambda e: _record_ok(e["value"], layout)), F.lit(BAD_FIELD))
     )
     return _with_reason(df, reason)

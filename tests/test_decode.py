@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from conftest import envelope
+from marketbars.functions import coerce as C
 from marketbars.functions.symbols import expiry_code
 from marketbars.sources import decode as D
 
@@ -164,3 +167,28 @@ def test_payload_is_marked_once_and_parsed_once(spark, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "parsed"))
     assert D.decode_ticks(stored).collect() == D.decode_ticks(feed).collect()
     assert _reasons(D.rejected(stored)) == {2: "bad_field", 3: "invalid_json"}
+
+
+def test_simple_payloads_have_their_numbers_read_as_text(spark):
+    """Numbers are put in quotes only where that cannot change a value."""
+    record = '{"x":{"instrument_token":1,"last_price":-0.50,"tradable":true,"mode":%s}}'
+    sent = ['"full"', '":2,"', '{"last_price":1}', '"say \\\\"a\\\\":3,"'.replace("\\\\", "\\"), "1.50", "null"]
+    feed = envelope(spark, [(0, i, 0, record % mode) for i, mode in enumerate(sent)])
+    text = F.col("value").cast("string")
+    simple = C.holds_no_marks(text) & ~text.rlike(D.TICK.uncommon)
+    prepared = [r[0] for r in feed.orderBy("offset").select(C.mark_or_quote(text, simple)).collect()]
+    assert ['"last_price":"-0.50","tradable":"true"' in p for p in prepared] == [True, True, False, False, False, True]
+    rows = D.decode_ticks(feed).orderBy("offset").collect()
+    assert [r.mode for r in rows] == ["full", ":2,", '{"last_price":1}', 'say "a":3,', rows[4].mode, None]
+    assert {(r.last_price, r.tradable) for r in rows} == {(-0.5, True)} and float(rows[4].mode) == 1.5
+
+
+@pytest.mark.parametrize("warnings, kept", [('["a, b","c"]', ["a, b", "c"]), ('[{"oi":1}]', ['{"oi":1}']), ("[]", []), ('["a]",{"oi":1}]', ["a]", '{"oi":1}'])])
+def test_lists_keep_their_items_as_sent(spark, warnings, kept):
+    feed = envelope(spark, [(0, 1, 0, '{"x":{"token":1,"oi":5,"liquidity_warnings":%s}}' % warnings)])
+    assert [(r.oi, r.liquidity_warnings) for r in D.decode_snapshots(feed).collect()] == [(5, kept)]
+
+
+@pytest.mark.parametrize("payload", ['{"x":{"instrument_token":01}}', '{"x":{"instrument_token":1 2}}', '{"x":{"instrument_token":1}} 3', '{"x"{"instrument_token":1}}', '{"x":{"instrument_token":1,}}'])
+def test_numbers_in_quotes_do_not_mend_bad_json(spark, payload):
+    assert _reasons(D.parse_ticks(envelope(spark, [(0, 1, 0, payload)]))) == {1: "invalid_json"}
