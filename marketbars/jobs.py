@@ -116,22 +116,31 @@ def zero_low_candles(spark: SparkSession, folder: str) -> DataFrame:
 def _delivered(spark: SparkSession, folder: str, name: str, results: Callable[..., DataFrame], columns: list[str], *parsed: DataFrame) -> DataFrame:
     """Stores a main job's results, publishes them as token-keyed JSON
     messages, quarantines the messages that could not be decoded, and returns
-    the stored rows.  ``results`` takes the ``parsed`` feeds, as stored once.  The table ``lookups`` has the counts observed on the way."""
+    the stored rows.  ``results`` takes the ``parsed`` feeds.  The table ``lookups`` has the counts observed on the way."""
     out, counts = job_dir(spark, name, folder), Observation()
     with interim_removed(spark):
-        parsed = [interim(p) for p in parsed]
         PK.observed_lookups(results(*parsed), counts).write.mode("overwrite").parquet(os.path.join(out, "rows"))
-        rejects = reduce(DataFrame.unionByName, [D.rejected(p) for p in parsed]).dropDuplicates(FS.MESSAGE_ID)
-        rejects.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    rejects = reduce(DataFrame.unionByName, [D.rejected(p) for p in parsed]).dropDuplicates(FS.MESSAGE_ID)
+    rejects.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     spark.createDataFrame([counts.get]).coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "lookups"))
     rows = spark.read.parquet(os.path.join(out, "rows"))
     PT.publish(PT.to_messages(rows, columns), os.path.join(out, "messages"))
     return rows
 
 
-def _candles(spark: SparkSession, folder: str, name: str, compat: bool) -> DataFrame:
+def _parsed_ticks_and_contracts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Both feeds parsed and stored, within :func:`interim_removed`."""
     t, _, s = _feeds(spark, folder)
-    return _delivered(spark, folder, name, lambda ticks, contracts: PC.price_candles(ticks, contracts, compat=compat, keep_match_flag=True), PC.CANDLE_COLUMNS, D.parse_ticks(t), D.parse_contracts(s))
+    return interim(D.parse_ticks(t)), interim(D.parse_contracts(s))
+
+
+def _candles_delivered(spark: SparkSession, folder: str, name: str, compat: bool, ticks: DataFrame, contracts: DataFrame) -> DataFrame:
+    return _delivered(spark, folder, name, lambda t, s: PC.price_candles(t, s, compat=compat, keep_match_flag=True), PC.CANDLE_COLUMNS, ticks, contracts)
+
+
+def _candles(spark: SparkSession, folder: str, name: str, compat: bool) -> DataFrame:
+    with interim_removed(spark):
+        return _candles_delivered(spark, folder, name, compat, *_parsed_ticks_and_contracts(spark, folder))
 
 
 def price_candles(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,20 +201,23 @@ def _oi_results(spark: SparkSession, folder: str) -> DataFrame:
     return PO.oi_analysis(o, t, s)
 
 
-def _oi_delivered(spark: SparkSession, folder: str, name: str, compat: bool) -> DataFrame:
-    t, o, s = _feeds(spark, folder)
-    return _delivered(
-        spark, folder, name, lambda ticks, snapshots, contracts: PO.oi_analysis(snapshots, ticks, contracts, compat=compat, keep_match_flag=True), PO.OI_COLUMNS, D.parse_ticks(t), D.parse_snapshots(o), D.parse_contracts(s)
-    )
+def _oi_delivered(spark: SparkSession, folder: str, name: str, compat: bool, ticks: DataFrame, contracts: DataFrame) -> DataFrame:
+    snapshots = interim(D.parse_snapshots(FS.snapshots(spark, folder)))
+    return _delivered(spark, folder, name, lambda t, o, s: PO.oi_analysis(o, t, s, compat=compat, keep_match_flag=True), PO.OI_COLUMNS, ticks, snapshots, contracts)
+
+
+def _oi_analysis(spark: SparkSession, folder: str, name: str, compat: bool) -> DataFrame:
+    with interim_removed(spark):
+        return _oi_delivered(spark, folder, name, compat, *_parsed_ticks_and_contracts(spark, folder))
 
 
 def oi_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Classified open-interest changes at all widths, stored and published."""
-    return _oi_delivered(spark, folder, "oi_analysis", False)
+    return _oi_analysis(spark, folder, "oi_analysis", False)
 
 
 def oi_analysis_compat(spark: SparkSession, folder: str) -> DataFrame:
-    return _oi_delivered(spark, folder, "oi_analysis_compat", True)
+    return _oi_analysis(spark, folder, "oi_analysis_compat", True)
 
 
 def oi_latest_board(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,11 +286,14 @@ def unmatched_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def symbol_lookup_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs both main jobs; returns what they counted on the way."""
+    """Runs both main jobs, on ticks and contracts parsed once for both; returns
+    what they counted on the way."""
     observed = {}
-    for job in (price_candles, oi_analysis):
-        job(spark, folder)
-        observed[job.__name__] = spark.read.parquet(os.path.join(job_dir(spark, job.__name__, folder), "lookups")).first().asDict()
+    with interim_removed(spark):
+        parsed = _parsed_ticks_and_contracts(spark, folder)
+        for job, deliver in (("price_candles", _candles_delivered), ("oi_analysis", _oi_delivered)):
+            deliver(spark, folder, job, False, *parsed)
+            observed[job] = spark.read.parquet(os.path.join(job_dir(spark, job, folder), "lookups")).first().asDict()
     return PK.symbol_lookup_counts(FS.contracts(spark, folder), observed)
 
 

@@ -68,11 +68,13 @@ def _base_aggs(spec: BarSpec) -> list[Column]:
     ]
 
 
-def roll_up_aggs(spec: BarSpec) -> list[Column]:
-    fo, lo = F.col("first_ord"), F.col("last_ord")
+def roll_up_aggs(spec: BarSpec, start: str | None = None) -> list[Column]:
+    """Aggregates that combine bars.  Bars that never share a window can be put
+    in order by their ``start``, a long, which is cheaper than by order keys."""
+    fo, lo = (F.col(start or c) for c in ("first_ord", "last_ord"))
     return [
-        F.min(fo).alias("first_ord"),
-        F.max(lo).alias("last_ord"),
+        F.min("first_ord").alias("first_ord"),
+        F.max("last_ord").alias("last_ord"),
         *[F.min_by(F.col(out), fo).alias(out) for out in spec.first],
         *[F.max_by(F.col(out), lo).alias(out) for out in spec.last],
         *[F.min(F.col(out)).alias(out) for out in spec.low],
@@ -110,7 +112,8 @@ def roll_up(bars: DataFrame, widths, zone: str, spec: BarSpec) -> DataFrame:
     """Wider bars from finished narrower ones (``base_bars`` output).
 
     Every target width must be a multiple of the bars' width; the zone must be
-    the one the bars were aligned with."""
+    the one the bars were aligned with.  Bars kept apart by further columns
+    still have these, and then count together."""
     return roll_up_zones(bars, [(zone, w) for w in validate_widths(widths, zone)], spec).drop("zone")
 
 
@@ -126,10 +129,11 @@ def roll_up_zones(bars: DataFrame, zone_widths, spec: BarSpec) -> DataFrame:
             ]
         )
     )
-    expanded = bars.select("token", per_width.alias("w"), *spec.outputs, "first_ord", "last_ord").select(
-        "token", "w.zone", "w.minutes", "w.start_us", *spec.outputs, "first_ord", "last_ord"
+    apart = set(bars.columns) - {"minutes", "token", "window_start", "window_end", *spec.outputs, "first_ord", "last_ord"}
+    expanded = bars.select("token", per_width.alias("w"), *spec.outputs, "first_ord", "last_ord", F.unix_micros(start).alias("bar_us")).select(
+        "token", "w.zone", "w.minutes", "w.start_us", *spec.outputs, "first_ord", "last_ord", "bar_us"
     )
-    rolled = expanded.groupBy("zone", "minutes", "token", "start_us").agg(*roll_up_aggs(spec))
+    rolled = expanded.groupBy("zone", "minutes", "token", "start_us").agg(*roll_up_aggs(spec, None if apart else "bar_us"))
     return finish(rolled, spec, "zone")
 
 

@@ -29,6 +29,8 @@ def with_contracts(results: DataFrame, current: DataFrame, compat: bool = False,
     Contracts may come in versions, each holding from batch ``since`` until
     before batch ``until``; a result then takes the one of its own ``batch``."""
     versions = [F.col(c).alias(f"_{c}") for c in ("since", "until") if c in current.columns]
+    # Symbols are put together once for each contract, not for each result.
+    symbol = (trading_symbol_compat if compat else trading_symbol)(*[F.col(c) for c in ("exchange", "name", "expiry", "strike", "instrument_type")])
     c = current.select(
         F.col("instrument_token").alias("_ctoken"),
         F.col("exchange").alias("_exchange"),
@@ -36,6 +38,7 @@ def with_contracts(results: DataFrame, current: DataFrame, compat: bool = False,
         F.col("instrument_type").alias("_itype"),
         F.col("name").alias("_name"),
         F.col("strike").alias("_strike"),
+        symbol.alias("_symbol"),
         *versions,
     )
     c = sized_broadcast(c, broadcast_max_bytes)
@@ -44,9 +47,6 @@ def with_contracts(results: DataFrame, current: DataFrame, compat: bool = False,
         same &= (F.col("batch") >= F.col("_since")) & (F.col("_until").isNull() | (F.col("batch") < F.col("_until")))
     joined = results.join(c, same, "left")
     matched = F.col("_ctoken").isNotNull()
-    sym = (trading_symbol_compat if compat else trading_symbol)(
-        F.col("_exchange"), F.col("_name"), F.col("_expiry"), F.col("_strike"), F.col("_itype")
-    )
 
     def pick(col: Column, default) -> Column:
         return F.when(matched, col).otherwise(F.lit(default))
@@ -58,6 +58,6 @@ def with_contracts(results: DataFrame, current: DataFrame, compat: bool = False,
         pick(F.col("_itype"), "").alias("instrumentType"),
         pick(F.col("_name"), "").alias("name"),
         pick(F.col("_strike"), 0).cast("int").alias("strike"),
-        pick(sym, "").alias("symbol"),
+        pick(F.col("_symbol"), "").alias("symbol"),
         matched.alias("_matched"),
     )

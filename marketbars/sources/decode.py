@@ -17,10 +17,11 @@ the first reason that applies: ``null_value``, ``invalid_json``,
 ``wrong_shape`` or ``bad_field``.  Rejected messages give no records; the
 quarantine lists them.
 
-Every payload is parsed once with Spark's JSON reader, with scalar fields typed
-as text so that a field's spelling is still visible for validation.  Only a
-message whose fast parse fails (an entry that is not an object, or a bad
-document) is parsed a second time to tell the reason.
+Nearly all payloads of ticks and snapshots give every field with its own JSON
+type, and Spark's JSON reader turns them into typed records at once.  Only the
+others are parsed again, with scalar fields as text so that a field's spelling is
+visible for validation, and where that fails (an entry that is not an object, or a
+bad document) once more to tell the reason.
 """
 
 from __future__ import annotations
@@ -90,6 +91,10 @@ class RecordLayout:
             return T.ArrayType(S)
         return T.StructType([T.StructField(m, T.DoubleType()) for m in f.members])
 
+    @property
+    def typed_schema(self) -> T.StructType:
+        return T.StructType([T.StructField(f.name, self.typed_type(f)) for f in self.fields])
+
     @property
     def scalar_fields(self) -> list[Field]:
         """Top-level number and boolean fields (the ones that can default)."""
@@ -215,6 +220,30 @@ def _typed_columns(rec: Column, layout: RecordLayout) -> list[Column]:
     return [_convert_field(rec[f.name], f, layout)[1].alias(f.name) for f in layout.fields]
 
 
+def _typed_record(raw: Column, layout: RecordLayout) -> Column:
+    """A raw record with typed fields; what is absent or null stays null."""
+    typed = {f: _convert_field(raw[f.name], f, layout)[1] for f in layout.fields}
+    return F.struct(*[F.when(raw[f.name].isNotNull(), value).alias(f.name) for f, value in typed.items()])
+
+
+def _filled_columns(rec: Column, layout: RecordLayout) -> list[Column]:
+    """Fields of a typed record with the defaults of absent numbers and booleans."""
+    def filled(f: Field) -> Column:
+        value = rec[f.name]
+        if f.kind == OBJECT:
+            return F.when(value.isNotNull(), F.struct(*[F.coalesce(value[m], F.lit(0.0)).alias(m) for m in f.members])).cast(layout.typed_type(f))
+        return F.coalesce(value, F.lit({INT: 0, DOUBLE: 0.0, BOOL: False}[f.kind])) if f in layout.scalar_fields else value
+
+    return [filled(f).alias(f.name) for f in layout.fields]
+
+
+def _read_typed(text: Column, layout: RecordLayout) -> Column:
+    """An object of typed records, ``m``.  ``odd`` is null only if Spark could
+    read every value as its field's type."""
+    schema = T.StructType([T.StructField("m", T.MapType(S, layout.typed_schema)), T.StructField("odd", S)])
+    return F.from_json(F.concat(F.lit('{"m":'), text, F.lit("}")), schema, _STRICT | {"columnNameOfCorruptRecord": "odd"})
+
+
 def _dedupe_entries(m: Column) -> Column:
     """Entries of a parsed JSON object: a repeated key keeps its last value at
     the position of its first occurrence."""
@@ -257,13 +286,13 @@ def _carried(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c == "batch"]
 
 
-def _with_reason(df: DataFrame, reason: Column) -> DataFrame:
-    """Attach ``reason`` behind a generator.  Spark would otherwise push a
+def _with_reason(df: DataFrame, reason: Column, entries: Column) -> DataFrame:
+    """Attach ``reason`` and ``entries`` behind a generator.  Spark would otherwise push a
     later filter on ``reason`` below the projection, inlining (and so
     repeating) the whole parse in the filter and in the projection."""
     return df.select(
         "topic", "partition", "offset", "ts", *_carried(df),
-        F.inline(F.array(F.struct(reason.alias("reason"), F.col("entries").alias("entries")))),
+        F.inline(F.array(F.struct(reason.alias("reason"), entries.alias("entries")))),
     )
 
 
@@ -271,9 +300,14 @@ def _object_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
     """Parse messages whose payload is an object of records."""
     if "entries" in messages.columns:
         return messages
-    value, text = F.col("value"), F.col("text")
+    value, text, typed = F.col("value"), F.col("text"), F.col("typed")
+    carried = ["topic", "partition", "offset", "ts", "value", *_carried(messages)]
+    messages = messages.withColumnRenamed("timestamp", "ts").select(*carried, _read_typed(value.cast("string"), layout).alias("read"))
+    plain = F.col("read.odd").isNull() & F.forall(F.map_values("read.m"), lambda record: record.isNotNull())
+    messages = messages.select(*carried, F.when(plain, _dedupe_entries(F.col("read.m"))).alias("typed"))
+    # The rest is for the other messages; for plain ones all of it is null.
     # Columns of their own, so that the marks are set once for all that reads them.
-    sent = value.cast("string")
+    sent = F.when(typed.isNull(), value.cast("string"))
     messages = messages.withColumn("simple", C.holds_no_marks(sent) & ~sent.rlike(layout.uncommon))
     messages = messages.withColumn("text", C.mark_or_quote(sent, F.col("simple")))
     raw = layout.raw_schema
@@ -287,20 +321,20 @@ def _object_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
     is_object = F.json_object_keys(text).isNotNull()
     parsed = F.coalesce(fast, F.when(is_object, slow))
 
-    df = messages.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value", "text", "simple", *_carried(messages), parsed.alias("m")
-    )
-    df = df.select("topic", "partition", "offset", "ts", "value", "text", "simple", *_carried(df), _dedupe_entries(F.col("m")).alias("entries"))
+    df = messages.select(*carried, "typed", "text", "simple", parsed.alias("m"))
+    df = df.select(*carried, "typed", "text", "simple", _dedupe_entries(F.col("m")).alias("entries"))
     reason = (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(~F.is_valid_utf8(value), F.lit(INVALID_JSON))
+        .when(typed.isNotNull(), F.when(not_json(value.cast("string"), typed), F.lit(INVALID_JSON)))
         .when(not_json(text, F.col("entries")), F.lit(INVALID_JSON))
         .when(F.col("entries").isNull(), F.lit(WRONG_SHAPE))
         .when(F.exists("entries", lambda e: e["value"].isNull()), F.lit(WRONG_SHAPE))
         .when(~(F.col("simple") | _objects_ok(text, layout)), F.lit(BAD_FIELD))
         .when(~F.forall("entries", lambda e: _record_ok(e["value"], layout)), F.lit(BAD_FIELD))
     )
-    return _with_reason(df, reason)
+    others = F.transform("entries", lambda e: F.struct(e["key"].alias("key"), _typed_record(e["value"], layout).alias("value")))
+    return _with_reason(df, reason, F.coalesce(typed, others))
 
 
 def _array_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
@@ -327,12 +361,13 @@ def _array_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
         .when(F.exists("entries", lambda e: e.isNull()), F.lit(WRONG_SHAPE))
         .when(~F.forall("entries", lambda e: _record_ok(e, layout)), F.lit(BAD_FIELD))
     )
-    return _with_reason(df, reason)
+    return _with_reason(df, reason, F.col("entries"))
 
 
 def parse_ticks(messages: DataFrame) -> DataFrame:
     """Message-level parse of the tick feed: coordinates, ``reason`` (NULL when
-    accepted) and the raw ``entries`` (key and record, in document order).
+    accepted) and the ``entries`` (key and typed record, in document order; a field
+    that is absent or null is null).
 
     Every parser and decoder also takes messages that were parsed before, so
     that jobs which need both records and rejections can store the parse."""
@@ -352,9 +387,9 @@ def _explode_records(parsed: DataFrame, layout: RecordLayout, columns: list[str]
     after the explode, in generated code."""
     accepted = F.when(F.col("reason").isNull(), F.col("entries"))
     exploded = parsed.select("topic", "partition", "offset", "ts", *_carried(parsed), F.posexplode(accepted).alias("pos", "e"))
-    rec = F.col("e")["value"] if is_map else F.col("e")
+    fields = _filled_columns(F.col("e")["value"], layout) if is_map else _typed_columns(F.col("e"), layout)
     typed = exploded.select(
-        "topic", "partition", "offset", F.col("pos").cast("int").alias("pos"), "ts", *_carried(parsed), *_typed_columns(rec, layout)
+        "topic", "partition", "offset", F.col("pos").cast("int").alias("pos"), "ts", *_carried(parsed), *fields
     )
     return typed.select(*COORDINATES, *columns, *_carried(parsed))
 

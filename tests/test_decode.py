@@ -192,3 +192,13 @@ def test_lists_keep_their_items_as_sent(spark, warnings, kept):
 @pytest.mark.parametrize("payload", ['{"x":{"instrument_token":01}}', '{"x":{"instrument_token":1 2}}', '{"x":{"instrument_token":1}} 3', '{"x"{"instrument_token":1}}', '{"x":{"instrument_token":1,}}'])
 def test_numbers_in_quotes_do_not_mend_bad_json(spark, payload):
     assert _reasons(D.parse_ticks(envelope(spark, [(0, 1, 0, payload)]))) == {1: "invalid_json"}
+
+
+def test_plain_payloads_give_typed_records_and_others_the_same_values(spark):
+    records = ['{"token":7,"oi":5,"last_price":2,"greeks_with_iv":{"iv":0.5}}', '{"token":"7","oi":5.0,"last_price":"2.0","greeks_with_iv":{"iv":"0.5"}}']
+    feed = envelope(spark, [(0, i, 0, '{"x":%s}' % r) for i, r in enumerate(records)])
+    parsed = D.parse_snapshots(feed).orderBy("offset").select("entries").collect()
+    kept = [r.entries[0]["value"] for r in parsed]
+    assert [(k.token, k.oi, k.last_price, k.volume, k.is_liquid) for k in kept] == [(7, 5, 2.0, None, None)] * 2
+    first, second = (r.asDict(True) | {"offset": 0} for r in D.decode_snapshots(feed).orderBy("offset").collect())
+    assert first == second and (first["volume"], first["is_liquid"], first["greeks_with_iv"]["iv"]) == (0, False, 0.5)
