@@ -17,7 +17,7 @@ from __future__ import annotations
 from decimal import Decimal
 from functools import reduce
 from itertools import accumulate
-from math import gcd
+from math import gcd, lcm
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from marketbars import config
 from marketbars.functions.ordering import record_order
 from marketbars.functions.windows import MICROS_PER_MINUTE, validate_widths, window_start_micros
 from marketbars.operators import bars as B
-from marketbars.operators.enrich import with_contracts
+from marketbars.operators.enrich import sized_broadcast, with_contracts
 from marketbars.operators.latest import CONTRACT_FIELDS, latest_contracts, tick_points
 from marketbars.operators.overlay import overlay_latest_tick
 from marketbars.plans.candles import CANDLE_COLUMNS, candle_rows
@@ -81,15 +81,22 @@ def with_closing_batch(rows: DataFrame, name: str, clock: Clock, before: Clock =
     return rows.join(ends.where(F.col(name).isNotNull()), "end_us").drop("end_us")
 
 
-def first_sent(bars: DataFrame, spec: B.BarSpec) -> DataFrame:
-    """Bars whose first and last values are those of the record's first batch.
-
-    Bars of one record in several batches then agree, so the order key alone
-    picks values from them.  With the batch in the key, Spark would sort all
-    bars of every width instead of hashing them."""
-    same = lambda order: Window.partitionBy("token", "window_start", order).orderBy("batch")
-    sent = {c: F.first(c).over(same(order)) for order, names in (("first_ord", spec.first), ("last_ord", spec.last)) for c in names}
-    return bars.repartition("token", "window_start").withColumns(sent)
+def bars_so_far(bars: DataFrame, spec: B.BarSpec, *keys: str) -> DataFrame:
+    """Bars as they stood after each batch that brought some: from batch
+    ``delivered`` until before batch ``until`` (null: still).  Bars that agree in
+    ``keys``, their token and their window count together.
+
+    A record that comes again may carry another price; as first or last value,
+    the one of its first batch stays."""
+    by_batch = Window.partitionBy(*keys, "token", "window_start").orderBy("batch")
+    held = by_batch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first, last = F.struct("first_ord", "batch"), F.struct("last_ord", -F.col("batch"))
+    values = {c: F.min_by(c, first) for c in spec.first} | {c: F.max_by(c, last) for c in spec.last}
+    values |= {c: F.min(c) for c in spec.low} | {c: F.max(c) for c in spec.high} | {c: F.sum(c) for c in spec.total}
+    return bars.where("batch is not null").select(
+        *keys, "token", "window_start", *[value.over(held).alias(c) for c, value in values.items()],
+        F.col("batch").alias("delivered"), F.lead("batch").over(by_batch).alias("until"),
+    )
 
 
 def closed_windows(
@@ -98,13 +105,19 @@ def closed_windows(
     """Windows of every width that close within the clock, from the bars
     delivered by then; ``batch`` is the closing one.
 
-    A record that comes again may carry another price; the one of its first
-    batch stays."""
+    Which windows a bar counts for depends on its start alone, so that is worked
+    out once for each start.  Bars are dealt by the span in which the windows of
+    every width nest, so that they move once, before they are taken for each width."""
     starts = [F.struct(F.lit(w).alias("minutes"), window_start_micros(F.col("window_start"), w, zone).alias("start_us")) for w in widths]
-    spread = first_sent(bars, spec).select("token", F.col("batch").alias("delivered"), *spec.outputs, "first_ord", "last_ord", F.inline(F.array(*starts)))
+    windows = bars.select("window_start").distinct().select("window_start", F.inline(F.array(*starts)))
     end = F.col("start_us") + F.col("minutes").cast("long") * F.lit(MICROS_PER_MINUTE)
-    timely = with_closing_batch(spread.withColumn("end_us", end), "batch", clock, before, grace_seconds).where("delivered <= batch")
-    return B.finish(timely.groupBy("minutes", "token", "start_us", "batch").agg(*B.roll_up_aggs(spec)), spec, "batch")
+    closing = interim(with_closing_batch(windows.withColumn("end_us", end), "batch", clock, before, grace_seconds))
+    dealt = bars.withColumn("span", window_start_micros(F.col("window_start"), lcm(*widths), zone)).repartition("token", "span")
+    timely = (F.col("delivered") <= F.col("batch")) & (F.col("until").isNull() | (F.col("until") > F.col("batch")))
+    # A window has one bar for each start, so these put its bars in order.
+    order = {c: F.unix_micros("window_start") for c in ("first_ord", "last_ord")}
+    taken = bars_so_far(dealt, spec, "span").join(sized_broadcast(closing), "window_start").where(timely).withColumns(order)
+    return B.finish(taken.groupBy("span", "minutes", "token", "start_us", "batch").agg(*B.roll_up_aggs(spec)), spec, "batch")
 
 
 def still_open(bars: DataFrame, widths, zone: str, clock: Clock, grace_seconds: int = config.GRACE_SECONDS) -> DataFrame:

@@ -252,3 +252,18 @@ def test_windows_are_closed_without_sorting_their_bars(spark):
     closed = PD.closed_windows(bars, (1, 60), "UTC", B.CANDLE, [(2, int(BASE.timestamp() * 1e6) + 7_200_000_000)])
     assert "SortAggregate" not in closed._jdf.queryExecution().executedPlan().toString()
     assert {(r.minutes, r.open, r.close, r.high) for r in closed.collect()} == {(1, 7.0, 7.0, 9.0), (60, 7.0, 7.0, 9.0)}
+
+
+def made_up_bars(spark, widths) -> DataFrame:
+    rows = spark.createDataFrame([(1, 1, 7.0), (1, 2, 9.0), (2, 2, 5.0)], "token int, batch long, price double")
+    points = rows.select("token", "batch", "price", F.lit(BASE).alias("ts"), F.col("batch").cast("decimal(38,0)").alias("ord"))
+    return PD.interim(PD.small_bars(points, widths, "UTC", B.CANDLE))
+
+
+def test_bars_move_once_to_be_closed(spark):
+    widths, base = (1, 3, 60), int(BASE.timestamp() * 1e6)
+    clock = [(1, base + 120_000_000), (2, base + 7_200_000_000)]
+    closed = PD.closed_windows(made_up_bars(spark, widths), widths, "UTC", B.CANDLE, clock)
+    assert closed._jdf.queryExecution().sparkPlan().toString().count("Repartition") + closed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = {(r.minutes, r.token, r.batch, r.open, r.close) for r in closed.collect()}
+    assert found >= {(1, 1, 1, 7.0, 7.0), (60, 1, 2, 7.0, 9.0), (60, 2, 2, 5.0, 5.0)}
