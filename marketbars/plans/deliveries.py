@@ -122,7 +122,8 @@ def closed_windows(
 
 def still_open(bars: DataFrame, widths, zone: str, clock: Clock, grace_seconds: int = config.GRACE_SECONDS) -> DataFrame:
     """Bars that a window of some width still waits for after the clock."""
-    ends = [window_start_micros(F.col("window_start"), w, zone) + F.lit(w * MICROS_PER_MINUTE) for w in widths]
+    widest = [w for w in widths if not any(v > w and v % w == 0 for v in widths)]  # the others nest in these
+    ends = [window_start_micros(F.col("window_start"), w, zone) + F.lit(w * MICROS_PER_MINUTE) for w in widest]
     return bars.where(F.greatest(*ends, ends[0]) + F.lit(grace_seconds * 1_000_000) > clock[-1][1]) if clock else bars
 
 

@@ -267,3 +267,12 @@ def test_bars_move_once_to_be_closed(spark):
     assert closed._jdf.queryExecution().sparkPlan().toString().count("Repartition") + closed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     found = {(r.minutes, r.token, r.batch, r.open, r.close) for r in closed.collect()}
     assert found >= {(1, 1, 1, 7.0, 7.0), (60, 1, 2, 7.0, 9.0), (60, 2, 2, 5.0, 5.0)}
+
+
+def test_open_windows_are_looked_up_by_the_widest_alone(spark):
+    widths = (1, 3, 5, 15, 30, 60)
+    bars, base = made_up_bars(spark, widths), int(BASE.timestamp() * 1e6)
+    held = PD.still_open(bars, widths, "Asia/Kolkata", [(1, base + 60_000_000)])
+    assert held.count() == 3
+    assert held._jdf.queryExecution().optimizedPlan().toString().count("from_utc_timestamp") <= 2
+    assert PD.still_open(bars, widths, "Asia/Kolkata", [(1, base + 7_200_000_000)]).isEmpty()
