@@ -382,11 +382,21 @@ def parse_contracts(messages: DataFrame) -> DataFrame:
     return _array_messages(messages, CONTRACT)
 
 
+def only_fields(parsed: DataFrame, *names: str) -> DataFrame:
+    """A parsed tick or snapshot feed with only the named fields of its records,
+    which take less to store.  Decoders then give these fields alone."""
+    kept = lambda e: F.struct(e["key"].alias("key"), F.struct(*[e["value"][name].alias(name) for name in names]).alias("value"))
+    return parsed.withColumn("entries", F.transform("entries", kept))
+
+
 def _explode_records(parsed: DataFrame, layout: RecordLayout, columns: list[str], is_map: bool) -> DataFrame:
     """One row per record of each accepted message, typed.  Conversion runs
     after the explode, in generated code."""
     accepted = F.when(F.col("reason").isNull(), F.col("entries"))
     exploded = parsed.select("topic", "partition", "offset", "ts", *_carried(parsed), F.posexplode(accepted).alias("pos", "e"))
+    if is_map:
+        sent = parsed.schema["entries"].dataType.elementType["value"].dataType.names
+        layout, columns = RecordLayout(tuple(f for f in layout.fields if f.name in sent)), [c for c in columns if c in sent]
     fields = _filled_columns(F.col("e")["value"], layout) if is_map else _typed_columns(F.col("e"), layout)
     typed = exploded.select(
         "topic", "partition", "offset", F.col("pos").cast("int").alias("pos"), "ts", *_carried(parsed), *fields

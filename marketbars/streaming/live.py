@@ -39,7 +39,12 @@ from marketbars.session import checkpoint_root, interim, interim_removed, remove
 from marketbars.sources import decode as D
 from marketbars.sources.feeds import spread
 
-PARSERS = {"ticks": D.parse_ticks, "oi": D.parse_snapshots, "symbols": D.parse_contracts}
+# Every field of a message is checked; of its records, services store what they use.
+PARSERS = {
+    "ticks": lambda messages: D.only_fields(D.parse_ticks(messages), "instrument_token", "last_price", "volume_traded"),
+    "oi": lambda messages: D.only_fields(D.parse_snapshots(messages), "token", "last_price", "oi", "volume"),
+    "symbols": D.parse_contracts,
+}
 TOPICS = {config.TICK_TOPIC: "ticks", config.OI_TOPIC: "oi", config.SYMBOL_TOPIC: "symbols"}
 
 

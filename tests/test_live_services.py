@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from conftest import BASE, envelope
 from marketbars import config
 from marketbars.operators import bars as B
+from marketbars.operators.latest import tick_points
 from marketbars.plans import deliveries as PD
 from marketbars.plans import tables as PT
 from marketbars.session import checkpoint_root
+from marketbars.sources import decode as D
 from marketbars.streaming import live
 
 WIDTHS, GRACE, BATCHES, MINUTE = (1, 3), 5_000, 6, 60_000
@@ -276,3 +278,11 @@ def test_open_windows_are_looked_up_by_the_widest_alone(spark):
     assert held.count() == 3
     assert held._jdf.queryExecution().optimizedPlan().toString().count("from_utc_timestamp") <= 2
     assert PD.still_open(bars, widths, "Asia/Kolkata", [(1, base + 7_200_000_000)]).isEmpty()
+
+
+def test_services_store_only_the_fields_they_use(spark):
+    ticks = deliveries(spark, 0).where(F.col("topic") == config.TICK_TOPIC)
+    stored, full = live.PARSERS["ticks"](ticks), D.parse_ticks(ticks)
+    assert stored.schema["entries"].dataType.elementType["value"].dataType.names == ["instrument_token", "last_price", "volume_traded"]
+    assert D.rejected(stored).collect() == D.rejected(full).collect() != []
+    assert tick_points(D.decode_ticks(stored)).collect() == tick_points(D.decode_ticks(full)).collect() != []
